@@ -115,9 +115,17 @@ def key_problem(c: Column | str) -> Column:
     )
 
 
+def capitalize_word(w: Column) -> Column:
+    """First character upper-cased and the rest lower-cased, with full Unicode case
+    mappings ('ß' becomes 'SS', 'İ' stays one character)."""
+    return F.concat(F.upper(F.substr(w, F.lit(1), F.lit(1))), F.lower(F.substr(w, F.lit(2))))
+
+
 def title_case(c: Column | str) -> Column:
-    """Spaces trimmed; each space-separated word capitalised and the rest lower-cased."""
-    return F.initcap(F.trim(_col(c)))
+    """Spaces trimmed; then every space-separated word gets its first character
+    upper-cased and the rest lower-cased. Runs of spaces and tabs are kept as they are."""
+    words = F.split(F.trim(_col(c)), " ")
+    return F.array_join(F.transform(words, capitalize_word), " ")
 
 
 def lower_trim(c: Column | str) -> Column:

@@ -1,0 +1,256 @@
+"""Reference SQL (DuckDB dialect) that states what several jobs compute, over the tables
+registered as views under their own names. Tests run each statement in DuckDB and compare
+its rows with the Spark job's rows.
+"""
+
+from __future__ import annotations
+
+# --- shared fragments ----------------------------------------------------------------
+
+_ISO = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+
+
+def _key(c: str) -> str:
+    return (f"CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+$') "
+            f"THEN TRY_CAST(trim({c}) AS BIGINT) END")
+
+
+def _title(c: str) -> str:
+    return (f"array_to_string(list_transform(string_split(trim({c}), ' '), "
+            f"lambda w: (CASE WHEN w[1] = 'ß' THEN 'SS' ELSE upper(w[1]) END) || lower(w[2:])), ' ')")
+
+
+def _ts(c: str) -> str:
+    return (f"CASE WHEN regexp_matches({c}, '{_ISO}') "
+            f"THEN TRY_CAST(replace({c}, 'T', ' ') AS TIMESTAMP) END")
+
+
+def _country(c: str) -> str:
+    x = f"lower(trim({c}))"
+    return (f"CASE {x} WHEN 'usa' THEN 'USA' WHEN 'uk' THEN 'UK' WHEN 'uae' THEN 'UAE' "
+            f"WHEN 'mexico' THEN 'Mexico' WHEN 'india' THEN 'India' ELSE {x} END")
+
+
+def _status(c: str) -> str:
+    return (f"CASE {c} WHEN 'DONE' THEN 'completed' WHEN 'PENDING_APPROVAL' THEN 'pending' "
+            f"WHEN 'FAILED' THEN 'cancelled' END")
+
+
+def _money(c: str) -> str:
+    return f"CAST(coalesce(round(sum(CAST({c} AS DECIMAL(38,6))), 2), 0) AS DECIMAL(38,2))"
+
+
+_MIGRATED_CUSTOMERS = f"""
+cleaned_customers AS (
+  SELECT {_key('customer_id')} AS customer_id, {_title('full_name')} AS full_name,
+         lower(trim(email)) AS email, {_country('country')} AS country,
+         {_ts('signup_ts')} AS signup_ts
+  FROM crm_customers),
+migrated_customers AS (
+  SELECT customer_id, full_name, email, country, signup_ts FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY signup_ts DESC NULLS LAST,
+           full_name ASC NULLS LAST, email ASC NULLS LAST, country ASC NULLS LAST) AS rn
+    FROM cleaned_customers) WHERE rn = 1)"""
+
+_MIGRATED_ORDERS = f"""
+migrated_orders AS (
+  SELECT order_id, customer_ref AS customer_id, {_title('product_name')} AS product_name,
+         order_amount, order_status, {_ts('created_at')} AS created_at,
+         {_status('order_status')} AS normalized_status
+  FROM shop_orders)"""
+
+_WIDE = f"""
+WITH {_MIGRATED_CUSTOMERS}, {_MIGRATED_ORDERS},
+wide AS (
+  SELECT o.customer_id, c.full_name, c.email, c.country, c.signup_ts, o.order_id,
+         o.product_name, o.order_amount, o.order_status, o.normalized_status, o.created_at
+  FROM migrated_orders o LEFT JOIN migrated_customers c
+    ON o.customer_id = c.customer_id)"""
+
+# --- migration -----------------------------------------------------------------------
+
+CUSTOMER_ORDER_360_SQL = _WIDE + "\nSELECT * FROM wide"
+
+MIGRATED_CUSTOMERS_SQL = f"WITH {_MIGRATED_CUSTOMERS}\nSELECT * FROM migrated_customers"
+
+MIGRATED_ORDERS_SQL = f"""WITH {_MIGRATED_ORDERS}
+SELECT order_id, customer_id, product_name, order_amount, order_status, created_at,
+       normalized_status FROM migrated_orders"""
+
+WIDE_TABLE_PREVIEW_SQL = _WIDE + "\nSELECT * FROM wide ORDER BY customer_id, order_id LIMIT 5"
+
+DATASET_PROFILE_SQL = _WIDE + f"""
+SELECT count(*) AS total_rows, count(DISTINCT customer_id) AS distinct_customers,
+       {_money('order_amount')} AS total_revenue,
+       count(*) FILTER (WHERE normalized_status = 'completed') AS completed_orders,
+       count(*) FILTER (WHERE normalized_status = 'pending') AS pending_orders,
+       count(*) FILTER (WHERE normalized_status = 'cancelled') AS cancelled_orders,
+       count(*) FILTER (WHERE normalized_status IS NULL) AS unmapped_orders
+FROM wide"""
+
+REVENUE_BY_COUNTRY_SQL = _WIDE + f"""
+SELECT country, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       {_money('order_amount')} AS revenue
+FROM wide GROUP BY country"""
+
+STATUS_VALUE_COUNTS_SQL = f"""
+SELECT {_status('order_status')} AS normalized_status, count(*) AS rows
+FROM shop_orders WHERE {_status('order_status')} IS NOT NULL
+GROUP BY 1 ORDER BY rows DESC, normalized_status"""
+
+MIGRATION_ROW_COUNTS_SQL = f"""
+SELECT 'migrated_customers' AS table_name,
+       (SELECT count(DISTINCT {_key('customer_id')})
+               + max(CASE WHEN {_key('customer_id')} IS NULL THEN 1 ELSE 0 END)
+        FROM crm_customers) AS rows
+UNION ALL SELECT 'migrated_orders', (SELECT count(*) FROM shop_orders)
+UNION ALL SELECT 'customer_order_360', (SELECT count(*) FROM shop_orders)"""
+
+ORPHAN_ORDERS_SQL = f"""
+SELECT order_id, customer_ref FROM shop_orders
+WHERE customer_ref NOT IN (SELECT {_key('customer_id')} FROM crm_customers
+                           WHERE {_key('customer_id')} IS NOT NULL)"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = f"""
+SELECT {_key('customer_id')} AS customer_id, count(*) AS rows FROM crm_customers
+WHERE {_key('customer_id')} IS NOT NULL
+  AND {_key('customer_id')} NOT IN (SELECT customer_ref FROM shop_orders)
+GROUP BY 1"""
+
+CUSTOMER_KEY_QUARANTINE_SQL = f"""
+SELECT customer_id, full_name, email, country, signup_ts,
+       CASE WHEN customer_id IS NULL OR trim(customer_id) = '' THEN 'missing'
+            ELSE 'not_integer' END AS reason
+FROM crm_customers WHERE {_key('customer_id')} IS NULL"""
+
+BAD_TIMESTAMP_QUARANTINE_SQL = f"""
+SELECT 'crm_customers' AS source_table, customer_id AS record_key,
+       'signup_ts' AS column_name, signup_ts AS raw_value
+FROM crm_customers
+WHERE signup_ts IS NOT NULL AND NOT regexp_matches(signup_ts, '^\\s*$')
+  AND {_ts('signup_ts')} IS NULL
+UNION ALL
+SELECT 'shop_orders', CAST(order_id AS VARCHAR), 'created_at', created_at
+FROM shop_orders
+WHERE created_at IS NOT NULL AND NOT regexp_matches(created_at, '^\\s*$')
+  AND {_ts('created_at')} IS NULL"""
+
+# --- reconciliation ------------------------------------------------------------------
+
+KEY_RECONCILIATION_SQL = """
+WITH s AS (SELECT order_id, count(*) AS n FROM shop_orders GROUP BY 1),
+     t AS (SELECT order_id, count(*) AS n FROM target_customer_orders GROUP BY 1)
+SELECT coalesce(s.order_id, t.order_id) AS order_id,
+       CASE WHEN s.order_id IS NOT NULL AND t.order_id IS NOT NULL THEN 'both'
+            WHEN s.order_id IS NOT NULL THEN 'source_only' ELSE 'target_only' END AS presence,
+       coalesce(s.n, 0) AS source_rows, coalesce(t.n, 0) AS target_rows
+FROM s FULL OUTER JOIN t ON s.order_id = t.order_id"""
+
+PRESENCE_COUNTS_SQL = f"""
+WITH so AS (SELECT DISTINCT order_id AS k FROM shop_orders),
+     tor AS (SELECT DISTINCT order_id AS k FROM target_customer_orders),
+     sc AS (SELECT DISTINCT {_key('customer_id')} AS k FROM crm_customers
+            WHERE {_key('customer_id')} IS NOT NULL),
+     tc AS (SELECT DISTINCT customer_id AS k FROM target_customer_orders
+            WHERE customer_id IS NOT NULL),
+     o AS (SELECT so.k AS s, tor.k AS t FROM so FULL OUTER JOIN tor ON so.k = tor.k),
+     c AS (SELECT sc.k AS s, tc.k AS t FROM sc FULL OUTER JOIN tc ON sc.k = tc.k)
+SELECT 'order' AS entity, 'both' AS presence,
+       (SELECT count(*) FROM o WHERE s IS NOT NULL AND t IS NOT NULL) AS keys
+UNION ALL SELECT 'order', 'source_only', (SELECT count(*) FROM o WHERE t IS NULL)
+UNION ALL SELECT 'order', 'target_only', (SELECT count(*) FROM o WHERE s IS NULL)
+UNION ALL SELECT 'customer', 'both', (SELECT count(*) FROM c WHERE s IS NOT NULL AND t IS NOT NULL)
+UNION ALL SELECT 'customer', 'source_only', (SELECT count(*) FROM c WHERE t IS NULL)
+UNION ALL SELECT 'customer', 'target_only', (SELECT count(*) FROM c WHERE s IS NULL)"""
+
+DUPLICATE_TARGET_ORDERS_SQL = """
+SELECT order_id, count(*) AS copies,
+       count(DISTINCT (customer_id, full_name, email, country, signup_ts, order_id,
+                       product_name, order_amount, order_status, normalized_status,
+                       created_at)) AS versions
+FROM target_customer_orders GROUP BY order_id HAVING count(*) > 1"""
+
+DUPLICATE_SOURCE_CUSTOMERS_SQL = f"""
+SELECT {_key('customer_id')} AS customer_id, count(*) AS copies,
+       count(DISTINCT (full_name, email, country, signup_ts)) AS versions
+FROM crm_customers WHERE {_key('customer_id')} IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1"""
+
+CUSTOMER_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT customer_ref AS k, count(*) AS n, {_money('order_amount')} AS rev
+           FROM shop_orders GROUP BY 1),
+     t AS (SELECT customer_id AS k, count(*) AS n, {_money('order_amount')} AS rev
+           FROM target_customer_orders WHERE customer_id IS NOT NULL GROUP BY 1),
+     j AS (SELECT coalesce(s.k, t.k) AS customer_id, coalesce(s.n, 0) AS source_orders,
+                  coalesce(s.rev, CAST(0 AS DECIMAL(38,2))) AS source_revenue,
+                  coalesce(t.n, 0) AS target_rows,
+                  coalesce(t.rev, CAST(0 AS DECIMAL(38,2))) AS target_revenue
+           FROM s FULL OUTER JOIN t ON s.k = t.k)
+SELECT * FROM j WHERE source_orders <> target_rows OR source_revenue <> target_revenue"""
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH s AS (SELECT {_status('order_status')} AS st, count(*) AS n,
+                  {_money('order_amount')} AS rev FROM shop_orders GROUP BY 1),
+     t AS (SELECT normalized_status AS st, count(*) AS n, {_money('order_amount')} AS rev
+           FROM target_customer_orders GROUP BY 1),
+     j AS (SELECT CASE WHEN s.n IS NOT NULL THEN s.st ELSE t.st END AS normalized_status,
+                  coalesce(s.n, 0) AS source_orders,
+                  coalesce(s.rev, CAST(0 AS DECIMAL(38,2))) AS source_revenue,
+                  coalesce(t.n, 0) AS target_rows,
+                  coalesce(t.rev, CAST(0 AS DECIMAL(38,2))) AS target_revenue
+           FROM s FULL OUTER JOIN t ON s.st IS NOT DISTINCT FROM t.st)
+SELECT *, CAST(target_revenue - source_revenue AS DECIMAL(38,2)) AS difference FROM j"""
+
+STATUS_MAPPING_AUDIT_SQL = f"""
+SELECT s.order_status, t.normalized_status, {_status('s.order_status')} AS expected,
+       t.normalized_status IS NOT DISTINCT FROM {_status('s.order_status')} AS agrees,
+       count(*) AS rows
+FROM target_customer_orders t JOIN shop_orders s ON t.order_id = s.order_id
+GROUP BY s.order_status, t.normalized_status"""
+
+CHECK_ROW_COUNT_SQL = """
+SELECT 'order_count_match' AS name,
+       (SELECT count(*) FROM shop_orders) = (SELECT count(*) FROM target_customer_orders) AS passed,
+       (SELECT count(*) FROM shop_orders) AS source_count,
+       (SELECT count(*) FROM target_customer_orders) AS target_count"""
+
+CHECK_ENTITY_COUNT_SQL = """
+SELECT 'customer_count_match' AS name,
+       (SELECT count(*) FROM crm_customers)
+         = (SELECT count(DISTINCT customer_id) FROM target_customer_orders) AS passed,
+       (SELECT count(*) FROM crm_customers) AS source_count,
+       (SELECT count(DISTINCT customer_id) FROM target_customer_orders) AS target_count"""
+
+CHECK_NO_DUPLICATES_SQL = """
+WITH d AS (SELECT DISTINCT customer_id, full_name, email, country, signup_ts
+           FROM target_customer_orders),
+     n AS (SELECT (SELECT count(*) FROM d)
+                  - (SELECT count(*) FROM (SELECT DISTINCT customer_id FROM d)) AS dup)
+SELECT 'no_duplicate_customer_ids' AS name, dup = 0 AS passed, dup AS duplicate_count,
+       ['customer_id'] AS columns FROM n"""
+
+
+REFERENCE_SQL: dict[str, str] = {
+    "customer_order_360": CUSTOMER_ORDER_360_SQL,
+    "migrate_customers": MIGRATED_CUSTOMERS_SQL,
+    "migrate_orders": MIGRATED_ORDERS_SQL,
+    "wide_table_preview": WIDE_TABLE_PREVIEW_SQL,
+    "dataset_profile": DATASET_PROFILE_SQL,
+    "revenue_by_country": REVENUE_BY_COUNTRY_SQL,
+    "status_value_counts": STATUS_VALUE_COUNTS_SQL,
+    "migration_row_counts": MIGRATION_ROW_COUNTS_SQL,
+    "orphan_orders": ORPHAN_ORDERS_SQL,
+    "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS_SQL,
+    "customer_key_quarantine": CUSTOMER_KEY_QUARANTINE_SQL,
+    "bad_timestamp_quarantine": BAD_TIMESTAMP_QUARANTINE_SQL,
+    "key_reconciliation": KEY_RECONCILIATION_SQL,
+    "presence_counts": PRESENCE_COUNTS_SQL,
+    "duplicate_target_orders": DUPLICATE_TARGET_ORDERS_SQL,
+    "duplicate_source_customers": DUPLICATE_SOURCE_CUSTOMERS_SQL,
+    "customer_reconciliation": CUSTOMER_RECONCILIATION_SQL,
+    "revenue_reconciliation": REVENUE_RECONCILIATION_SQL,
+    "status_mapping_audit": STATUS_MAPPING_AUDIT_SQL,
+    "check_row_count": CHECK_ROW_COUNT_SQL,
+    "check_entity_count": CHECK_ENTITY_COUNT_SQL,
+    "check_no_duplicates": CHECK_NO_DUPLICATES_SQL,
+}

@@ -1,0 +1,26 @@
+"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import assert_same_rows
+from ferryman.plans import migration, validation
+from ferryman.plans.reference_sql import REFERENCE_SQL
+
+ORDERED = {"status_value_counts", "wide_table_preview"}
+
+
+def _job(name):
+    for module in (migration, validation):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_matches_reference_sql(spark, data_root, name, scale):
+    tables = f"{data_root}/{scale}"
+    assert_same_rows(_job(name)(spark, tables), tables, REFERENCE_SQL[name],
+                     ordered=name in ORDERED)
