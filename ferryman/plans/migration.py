@@ -128,3 +128,26 @@ def revenue_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.approx_duplicate_keys(read_table(spark, tables_dir, CUSTOMERS))
+
+
+ORDER_TABLE_SCHEMA = (
+    "order_id bigint, customer_ref bigint, product_name string, order_amount double, "
+    "order_status string, created_at string")
+ORDER_KEYS = ("order_id", "customer_ref")
+
+
+def extract_orders(spark: SparkSession, database: str, out_dir: str, table: str = "orders",
+                   num_partitions: int | None = None) -> DataFrame:
+    """Read the whole order table of a SQLite database in parallel key ranges, bind it to
+    its declared schema, land the bound rows as Parquet and rows with a null required key
+    as a rejects dataset; returns the bound rows as landed."""
+    from pyspark.sql import types as T
+
+    from ferryman.sources.sql_table import bind_schema, read_sqlite_table
+
+    schema = T._parse_datatype_string(ORDER_TABLE_SCHEMA)
+    raw = read_sqlite_table(spark, database, table, "order_id", schema, num_partitions)
+    bound, rejects = bind_schema(raw, schema, ORDER_KEYS)
+    write_parquet(bound, f"{out_dir}/orders")
+    write_parquet(rejects, f"{out_dir}/rejects")
+    return spark.read.parquet(f"{out_dir}/orders")

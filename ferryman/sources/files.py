@@ -12,15 +12,18 @@ from pyspark.sql import types as T
 from ferryman.functions.columns import MISSING_TOKENS
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+# Written for null fields, so that an empty string and a null stay different.
+NULL_TEXT = "\\N"
 
 
-def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, null_text: str = NULL_TEXT) -> DataFrame:
     """A header CSV with every column as text, padding kept. Empty fields stay empty
     strings rather than becoming null."""
     return (spark.read.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
+            .option("nullValue", null_text)
             .option("inferSchema", False)
             .csv(path))
 
@@ -49,6 +52,7 @@ def write_csv(df: DataFrame, path: str) -> None:
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_TEXT)
+     .option("nullValue", NULL_TEXT)
      .csv(path))
 
 
