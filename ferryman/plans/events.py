@@ -17,10 +17,13 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.read_event_stream(spark, tables_dir, f"{EVENTS}.parquet")
 
 
-def run_event_jobs(spark: SparkSession, tables_dir: str) -> str:
-    """Process every available order event; returns the output folder."""
+def run_event_jobs(spark: SparkSession, tables_dir: str,
+                   jobs: tuple[str, ...] = events.ALL_JOBS) -> str:
+    """Process every available order event with the chosen jobs; returns the output
+    folder."""
     out_dir = run_dir(spark, "order_event_stream")
-    queries = events.start_event_jobs(_stream(spark, tables_dir), out_dir, available_now=True)
+    queries = events.start_event_jobs(_stream(spark, tables_dir), out_dir, available_now=True,
+                                      jobs=jobs)
     for q in queries.values():
         q.awaitTermination()
     return out_dir
@@ -34,17 +37,17 @@ def order_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = run_event_jobs(spark, tables_dir)
+    out_dir = run_event_jobs(spark, tables_dir, ("metrics",))
     return events.read_output(spark, out_dir, "metrics", events.METRICS_SCHEMA)
 
 
 def stream_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = run_event_jobs(spark, tables_dir)
+    out_dir = run_event_jobs(spark, tables_dir, ("failures",))
     return events.read_output(spark, out_dir, "failures", events.FAILURE_SCHEMA)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out_dir = run_event_jobs(spark, tables_dir)
+    out_dir = run_event_jobs(spark, tables_dir, ("status_counts",))
     return events.read_output(spark, out_dir, "status_counts", events.STATUS_COUNTS_SCHEMA)
 
 

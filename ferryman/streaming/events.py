@@ -207,8 +207,12 @@ def _overwrite_snapshot(path: str):
     return write
 
 
+ALL_JOBS = ("events", "failures", "metrics", "status_counts")
+
+
 def start_event_jobs(messages: DataFrame, out_dir: str, available_now: bool = True,
-                     processing_time: str | None = None) -> dict[str, StreamingQuery]:
+                     processing_time: str | None = None,
+                     jobs: tuple[str, ...] = ALL_JOBS) -> dict[str, StreamingQuery]:
     """Start the event jobs over a streaming DataFrame of messages.
 
     Writes under ``out_dir``: ``events`` (JSON lines of successes), ``failures``,
@@ -225,22 +229,24 @@ def start_event_jobs(messages: DataFrame, out_dir: str, available_now: bool = Tr
         return writer
 
     cp = f"{out_dir}/_checkpoints"
-    queries = {
-        "events": trigger(processed_events(decoded).writeStream.format("json")
-                          .option("path", f"{out_dir}/events")
-                          .option("checkpointLocation", f"{cp}/events")
-                          .outputMode("append")).start(),
-        "failures": trigger(failed_events(decoded).writeStream.format("json")
-                            .option("path", f"{out_dir}/failures")
-                            .option("checkpointLocation", f"{cp}/failures")
-                            .outputMode("append")).start(),
-        "metrics": trigger(event_metrics(decoded).writeStream.outputMode("complete")
-                           .foreachBatch(_overwrite_snapshot(f"{out_dir}/metrics"))
-                           .option("checkpointLocation", f"{cp}/metrics")).start(),
-        "status_counts": trigger(status_counts(decoded).writeStream.outputMode("complete")
-                                 .foreachBatch(_overwrite_snapshot(f"{out_dir}/status_counts"))
-                                 .option("checkpointLocation", f"{cp}/status_counts")).start(),
+    writers = {
+        "events": lambda: trigger(processed_events(decoded).writeStream.format("json")
+                                  .option("path", f"{out_dir}/events")
+                                  .option("checkpointLocation", f"{cp}/events")
+                                  .outputMode("append")),
+        "failures": lambda: trigger(failed_events(decoded).writeStream.format("json")
+                                    .option("path", f"{out_dir}/failures")
+                                    .option("checkpointLocation", f"{cp}/failures")
+                                    .outputMode("append")),
+        "metrics": lambda: trigger(event_metrics(decoded).writeStream.outputMode("complete")
+                                   .foreachBatch(_overwrite_snapshot(f"{out_dir}/metrics"))
+                                   .option("checkpointLocation", f"{cp}/metrics")),
+        "status_counts": lambda: trigger(
+            status_counts(decoded).writeStream.outputMode("complete")
+            .foreachBatch(_overwrite_snapshot(f"{out_dir}/status_counts"))
+            .option("checkpointLocation", f"{cp}/status_counts")),
     }
+    queries = {name: writers[name]().start() for name in jobs}
     return queries
 
 
