@@ -25,7 +25,7 @@ from ferryman.functions.json import (
     json_kind,
     parse_json_strict,
 )
-from ferryman.operators.keys import first_per_key
+from ferryman.operators.keys import first_per_key, smallest_distinct
 from ferryman.operators.migrate import WIDE_COLUMNS
 
 # Terms of the offline overlap rule: status words and record vocabulary.
@@ -303,7 +303,7 @@ def judge_sample(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
                  n: int = 3) -> DataFrame:
     """Offline verdicts of the ``n`` smallest target order ids, tagged with the source
     order and customer. The sample is taken (a top-k) before any record is built."""
-    sample = target.select("order_id").distinct().orderBy("order_id").limit(n)
+    sample = smallest_distinct(target, "order_id", n)
     sampled_target = target.join(sample, "order_id", "left_semi")
     sampled_orders = orders.join(sample, "order_id", "left_semi")
     verdicts = overlap_verdicts(record_pairs(raw_customers, sampled_orders, sampled_target))

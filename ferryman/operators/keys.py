@@ -7,7 +7,10 @@ so a key holding a third of all rows collapses to one row per task before it is
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,3 +75,22 @@ def pair_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
         *[c for c in source.columns if c != key],
         *[c for c in target.columns if c != key],
     )
+
+
+def smallest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
+    """The ``n`` smallest distinct non-null integers of ``column``, ascending.
+
+    Each task keeps only its own ``n`` smallest distinct values, so the shuffle carries at
+    most ``n`` values per task instead of every distinct value; the global answer is
+    always among them.
+    """
+    def smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = np.array([], dtype=np.int64)
+        for pdf in batches:
+            values = pdf[column].dropna().to_numpy(dtype=np.int64)
+            best = np.unique(np.concatenate([best, values]))[:n]
+        yield pd.DataFrame({column: best})
+
+    local = df.select(F.col(column).cast("bigint").alias(column)) \
+        .mapInPandas(smallest, f"{column} bigint")
+    return local.distinct().orderBy(column).limit(n)

@@ -79,8 +79,15 @@ def presence_counts(raw_customers: DataFrame, orders: DataFrame, target: DataFra
 
 
 def duplicate_target_orders(target: DataFrame) -> DataFrame:
-    """Orders loaded more than once, with the number of copies and distinct versions."""
-    versions = target.groupBy(*WIDE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    """Orders loaded more than once, with the number of copies and distinct versions.
+
+    Repeated ids are found first from the id column alone; only their rows are then
+    compared in full, so whole rows are never shuffled for the common single-copy case.
+    """
+    repeated = (target.groupBy(F.col("order_id").alias("_rid"))
+                .agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1))
+    candidates = target.join(repeated, target["order_id"] == repeated["_rid"], "left_semi")
+    versions = candidates.groupBy(*WIDE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_order = versions.groupBy("order_id").agg(
         F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
     return per_order.where(F.col("copies") > 1).select("order_id", "copies", "versions")
