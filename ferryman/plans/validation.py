@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryman.operators import checks, compare, judge, profile, reconcile
+from ferryman.operators import checks, compare, judge, matching, profile, reconcile
 from ferryman.operators.frames import merge_one_row
 from ferryman.sources.files import read_json, write_json, write_parquet
 from ferryman.sources.tables import CUSTOMERS, ORDERS, REPLIES, TARGET, read_table, run_dir
@@ -72,6 +72,14 @@ def compare_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.compare_emails(customers, target)
 
 
+def best_name_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For customers whose target name fails the name comparison, the source customer
+    whose name the target name matches best."""
+    customers, target = _tables(spark, tables_dir, CUSTOMERS, TARGET)
+    return matching.best_name_match(compare.compare_names(customers, target),
+                                    compare.source_customer_values(customers, "full_name"))
+
+
 def compare_statuses(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders, target = _tables(spark, tables_dir, ORDERS, TARGET)
     return compare.compare_statuses(orders, target)
