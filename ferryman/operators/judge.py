@@ -235,6 +235,22 @@ def overlap_verdicts(pairs: DataFrame, terms: Sequence[str] = OVERLAP_TERMS) ->
     )
 
 
+def offline_verdicts_for(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
+                         order_ids: DataFrame) -> DataFrame:
+    """overlap_verdicts restricted to ``order_ids`` (one column, order_id): target and
+    source rows of other orders are dropped by semi-joins before any record is built."""
+    ids = order_ids.select("order_id").distinct()
+    return overlap_verdicts(record_pairs(raw_customers,
+                                         orders.join(ids, "order_id", "left_semi"),
+                                         target.join(ids, "order_id", "left_semi")))
+
+
+def fallback_order_ids(replies: DataFrame) -> DataFrame:
+    """Orders with at least one reply that is not usable: the only orders whose offline
+    verdict a fallback can need."""
+    return classify_replies(replies).where(~F.col("usable")).select("order_id")
+
+
 def judge_with_fallback(replies: DataFrame, offline: DataFrame) -> DataFrame:
     """A verdict for every reply: the model's when usable, else the offline verdict of
     its order (or a not-equivalent verdict when the order is not in the target)."""
@@ -339,15 +355,35 @@ def judge_prompts(pairs: DataFrame) -> DataFrame:
 
 
 class HttpJudgeClient:
-    """Calls a local model server's generate endpoint; one instance per task."""
+    """Calls a model server's generate endpoint; one instance per task.
+
+    After ``max_consecutive_failures`` requests in a row fail without a response, the
+    client stops calling (the server is taken as unreachable) and records that as the
+    error of the remaining requests of its task, so a task never waits out one timeout per
+    row. Any response, even an HTTP error, resets the count.
+    """
 
     def __init__(self, base_url: str = "http://localhost:11434", model: str = "llama3",
-                 timeout_seconds: float = 120.0):
+                 timeout_seconds: float = 120.0, max_consecutive_failures: int = 5):
         self.base_url = base_url.rstrip("/")
         self.model = model
         self.timeout_seconds = timeout_seconds
+        self.max_consecutive_failures = max_consecutive_failures
+        self._failures = 0
+        self._last_error: str | None = None
 
     def __call__(self, prompt: str) -> tuple[int | None, str | None, str | None]:
+        if self._failures >= self.max_consecutive_failures:
+            return None, None, f"not sent: judge unreachable ({self._last_error})"
+        status, reply, error = self._post(prompt)
+        if status is None:
+            self._failures += 1
+            self._last_error = error
+        else:
+            self._failures = 0
+        return status, reply, error
+
+    def _post(self, prompt: str) -> tuple[int | None, str | None, str | None]:
         body = json.dumps({"model": self.model, "prompt": prompt, "stream": False,
                            "format": "json", "options": {"temperature": 0}}).encode("utf-8")
         request = urllib.request.Request(f"{self.base_url}/api/generate", data=body,

@@ -153,7 +153,7 @@ def judge_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judge_records(spark: SparkSession, tables_dir: str, base_url: str = "http://localhost:11434",
-                  model: str = "llama3", timeout_seconds: float = 120.0) -> DataFrame:
+                  model: str = "llama3", timeout_seconds: float = 30.0) -> DataFrame:
     """Send every record pair to the model server and land the raw replies once; the
     returned table is the landed one, so later reads never call the model again."""
     prompts = judge_prompts(spark, tables_dir)
@@ -175,9 +175,17 @@ def reply_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge.reply_verdicts(read_table(spark, tables_dir, REPLIES))
 
 
+def _fallback_verdicts(spark: SparkSession, tables_dir: str, replies: DataFrame) -> DataFrame:
+    customers, orders, target = _tables(spark, tables_dir, CUSTOMERS, ORDERS, TARGET)
+    return judge.offline_verdicts_for(customers, orders, target,
+                                      judge.fallback_order_ids(replies))
+
+
 def judge_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return judge.judge_with_fallback(read_table(spark, tables_dir, REPLIES),
-                                     _offline(spark, tables_dir))
+    """A verdict per recorded reply; offline verdicts are built only for the orders of
+    unusable replies."""
+    replies = read_table(spark, tables_dir, REPLIES)
+    return judge.judge_with_fallback(replies, _fallback_verdicts(spark, tables_dir, replies))
 
 
 def latest_reply_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +193,8 @@ def latest_reply_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verdict_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return judge.verdict_counts(read_table(spark, tables_dir, REPLIES),
-                                _offline(spark, tables_dir))
+    replies = read_table(spark, tables_dir, REPLIES)
+    return judge.verdict_counts(replies, _fallback_verdicts(spark, tables_dir, replies))
 
 
 def reply_failure_causes(spark: SparkSession, tables_dir: str) -> DataFrame:

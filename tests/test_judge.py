@@ -78,3 +78,35 @@ def test_fallback_for_unusable_replies(spark):
     assert (got[2].mode, got[2].used_fallback, got[2].confidence) == ("offline-fallback", True, 0.85)
     assert (got[3].equivalent, got[3].confidence, got[3].provider) == (False, 0.0, "local")
     assert "client error" in got[2].reason
+
+
+def test_judge_records_with_in_process_client(spark):
+    # A fake judge for the test: answers by order id, including broken replies and errors.
+    def client_factory():
+        def client(prompt):
+            if '"order_id":1,' in prompt:
+                return 200, '{"equivalent": true, "confidence": 0.9, "reason": "same"}', None
+            if '"order_id":2,' in prompt:
+                return 200, "```json\n{\"equivalent\": false}\n```", None
+            if '"order_id":3,' in prompt:
+                return 500, None, "HTTP 500: boom"
+            return None, None, "ConnectionRefusedError: refused"
+        return client
+
+    pairs = spark.createDataFrame(
+        [(i, '{"order":{"order_id":%d,"x":1}}' % i, "{}") for i in (1, 2, 3, 4)],
+        "order_id bigint, source_record string, target_record string")
+    replies = judge.judge_records(judge.judge_prompts(pairs), client_factory, "fake-model")
+    got = {r.order_id: r for r in replies.collect()}
+    assert got[1].http_status == 200 and got[4].error.startswith("ConnectionRefused")
+    with_ids = replies.withColumn("reply_id", replies.order_id)
+    causes = {r.order_id: r.cause for r in judge.classify_replies(with_ids).collect()}
+    assert causes == {1: "usable", 2: "usable", 3: "http_error", 4: "client_error"}
+
+
+def test_http_client_stops_after_repeated_failures():
+    client = judge.HttpJudgeClient("http://127.0.0.1:9", timeout_seconds=1.0,
+                                   max_consecutive_failures=2)
+    results = [client("prompt") for _ in range(4)]
+    assert all(status is None for status, _, _ in results)
+    assert results[2][2].startswith("not sent") and results[3][2].startswith("not sent")
