@@ -230,6 +230,140 @@ SELECT 'no_duplicate_customer_ids' AS name, dup = 0 AS passed, dup AS duplicate_
        ['customer_id'] AS columns FROM n"""
 
 
+def _canonical(c: str) -> str:
+    x = f"trim(regexp_replace(lower({c}), '[\\s_]+', ' ', 'g'))"
+    return (f"CASE {x} WHEN 'done' THEN 'completed' WHEN 'pending approval' THEN 'pending' "
+            f"WHEN 'failed' THEN 'cancelled' WHEN 'canceled' THEN 'cancelled' ELSE {x} END")
+
+
+STATUS_VOCABULARY_SQL = f"""
+SELECT order_status, {_canonical('order_status')} AS canonical,
+       {_status('order_status')} AS normalized_status, count(*) AS rows
+FROM shop_orders GROUP BY order_status"""
+
+_SOURCE_SURVIVORS = f"""
+keyed AS (
+  SELECT {_key('customer_id')} AS ck, customer_id, full_name, email, country, signup_ts,
+         {_ts('signup_ts')} AS st
+  FROM crm_customers WHERE {_key('customer_id')} IS NOT NULL),
+survivors AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY ck ORDER BY st DESC NULLS LAST,
+           full_name ASC NULLS LAST, email ASC NULLS LAST, country ASC NULLS LAST,
+           signup_ts ASC NULLS LAST, customer_id ASC NULLS LAST) AS rn
+    FROM keyed) WHERE rn = 1)"""
+
+COUNTRY_MAPPING_AUDIT_SQL = f"""
+WITH {_SOURCE_SURVIVORS.replace("full_name ASC NULLS LAST, email ASC NULLS LAST, country ASC NULLS LAST,", "country ASC NULLS LAST,")},
+     tgt AS (SELECT DISTINCT customer_id, country FROM target_customer_orders),
+     j AS (SELECT s.country AS source_country, t.country AS target_country
+           FROM survivors s JOIN tgt t ON s.ck = t.customer_id)
+SELECT source_country, target_country, {_country('source_country')} AS expected,
+       target_country IS NOT DISTINCT FROM {_country('source_country')} AS agrees,
+       count(*) AS customers
+FROM j GROUP BY source_country, target_country"""
+
+_WS_ONLY = r"^[\s\x{0B}\x{85}\x{1C}-\x{1F}\p{Z}]*$"
+
+
+def _null_profile_rows(table: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        nulls = f"count(*) FILTER (WHERE {name} IS NULL"
+        nulls += f" OR isnan({name}))" if kind == "double" else ")"
+        blanks = (f"count(*) FILTER (WHERE {name} IS NOT NULL AND regexp_matches({name}, "
+                  f"'{_WS_ONLY}'))" if kind == "string" else "CAST(NULL AS BIGINT)")
+        parts.append(f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
+                     f"{nulls} AS null_count, {blanks} AS blank_count FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_PROFILE_SQL = "\nUNION ALL ".join([
+    _null_profile_rows("crm_customers", [(c, "string") for c in
+                                         ("customer_id", "full_name", "email", "country",
+                                          "signup_ts")]),
+    _null_profile_rows("shop_orders", [("order_id", "bigint"), ("customer_ref", "bigint"),
+                                       ("product_name", "string"), ("order_amount", "double"),
+                                       ("order_status", "string"), ("created_at", "string")]),
+    _null_profile_rows("target_customer_orders", [
+        ("customer_id", "bigint"), ("full_name", "string"), ("email", "string"),
+        ("country", "string"), ("signup_ts", "timestamp"), ("order_id", "bigint"),
+        ("product_name", "string"), ("order_amount", "double"), ("order_status", "string"),
+        ("normalized_status", "string"), ("created_at", "timestamp")]),
+])
+
+_TERMS = ("completed", "pending", "cancelled", "customer", "order", "email", "amount", "status")
+
+
+def _overlap(order_filter: str) -> str:
+    shared = " + ".join(f"(CASE WHEN contains(s.stext, '{w}') AND contains(t.ttext, '{w}') "
+                        f"THEN 1 ELSE 0 END)" for w in _TERMS)
+    return f"""
+WITH {_SOURCE_SURVIVORS},
+src AS (
+  SELECT o.order_id, lower(to_json({{'customer': CASE WHEN s.ck IS NULL THEN NULL ELSE
+         {{'customer_id': s.customer_id, 'full_name': s.full_name, 'email': s.email,
+           'country': s.country, 'signup_ts': s.signup_ts}} END,
+         'order': {{'order_id': o.order_id, 'customer_ref': o.customer_ref,
+           'product_name': o.product_name, 'order_amount': o.order_amount,
+           'order_status': o.order_status, 'created_at': o.created_at}}}})) AS stext
+  FROM shop_orders o LEFT JOIN survivors s ON o.customer_ref = s.ck {order_filter}),
+tgt AS (
+  SELECT order_id, lower(to_json({{'customer_id': customer_id, 'full_name': full_name,
+         'email': email, 'country': country, 'signup_ts': signup_ts, 'order_id': order_id,
+         'product_name': product_name, 'order_amount': order_amount,
+         'order_status': order_status, 'normalized_status': normalized_status,
+         'created_at': created_at}})) AS ttext
+  FROM target_customer_orders WHERE 1 = 1 {order_filter.replace('WHERE', 'AND')}),
+per_row AS (
+  SELECT t.order_id, CASE WHEN s.order_id IS NULL THEN -1 ELSE {shared} END AS k
+  FROM tgt t LEFT JOIN src s ON t.order_id = s.order_id),
+per_order AS (
+  SELECT order_id, min(k) AS k,
+         CAST(CASE WHEN min(k) < 0 THEN 0.0
+              ELSE round(least(0.95, 0.55 + 0.06 * min(k)), 4) END AS DOUBLE) AS conf
+  FROM per_row GROUP BY order_id)"""
+
+
+OVERLAP_VERDICTS_SQL = _overlap("") + """
+SELECT order_id, CAST(greatest(k, 0) AS INTEGER) AS terms_shared, conf >= 0.70 AS equivalent,
+       conf AS confidence, 'offline-fallback' AS model, 'offline-fallback' AS mode,
+       'local' AS provider
+FROM per_order"""
+
+JUDGE_SAMPLE_SQL = _overlap(
+    "WHERE o.order_id IN (SELECT DISTINCT order_id FROM target_customer_orders "
+    "ORDER BY order_id LIMIT 3)").replace(
+    "AND o.order_id IN", "AND order_id IN") + """
+SELECT p.order_id AS source_order_id, o.customer_ref AS source_customer_id,
+       p.conf >= 0.70 AS equivalent, p.conf AS confidence, 'offline-fallback' AS model,
+       'offline-fallback' AS mode, 'local' AS provider
+FROM per_order p LEFT JOIN shop_orders o ON p.order_id = o.order_id"""
+
+# Cells of target orders (in the source, once in the target) that differ from a correct
+# migration; compared as (order_id, column_name) pairs.
+MISMATCH_CELLS_SQL = _WIDE + """,
+single AS (SELECT order_id FROM target_customer_orders GROUP BY 1 HAVING count(*) = 1),
+t AS (SELECT * FROM target_customer_orders WHERE order_id IN (SELECT order_id FROM single)),
+j AS (SELECT w.order_id, w.customer_id AS e1, t.customer_id AS t1, w.full_name AS e2,
+             t.full_name AS t2, w.email AS e3, t.email AS t3, w.country AS e4, t.country AS t4,
+             w.signup_ts AS e5, CAST(t.signup_ts AS TIMESTAMP) AS t5, w.product_name AS e6,
+             t.product_name AS t6, w.order_amount AS e7, t.order_amount AS t7,
+             w.order_status AS e8, t.order_status AS t8, w.normalized_status AS e9,
+             t.normalized_status AS t9, w.created_at AS e10, CAST(t.created_at AS TIMESTAMP) AS t10
+      FROM wide w JOIN t ON w.order_id = t.order_id)
+SELECT order_id, 'customer_id' AS column_name FROM j WHERE e1 IS DISTINCT FROM t1
+UNION ALL SELECT order_id, 'full_name' FROM j WHERE e2 IS DISTINCT FROM t2
+UNION ALL SELECT order_id, 'email' FROM j WHERE e3 IS DISTINCT FROM t3
+UNION ALL SELECT order_id, 'country' FROM j WHERE e4 IS DISTINCT FROM t4
+UNION ALL SELECT order_id, 'signup_ts' FROM j WHERE e5 IS DISTINCT FROM t5
+UNION ALL SELECT order_id, 'product_name' FROM j WHERE e6 IS DISTINCT FROM t6
+UNION ALL SELECT order_id, 'order_amount' FROM j WHERE e7 IS DISTINCT FROM t7
+UNION ALL SELECT order_id, 'order_status' FROM j WHERE e8 IS DISTINCT FROM t8
+UNION ALL SELECT order_id, 'normalized_status' FROM j WHERE e9 IS DISTINCT FROM t9
+UNION ALL SELECT order_id, 'created_at' FROM j WHERE e10 IS DISTINCT FROM t10"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "customer_order_360": CUSTOMER_ORDER_360_SQL,
     "migrate_customers": MIGRATED_CUSTOMERS_SQL,
@@ -253,4 +387,9 @@ REFERENCE_SQL: dict[str, str] = {
     "check_row_count": CHECK_ROW_COUNT_SQL,
     "check_entity_count": CHECK_ENTITY_COUNT_SQL,
     "check_no_duplicates": CHECK_NO_DUPLICATES_SQL,
+    "status_vocabulary": STATUS_VOCABULARY_SQL,
+    "country_mapping_audit": COUNTRY_MAPPING_AUDIT_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "overlap_verdicts": OVERLAP_VERDICTS_SQL,
+    "judge_sample": JUDGE_SAMPLE_SQL,
 }

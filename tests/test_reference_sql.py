@@ -19,8 +19,21 @@ def _job(name):
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, name, scale):
     tables = f"{data_root}/{scale}"
     assert_same_rows(_job(name)(spark, tables), tables, REFERENCE_SQL[name],
                      ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_mismatch_cells(spark, data_root, scale):
+    from compare import duckdb_rows
+    from ferryman.plans.reference_sql import MISMATCH_CELLS_SQL
+
+    tables = f"{data_root}/{scale}"
+    got = sorted((r.order_id, r.column_name) for r in
+                 validation.column_mismatches(spark, tables).select("order_id", "column_name")
+                 .collect())
+    _, want = duckdb_rows(tables, MISMATCH_CELLS_SQL)
+    assert got == sorted(want)
