@@ -142,8 +142,36 @@ def check_not_null(target: DataFrame, columns: Sequence[str] = CRITICAL_FIELDS,
 
 # ----- the suite: every table scanned once ---------------------------------------------
 
+def target_profile(target: DataFrame, key: str = "customer_id",
+                   attributes: Sequence[str] = CUSTOMER_ATTRIBUTES,
+                   critical: Sequence[str] = CRITICAL_FIELDS) -> DataFrame:
+    """Everything the rules need from the target in one scan: rows, null counts of the
+    critical fields, distinct non-null keys and the duplicate count.
+
+    The first aggregate groups by key and attributes (collapsing repeats on the map side)
+    and carries row and null counts along; the second groups by key alone.
+    """
+    group_cols = [key, *attributes]
+    carried = [c for c in critical if c not in group_cols]
+    first = target.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias("_nulls_" + c) for c in carried])
+    grouped_nulls = {c: F.when(F.col(c).isNull(), F.col("_rows")).otherwise(F.lit(0))
+                     for c in critical if c in group_cols}
+    second = first.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_versions"),
+        F.sum("_rows").alias("_rows"),
+        *[F.sum("_nulls_" + c).alias("_nulls_" + c) for c in carried],
+        *[F.sum(expr).alias("_nulls_" + c) for c, expr in grouped_nulls.items()])
+    return second.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("target_rows"),
+        F.count(key).alias("distinct_keys"),
+        F.coalesce(F.sum(F.col("_versions") - 1), F.lit(0)).alias("duplicate_count"),
+        *[F.coalesce(F.sum("_nulls_" + c), F.lit(0)).alias("nulls_" + c) for c in critical])
+
+
 def rule_suite(raw_customers: DataFrame, orders: DataFrame, target: DataFrame) -> DataFrame:
-    """The four migration rules as four typed rows.
+    """The four migration rules as four typed rows, reading every table once.
 
     customer_count_match: export rows against distinct target customers.
     order_count_match: source orders against target rows.
@@ -153,10 +181,7 @@ def rule_suite(raw_customers: DataFrame, orders: DataFrame, target: DataFrame) -
     stats = merge_one_row(
         row_count(raw_customers, "customer_rows"),
         row_count(orders, "order_rows"),
-        target.agg(F.count(F.lit(1)).alias("target_rows"),
-                   *[F.count_if(F.col(c).isNull()).alias("nulls_" + c)
-                     for c in CRITICAL_FIELDS]),
-        key_attribute_profile(target, "customer_id", CUSTOMER_ATTRIBUTES),
+        target_profile(target),
     )
     rules = [
         rule_struct("customer_count_match", F.col("customer_rows") == F.col("distinct_keys"),

@@ -364,6 +364,29 @@ UNION ALL SELECT order_id, 'normalized_status' FROM j WHERE e9 IS DISTINCT FROM
 UNION ALL SELECT order_id, 'created_at' FROM j WHERE e10 IS DISTINCT FROM t10"""
 
 
+_NULL_MAP = """MAP {'customer_id': (SELECT count(*) FILTER (WHERE customer_id IS NULL)
+                                 FROM target_customer_orders),
+                'order_id': (SELECT count(*) FILTER (WHERE order_id IS NULL)
+                              FROM target_customer_orders),
+                'email': (SELECT count(*) FILTER (WHERE email IS NULL)
+                           FROM target_customer_orders)}"""
+
+CHECK_NOT_NULL_SQL = f"""
+SELECT 'critical_fields_not_null' AS name,
+       list_max(map_values({_NULL_MAP})) = 0 AS passed,
+       {_NULL_MAP} AS null_counts"""
+
+RULE_SUITE_SQL = f"""
+WITH e AS ({CHECK_ENTITY_COUNT_SQL}), r AS ({CHECK_ROW_COUNT_SQL}),
+     d AS ({CHECK_NO_DUPLICATES_SQL}), n AS ({CHECK_NOT_NULL_SQL})
+SELECT name, passed, source_count, target_count, CAST(NULL AS BIGINT) AS duplicate_count,
+       CAST(NULL AS VARCHAR[]) AS columns, CAST(NULL AS MAP(VARCHAR, BIGINT)) AS null_counts
+FROM e
+UNION ALL SELECT name, passed, source_count, target_count, NULL, NULL, NULL FROM r
+UNION ALL SELECT name, passed, NULL, NULL, duplicate_count, columns, NULL FROM d
+UNION ALL SELECT name, passed, NULL, NULL, NULL, NULL, null_counts FROM n"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "customer_order_360": CUSTOMER_ORDER_360_SQL,
     "migrate_customers": MIGRATED_CUSTOMERS_SQL,
@@ -387,6 +410,8 @@ REFERENCE_SQL: dict[str, str] = {
     "check_row_count": CHECK_ROW_COUNT_SQL,
     "check_entity_count": CHECK_ENTITY_COUNT_SQL,
     "check_no_duplicates": CHECK_NO_DUPLICATES_SQL,
+    "check_not_null": CHECK_NOT_NULL_SQL,
+    "rule_suite": RULE_SUITE_SQL,
     "status_vocabulary": STATUS_VOCABULARY_SQL,
     "country_mapping_audit": COUNTRY_MAPPING_AUDIT_SQL,
     "null_profile": NULL_PROFILE_SQL,
