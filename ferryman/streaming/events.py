@@ -25,13 +25,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ferryman.functions.columns import STATUS_MAP, parse_iso_timestamp, recode
 from ferryman.functions.json import (
+    INTEGER_KINDS,
     allow_duplicate_keys,
-    field,
-    integral_field,
     json_kind,
-    number_field,
     parse_json_strict,
-    string_field,
 )
 
 UNKNOWN_STATUS = "unknown"
@@ -41,6 +38,8 @@ EVENT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 EVENT_FIELDS = ["order_id", "customer_id", "product_name", "amount", "status", "event_ts"]
+_FIELDS_AS_VARIANTS = "struct<" + ",".join(f"`{n}`:variant" for n in EVENT_FIELDS) + ">"
+NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 ADDED_FIELDS = ("normalized_status", "processed_at")
 
 
@@ -54,33 +53,47 @@ def decode_events(messages: DataFrame) -> DataFrame:
     allow_duplicate_keys(messages.sparkSession)
     staged = messages.select("msg_offset", "broker_ts", "value",
                              parse_json_strict(F.col("value")).alias("_v"))
-    v = F.col("_v")
-    staged = staged.withColumn("_kind", json_kind(v))
+    staged = staged.withColumn("_kind", json_kind(F.col("_v")))
     is_object = F.col("_kind") == "object"
-    staged = staged.withColumn("_event", F.when(is_object, v))
-    obj = F.col("_event")
-    staged = staged.withColumn("_status_kind", json_kind(field(obj, "status")))
-    status_kind = F.col("_status_kind")
+    staged = staged.withColumn("_event", F.when(is_object, F.col("_v")))
+    # Every known field as a raw variant in one pass over the object, then the JSON kind
+    # of each field from its variant schema (SQL NULL when the field is missing).
+    staged = staged.withColumn("_f", F.try_variant_get(F.col("_event"), "$", _FIELDS_AS_VARIANTS))
+    staged = staged.withColumns(
+        {f"_s_{n}": F.schema_of_variant(F.col("_f")[n]) for n in EVENT_FIELDS})
+    status_schema = F.col("_s_status")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_message"))
-        .when(v.isNull(), F.lit("malformed_json"))
+        .when(F.col("_v").isNull(), F.lit("malformed_json"))
         .when(~is_object, F.lit("not_an_object"))
-        .when(status_kind.isNull(), F.lit("missing_status"))
-        .when(status_kind.isin("array", "object"), F.lit("invalid_status"))
+        .when(status_schema.isNull(), F.lit("missing_status"))
+        .when(status_schema.startswith("ARRAY") | status_schema.startswith("OBJECT"),
+              F.lit("invalid_status"))
     )
+
+    def typed(name: str, kinds: tuple[str, ...], dtype: str) -> Column:
+        return F.when(F.col(f"_s_{name}").isin(*kinds),
+                      F.try_variant_get(F.col("_f")[name], "$", dtype))
+
+    def number(name: str) -> Column:
+        kind = F.col(f"_s_{name}")
+        is_number = (kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL"))
+        return F.when(is_number, F.try_variant_get(F.col("_f")[name], "$", "double"))
+
     decoded = staged.select(
         "msg_offset", "broker_ts", "value",
-        v.isNotNull().alias("is_json"),
+        F.col("_v").isNotNull().alias("is_json"),
         F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.when(is_object, F.coalesce(status_kind, F.lit("missing"))).alias("status_kind"),
-        integral_field(obj, "order_id").alias("order_id"),
-        integral_field(obj, "customer_id").alias("customer_id"),
-        string_field(obj, "product_name").alias("product_name"),
-        number_field(obj, "amount").alias("amount"),
-        string_field(obj, "status").alias("status"),
-        string_field(obj, "event_ts").alias("event_ts"),
+        F.when(is_object, F.coalesce(_kind_of_schema(status_schema), F.lit("missing")))
+        .alias("status_kind"),
+        typed("order_id", INTEGER_KINDS, "bigint").alias("order_id"),
+        typed("customer_id", INTEGER_KINDS, "bigint").alias("customer_id"),
+        typed("product_name", ("STRING",), "string").alias("product_name"),
+        number("amount").alias("amount"),
+        typed("status", ("STRING",), "string").alias("status"),
+        typed("event_ts", ("STRING",), "string").alias("event_ts"),
         reason.alias("reason"),
-        obj.alias("_event"),
+        "_event",
     )
     return decoded.select(
         "*",
@@ -91,6 +104,19 @@ def decode_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def _kind_of_schema(schema: Column) -> Column:
+    """JSON kind from a variant schema string; null for null."""
+    return (
+        F.when(schema.isNull(), F.lit(None).cast("string"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema.startswith("OBJECT"), F.lit("object"))
+        .when(schema.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("number"))
+    )
+
+
 def enriched_event_json(event: Column, normalized_status: Column, processed_at: Column) -> Column:
     """The event object with normalized_status and processed_at added or overwritten, as
     one JSON text."""

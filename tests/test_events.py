@@ -96,3 +96,51 @@ def test_dedup_keeps_first_copy(spark, tmp_path):
     events.start_dedup_job(events.read_event_stream(spark, str(src / "*")), out).awaitTermination()
     got = events.read_output(spark, out, "dedup", events.DEDUP_SCHEMA)
     assert sorted(r.msg_offset for r in got.collect()) == [0, 1]
+
+
+def _python_decode(value):
+    """Expected decoding with Python's json module (NaN and Infinity are not JSON)."""
+    import json
+
+    def reject(_):
+        raise ValueError("not JSON")
+
+    if value is None:
+        return ("null_message", None, None, None, None)
+    try:
+        obj = json.loads(value, parse_constant=reject)
+    except ValueError:
+        return ("malformed_json", None, None, None, None)
+    if not isinstance(obj, dict):
+        return ("not_an_object", None, None, None, None)
+    if "status" not in obj:
+        reason = "missing_status"
+    elif isinstance(obj["status"], (list, dict)):
+        reason = "invalid_status"
+    else:
+        reason = None
+
+    def integral(v):
+        return v if isinstance(v, int) and not isinstance(v, bool) and -2**63 <= v < 2**63 else None
+
+    def text(v):
+        return v if isinstance(v, str) else None
+
+    status = text(obj.get("status"))
+    return (reason, integral(obj.get("order_id")), integral(obj.get("customer_id")), status,
+            text(obj.get("product_name")))
+
+
+def test_decode_matches_python_json(spark, data_root):
+    import pyarrow.parquet as pq
+
+    for scale in ("odd", "sf0.01"):
+        path = f"{data_root}/{scale}/order_events.parquet"
+        table = pq.read_table(path).to_pydict()
+        want = {o: _python_decode(v) for o, v in zip(table["msg_offset"], table["value"])}
+        decoded = events.decode_events(spark.read.parquet(path))
+        got = {r.msg_offset: (r.reason, r.order_id, r.customer_id, r.status, r.product_name)
+               for r in decoded.select("msg_offset", "reason", "order_id", "customer_id",
+                                       "status", "product_name").collect()}
+        bad = [(o, want[o], got[o]) for o in want if want[o] != got[o]]
+        assert not bad, bad[:5]
