@@ -19,9 +19,19 @@ def _sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 
 def write_migration(customers: DataFrame, orders: DataFrame, wide: DataFrame,
-                    out_dir: str) -> dict[str, str]:
+                    out_dir: str, sort_output: bool = False,
+                    cluster_partitions: int | None = None) -> dict[str, str]:
     """Land the three migrated tables as Parquet (replacing earlier output) and the wide
-    table as one header CSV dataset. Rerunning on the same input gives the same tables."""
+    table as one header CSV dataset. Rerunning on the same input gives the same tables.
+
+    ``cluster_partitions`` hash-partitions the wide table by customer before it is
+    written, so each file holds whole customers; ``sort_output`` range-partitions and sorts
+    it by (customer_id, order_id) instead, as the last step before the sink.
+    """
+    if sort_output:
+        wide = wide.orderBy("customer_id", "order_id")
+    elif cluster_partitions:
+        wide = wide.repartition(cluster_partitions, "customer_id")
     paths = {
         "migrated_customers": f"{out_dir}/migrated_customers",
         "migrated_orders": f"{out_dir}/migrated_orders",
@@ -37,12 +47,23 @@ def write_migration(customers: DataFrame, orders: DataFrame, wide: DataFrame,
     return paths
 
 
-def run_migration(raw_customers: DataFrame, orders: DataFrame, out_dir: str) -> dict[str, str]:
-    """Clean, deduplicate and join, then land every output under ``out_dir``."""
+def run_migration(raw_customers: DataFrame, orders: DataFrame, out_dir: str,
+                  sort_output: bool = False,
+                  cluster_partitions: int | None = None) -> dict[str, str]:
+    """Bind the order table to its declared schema (rows missing a key go to a rejects
+    dataset), clean, deduplicate and join, then land every output under ``out_dir``."""
+    from pyspark.sql import types as T
+
+    from ferryman.sources.sql_table import bind_schema
+
+    bound, rejects = bind_schema(orders, T._parse_datatype_string(ORDER_TABLE_SCHEMA),
+                                 ORDER_KEYS)
+    write_parquet(rejects, f"{out_dir}/order_rejects")
     customers = migrate.migrate_customers(raw_customers)
-    migrated_orders = migrate.migrate_orders(orders)
+    migrated_orders = migrate.migrate_orders(bound)
     wide = migrate.enrich_orders(migrated_orders, customers)
-    return write_migration(customers, migrated_orders, wide, out_dir)
+    return write_migration(customers, migrated_orders, wide, out_dir, sort_output,
+                           cluster_partitions)
 
 
 def customer_order_360(spark: SparkSession, tables_dir: str) -> DataFrame:
