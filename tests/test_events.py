@@ -144,3 +144,22 @@ def test_decode_matches_python_json(spark, data_root):
                                        "status", "product_name").collect()}
         bad = [(o, want[o], got[o]) for o in want if want[o] != got[o]]
         assert not bad, bad[:5]
+
+
+def test_published_messages_decode_back(spark, data_root):
+    orders = spark.read.parquet(f"{data_root}/odd/shop_orders.parquet")
+    messages = events.publish_order_events(orders).select(
+        F.col("order_id").alias("msg_offset"), F.lit(None).cast("timestamp").alias("broker_ts"),
+        "value")
+    decoded = events.decode_events(messages).select(
+        "msg_offset", "succeeded", "reason", "event_time",
+        *[F.col(c).alias("d_" + c) for c in
+          ("order_id", "customer_id", "product_name", "amount", "status")])
+    joined = decoded.join(orders, decoded.msg_offset == orders.order_id)
+    rows = joined.collect()
+    assert len(rows) == orders.count()
+    for r in rows:
+        assert r.succeeded and r.reason is None and r.event_time is not None
+        assert (r.d_order_id, r.d_customer_id, r.d_product_name, r.d_status) == (
+            r.order_id, r.customer_ref, r.product_name, r.order_status)
+        assert r.d_amount == r.order_amount or (r.d_amount is None and r.order_amount is None)
