@@ -15,8 +15,10 @@ and state in a checkpoint, so a restart neither loses nor repeats events:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -227,53 +229,85 @@ def read_kafka_events(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
-def _overwrite_snapshot(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").json(path, ignoreNullFields=False)
-    return write
-
-
-ALL_JOBS = ("events", "failures", "metrics", "status_counts")
+def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    return spark.read.schema(schema).json(path)
+
+
+def _cumulative_metrics(batch_counts: DataFrame, previous: DataFrame | None) -> DataFrame:
+    parts = batch_counts if previous is None else batch_counts.unionByName(previous)
+    return parts.agg(
+        F.coalesce(F.sum("events_processed"), F.lit(0)).cast("bigint").alias("events_processed"),
+        F.coalesce(F.sum("success_count"), F.lit(0)).cast("bigint").alias("success_count"),
+        F.coalesce(F.sum("failure_count"), F.lit(0)).cast("bigint").alias("failure_count"),
+        F.max("last_processed_at").alias("last_processed_at"))
+
+
+def _cumulative_status(batch_counts: DataFrame, previous: DataFrame | None) -> DataFrame:
+    parts = batch_counts if previous is None else batch_counts.unionByName(previous)
+    return parts.groupBy("normalized_status").agg(F.sum("events").cast("bigint").alias("events"))
+
+
+def _write(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
+def _process_batch(out_dir: str):
+    """foreachBatch body: decode the micro-batch once and write every output of it under
+    a folder named by the batch id, so a replayed batch overwrites its own output and the
+    run stays exactly-once. Counters are carried from the previous batch's log."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        clock = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+        decoded = decode_events(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tag = f"batch={batch_id}"
+            _write(processed_events(decoded, clock), f"{out_dir}/events/{tag}")
+            _write(failed_events(decoded), f"{out_dir}/failures/{tag}")
+            before = f"batch={batch_id - 1}"
+            metrics = _cumulative_metrics(
+                event_metrics(decoded, clock),
+                _read_or_none(spark, f"{out_dir}/_log/metrics/{before}", METRICS_SCHEMA))
+            _write(metrics.coalesce(1), f"{out_dir}/_log/metrics/{tag}")
+            statuses = _cumulative_status(
+                status_counts(decoded),
+                _read_or_none(spark, f"{out_dir}/_log/status_counts/{before}",
+                              STATUS_COUNTS_SCHEMA))
+            _write(statuses.coalesce(1), f"{out_dir}/_log/status_counts/{tag}")
+            # Current snapshots, overwritten after every micro-batch.
+            landed = spark.read.schema(METRICS_SCHEMA).json(f"{out_dir}/_log/metrics/{tag}")
+            _write(landed, f"{out_dir}/metrics")
+            landed = spark.read.schema(STATUS_COUNTS_SCHEMA).json(
+                f"{out_dir}/_log/status_counts/{tag}")
+            _write(landed, f"{out_dir}/status_counts")
+        finally:
+            decoded.unpersist()
+
+    return process
 
 
 def start_event_jobs(messages: DataFrame, out_dir: str, available_now: bool = True,
-                     processing_time: str | None = None,
-                     jobs: tuple[str, ...] = ALL_JOBS) -> dict[str, StreamingQuery]:
-    """Start the event jobs over a streaming DataFrame of messages.
-
-    Writes under ``out_dir``: ``events`` (JSON lines of successes), ``failures``,
-    ``metrics`` (one-row snapshot), ``status_counts`` (snapshot) and a checkpoint per
-    job under ``_checkpoints``. Returns the running queries by name.
+                     processing_time: str | None = None) -> dict[str, StreamingQuery]:
+    """Start event processing over a streaming DataFrame of messages.
+
+    One checkpointed query decodes every micro-batch once and writes under ``out_dir``:
+    ``events`` (JSON lines of successes), ``failures`` (raw text and reason), ``metrics``
+    (one-row snapshot of the running counters) and ``status_counts`` (snapshot), plus a
+    per-batch log of the counters under ``_log``. Offsets are checkpointed under
+    ``_checkpoints``; on restart the counters continue from the last batch's log.
     """
-    decoded = decode_events(messages)
-
-    def trigger(writer):
-        if available_now:
-            return writer.trigger(availableNow=True)
-        if processing_time:
-            return writer.trigger(processingTime=processing_time)
-        return writer
-
-    cp = f"{out_dir}/_checkpoints"
-    writers = {
-        "events": lambda: trigger(processed_events(decoded).writeStream.format("json")
-                                  .option("path", f"{out_dir}/events")
-                                  .option("checkpointLocation", f"{cp}/events")
-                                  .outputMode("append")),
-        "failures": lambda: trigger(failed_events(decoded).writeStream.format("json")
-                                    .option("path", f"{out_dir}/failures")
-                                    .option("checkpointLocation", f"{cp}/failures")
-                                    .outputMode("append")),
-        "metrics": lambda: trigger(event_metrics(decoded).writeStream.outputMode("complete")
-                                   .foreachBatch(_overwrite_snapshot(f"{out_dir}/metrics"))
-                                   .option("checkpointLocation", f"{cp}/metrics")),
-        "status_counts": lambda: trigger(
-            status_counts(decoded).writeStream.outputMode("complete")
-            .foreachBatch(_overwrite_snapshot(f"{out_dir}/status_counts"))
-            .option("checkpointLocation", f"{cp}/status_counts")),
-    }
-    queries = {name: writers[name]().start() for name in jobs}
-    return queries
+    writer = (messages.writeStream.foreachBatch(_process_batch(out_dir))
+              .option("checkpointLocation", f"{out_dir}/_checkpoints/events"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return {"events": writer.start()}
 
 
 def start_dedup_job(messages: DataFrame, out_dir: str,
@@ -326,8 +360,9 @@ DEDUP_SCHEMA = T.StructType([
 
 def read_output(spark: SparkSession, out_dir: str, name: str,
                 schema: T.StructType) -> DataFrame:
-    """A sink written by the event jobs, read back with its declared schema."""
-    return spark.read.schema(schema).json(f"{out_dir}/{name}")
+    """A sink written by the event jobs, read back with its declared schema (the batch
+    folders of the event and failure sinks are not part of the rows)."""
+    return spark.read.schema(schema).json(f"{out_dir}/{name}").select(*schema.fieldNames())
 
 
 # ----- publishing and cross-checks -----------------------------------------------------
