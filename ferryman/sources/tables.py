@@ -27,13 +27,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for written intermediate tables, stream checkpoints and sinks.
 
     It is the session's ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder).
-    Only when the session names none, as in a local test session, a new folder is made
-    and registered as the session's checkpoint folder.
+    Only a local session that names none gets a new local folder, registered as its
+    checkpoint folder; a cluster session without one is an error, since executors could
+    not share a machine-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ferryman-"))
         configured = spark.sparkContext.getCheckpointDir()
     return configured
