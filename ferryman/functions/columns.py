@@ -201,10 +201,6 @@ def null_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Co
     return F.when(~value.isin(*tokens) | value.isNull(), value)
 
 
-def round_half_up(c: Column | str, places: int) -> Column:
-    return F.round(_col(c), places)
-
-
 def iso_utc_text(c: Column | str) -> Column:
     """A timestamp as ISO text without a zone, in UTC, with microseconds."""
     return F.date_format(F.to_utc_timestamp(_col(c), F.current_timezone()),

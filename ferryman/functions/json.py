@@ -50,21 +50,3 @@ def json_kind(variant: Column) -> Column:
 def field(variant: Column, name: str) -> Column:
     """The raw variant of an object field; SQL NULL when the field is missing."""
     return F.try_variant_get(variant, f"$['{name}']", "variant")
-
-
-def integral_field(variant: Column, name: str) -> Column:
-    """The field as a 64-bit integer when it is an integer JSON number, else null."""
-    return let(field(variant, name), lambda v: F.when(
-        F.schema_of_variant(v).isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint")))
-
-
-def number_field(variant: Column, name: str) -> Column:
-    """The field as a double when it is a JSON number, else null."""
-    return let(field(variant, name), lambda v: F.when(
-        json_kind(v) == "number", F.try_variant_get(v, "$", "double")))
-
-
-def string_field(variant: Column, name: str) -> Column:
-    """The field when it is a JSON string, else null."""
-    return let(field(variant, name), lambda v: F.when(
-        json_kind(v) == "string", F.try_variant_get(v, "$", "string")))

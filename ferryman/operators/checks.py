@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ferryman.functions.columns import parse_key
 from ferryman.operators.frames import merge_one_row
 
 RULE_SCHEMA = T.StructType([
@@ -194,9 +193,3 @@ def rule_suite(raw_customers: DataFrame, orders: DataFrame, target: DataFrame) -
                     null_counts=_null_map(CRITICAL_FIELDS)),
     ]
     return _rules_from_stats(stats, rules)
-
-
-def parsed_customer_keys(raw_customers: DataFrame) -> DataFrame:
-    """Export rows with their parsed 64-bit key; rows whose key does not parse dropped."""
-    return (raw_customers.withColumn("customer_key", parse_key("customer_id"))
-            .where(F.col("customer_key").isNotNull()))

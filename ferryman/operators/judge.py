@@ -38,8 +38,6 @@ MODEL_MODE = "ollama"
 MODEL_PROVIDER = "ollama-local"
 NO_REASON = "No reason given by the judge."
 
-VERDICT_COLUMNS = ["equivalent", "confidence", "reason", "model", "mode", "provider"]
-
 _WS = r"(?U)[\s\x{1C}-\x{1F}]"
 
 

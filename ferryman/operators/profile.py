@@ -32,12 +32,17 @@ def dataset_profile(wide: DataFrame) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, column: str, count_name: str = "rows") -> DataFrame:
+    """Frequency of each non-null value of ``column``, most frequent first, ties by value."""
+    counts = (df.select(column).where(F.col(column).isNotNull())
+              .groupBy(column).agg(F.count(F.lit(1)).alias(count_name)))
+    return counts.orderBy(F.desc(count_name), F.asc(column))
+
+
 def status_value_counts(orders: DataFrame) -> DataFrame:
     """Frequency of each non-null normalized status, most frequent first."""
-    status = normalize_status("order_status").alias("normalized_status")
-    counts = (orders.select(status).where(F.col("normalized_status").isNotNull())
-              .groupBy("normalized_status").agg(F.count(F.lit(1)).alias("rows")))
-    return counts.orderBy(F.desc("rows"), F.asc("normalized_status"))
+    return value_counts(orders.select(normalize_status("order_status").alias("normalized_status")),
+                        "normalized_status")
 
 
 def revenue_by_country(wide: DataFrame) -> DataFrame:
@@ -122,4 +127,5 @@ __all__ = [
     "null_profile_of",
     "revenue_by_country",
     "status_value_counts",
+    "value_counts",
 ]

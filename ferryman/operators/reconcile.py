@@ -237,6 +237,3 @@ def customers_without_orders(raw_customers: DataFrame, orders: DataFrame) -> Dat
     refs = orders.select(F.col("customer_ref").alias("_ref")).distinct()
     return per_key.join(refs, per_key["customer_id"] == refs["_ref"], "left_anti")
 
-
-def wide_columns() -> list[str]:
-    return list(WIDE_COLUMNS)

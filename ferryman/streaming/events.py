@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ferryman.functions.columns import STATUS_MAP, parse_iso_timestamp, recode
+from ferryman.functions.columns import STATUS_MAP, iso_utc_text, parse_iso_timestamp, recode
 from ferryman.functions.json import (
     INTEGER_KINDS,
     allow_duplicate_keys,
@@ -126,9 +126,7 @@ def enriched_event_json(event: Column, normalized_status: Column, processed_at:
     kept = F.map_filter(fields, lambda k, _: ~k.isin(*ADDED_FIELDS))
     added = F.create_map(
         F.lit("normalized_status"), normalized_status.cast("variant"),
-        F.lit("processed_at"),
-        F.date_format(F.to_utc_timestamp(processed_at, F.current_timezone()),
-                      "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").cast("variant"))
+        F.lit("processed_at"), iso_utc_text(processed_at).cast("variant"))
     return F.to_json(F.map_concat(kept, added))
 
 
@@ -372,8 +370,7 @@ def publish_order_events(orders: DataFrame, clock: Column | None = None) -> Data
     order_id, customer_id, product_name, amount, status and event_ts (publish time, ISO
     text in UTC without a zone); nulls are written as JSON null."""
     published_at = clock if clock is not None else F.current_timestamp()
-    event_ts = F.date_format(F.to_utc_timestamp(published_at, F.current_timezone()),
-                             "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    event_ts = iso_utc_text(published_at)
     payload = F.struct(
         F.col("order_id"), F.col("customer_ref").alias("customer_id"), F.col("product_name"),
         F.col("order_amount").alias("amount"), F.col("order_status").alias("status"),
