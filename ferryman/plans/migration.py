@@ -20,7 +20,8 @@ def _sources(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame
 
 def write_migration(customers: DataFrame, orders: DataFrame, wide: DataFrame,
                     out_dir: str, sort_output: bool = False,
-                    cluster_partitions: int | None = None) -> dict[str, str]:
+                    cluster_partitions: int | None = None,
+                    customers_landed: bool = False) -> dict[str, str]:
     """Land the three migrated tables as Parquet (replacing earlier output) and the wide
     table as one header CSV dataset. Rerunning on the same input gives the same tables.
 
@@ -38,9 +39,14 @@ def write_migration(customers: DataFrame, orders: DataFrame, wide: DataFrame,
         "customer_order_360": f"{out_dir}/customer_order_360",
         "customer_order_360_csv": f"{out_dir}/customer_order_360_csv",
     }
-    write_parquet(customers, paths["migrated_customers"])
+    if not customers_landed:
+        write_parquet(customers, paths["migrated_customers"])
     write_parquet(orders, paths["migrated_orders"])
     write_parquet(wide, paths["customer_order_360"])
+    return _write_csv_copy(wide, paths)
+
+
+def _write_csv_copy(wide: DataFrame, paths: dict[str, str]) -> dict[str, str]:
     # The CSV copy is made from the landed Parquet, so the join runs once.
     written = wide.sparkSession.read.parquet(paths["customer_order_360"])
     write_csv(written, paths["customer_order_360_csv"])
@@ -59,11 +65,16 @@ def run_migration(raw_customers: DataFrame, orders: DataFrame, out_dir: str,
     bound, rejects = bind_schema(orders, T._parse_datatype_string(ORDER_TABLE_SCHEMA),
                                  ORDER_KEYS)
     write_parquet(rejects, f"{out_dir}/order_rejects")
-    customers = migrate.migrate_customers(raw_customers)
+    spark = raw_customers.sparkSession
+    # The deduplicated customers are landed first and the join reads them back, so the
+    # customer shuffle runs once for both outputs.
+    customers_path = f"{out_dir}/migrated_customers"
+    write_parquet(migrate.migrate_customers(raw_customers), customers_path)
+    customers = spark.read.parquet(customers_path)
     migrated_orders = migrate.migrate_orders(bound)
     wide = migrate.enrich_orders(migrated_orders, customers)
     return write_migration(customers, migrated_orders, wide, out_dir, sort_output,
-                           cluster_partitions)
+                           cluster_partitions, customers_landed=True)
 
 
 def customer_order_360(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -176,12 +176,21 @@ DEDUP_STATE = T.StructType([T.StructField("first_offset", T.LongType())])
 
 def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame],
                   state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if state.exists:
+    """Emit the smallest-offset copy of a message unless an earlier micro-batch saw it.
+    Batches are reduced one at a time, so a message repeated millions of times needs no
+    more memory than one Arrow batch."""
+    first_offset, first_value = None, None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        i = pdf["msg_offset"].idxmin()
+        offset = int(pdf.at[i, "msg_offset"])
+        if first_offset is None or offset < first_offset:
+            first_offset, first_value = offset, pdf.at[i, "value"]
+    if state.exists or first_offset is None:
         return
-    first = pdf.loc[pdf["msg_offset"].idxmin()]
-    state.update((int(first["msg_offset"]),))
-    yield pd.DataFrame({"msg_offset": [int(first["msg_offset"])], "value": [first["value"]]})
+    state.update((first_offset,))
+    yield pd.DataFrame({"msg_offset": [first_offset], "value": [first_value]})
 
 
 def drop_repeated_messages(messages: DataFrame) -> DataFrame:
