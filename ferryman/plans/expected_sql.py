@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what several jobs compute, over the tables
+"""DuckDB SQL that states what several jobs compute, over the tables
 registered as views under their own names. Tests run each statement in DuckDB and compare
 its rows with the Spark job's rows.
 """
@@ -387,7 +387,7 @@ UNION ALL SELECT name, passed, NULL, NULL, duplicate_count, columns, NULL FROM d
 UNION ALL SELECT name, passed, NULL, NULL, NULL, NULL, null_counts FROM n"""
 
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "customer_order_360": CUSTOMER_ORDER_360_SQL,
     "migrate_customers": MIGRATED_CUSTOMERS_SQL,
     "migrate_orders": MIGRATED_ORDERS_SQL,

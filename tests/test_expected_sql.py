@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each job with expected SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows
 from ferryman.plans import migration, validation
-from ferryman.plans.reference_sql import REFERENCE_SQL
+from ferryman.plans.expected_sql import EXPECTED_SQL
 
 ORDERED = {"status_value_counts", "wide_table_preview"}
 
@@ -18,18 +18,18 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, scale):
+def test_matches_expected_sql(spark, data_root, name, scale):
     tables = f"{data_root}/{scale}"
-    assert_same_rows(_job(name)(spark, tables), tables, REFERENCE_SQL[name],
+    assert_same_rows(_job(name)(spark, tables), tables, EXPECTED_SQL[name],
                      ordered=name in ORDERED)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_mismatch_cells(spark, data_root, scale):
     from compare import duckdb_rows
-    from ferryman.plans.reference_sql import MISMATCH_CELLS_SQL
+    from ferryman.plans.expected_sql import MISMATCH_CELLS_SQL
 
     tables = f"{data_root}/{scale}"
     got = sorted((r.order_id, r.column_name) for r in
