@@ -62,6 +62,11 @@ def decode_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "event_ts", "event_time")
 
 
+def late_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful messages stored more than an hour after their event time."""
+    return events.late_events(events.decode_events(read_table(spark, tables_dir, EVENTS)))
+
+
 def event_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = events.decode_events(read_table(spark, tables_dir, EVENTS))
     return events.event_order_reconciliation(decoded, read_table(spark, tables_dir, ORDERS))

@@ -411,3 +411,14 @@ def event_order_reconciliation(decoded: DataFrame, orders: DataFrame) -> DataFra
         "event_status",
         F.when(in_source, F.col("event_status").eqNullSafe(F.col("source_status")))
         .alias("status_agrees"))
+
+
+def late_events(decoded: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
+    """Successful messages that reached the broker more than ``threshold_seconds`` after
+    their own event time, with the delay; the input for choosing a stream watermark."""
+    delay = F.unix_micros("broker_ts") - F.unix_micros("event_time")
+    late = decoded.where(F.col("succeeded") & F.col("event_time").isNotNull()
+                         & F.col("broker_ts").isNotNull())
+    return late.select("msg_offset", "order_id", "event_time", "broker_ts",
+                       (delay / F.lit(1_000_000)).alias("delay_seconds")) \
+        .where(F.col("delay_seconds") > threshold_seconds)

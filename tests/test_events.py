@@ -163,3 +163,33 @@ def test_published_messages_decode_back(spark, data_root):
         assert (r.d_order_id, r.d_customer_id, r.d_product_name, r.d_status) == (
             r.order_id, r.customer_ref, r.product_name, r.order_status)
         assert r.d_amount == r.order_amount or (r.d_amount is None and r.order_amount is None)
+
+
+def test_late_events_against_python(spark, data_root):
+    import datetime as dt
+    import json
+
+    import pyarrow.parquet as pq
+
+    from ferryman.plans import events as event_jobs
+
+    tables = f"{data_root}/odd"
+    want = set()
+    for row in pq.read_table(f"{tables}/order_events.parquet").to_pylist():
+        try:
+            obj = json.loads(row["value"]) if row["value"] is not None else None
+        except ValueError:
+            continue
+        if not isinstance(obj, dict) or "status" not in obj or isinstance(obj["status"], (list, dict)):
+            continue
+        ts = obj.get("event_ts")
+        if not isinstance(ts, str) or row["broker_ts"] is None:
+            continue
+        try:
+            event_time = dt.datetime.fromisoformat(ts).replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            continue
+        if (row["broker_ts"] - event_time).total_seconds() > 3600:
+            want.add(row["msg_offset"])
+    got = {r.msg_offset for r in event_jobs.late_order_events(spark, tables).collect()}
+    assert got == want and got
