@@ -193,3 +193,16 @@ def test_late_events_against_python(spark, data_root):
             want.add(row["msg_offset"])
     got = {r.msg_offset for r in event_jobs.late_order_events(spark, tables).collect()}
     assert got == want and got
+
+
+def test_stream_equals_batch(spark, data_root, tmp_path):
+    from ferryman.plans import events as event_jobs
+
+    tables = f"{data_root}/sf0.001"
+    streamed = event_jobs.order_event_stream(spark, tables)
+    batch = events.decode_events(spark.read.parquet(f"{tables}/order_events.parquet")) \
+        .where("succeeded")
+    cols = ["msg_offset", "order_id", "customer_id", "product_name", "amount", "status",
+            "event_ts", "normalized_status"]
+    assert sorted(map(tuple, streamed.select(cols).collect()), key=str) == \
+        sorted(map(tuple, batch.select(cols).collect()), key=str)
