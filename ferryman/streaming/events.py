@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ferryman.functions.columns import STATUS_MAP, iso_utc_text, parse_iso_timestamp, recode
+from ferryman.functions.columns import STATUS_MAP, iso_utc_text, let, parse_iso_timestamp, recode
 from ferryman.functions.json import (
     INTEGER_KINDS,
     allow_duplicate_keys,
@@ -45,58 +45,70 @@ NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 ADDED_FIELDS = ("normalized_status", "processed_at")
 
 
+def _decoded_fields(value: Column) -> Column:
+    """Struct of every decoded field of one message, with each intermediate (the parsed
+    value, its kind, the object's known fields and their kinds) bound once."""
+
+    def from_schemas(v: Column, obj: Column, f: Column, kinds: Column) -> Column:
+        is_object = obj.isNotNull()
+        status_schema = kinds["status"]
+        reason = (
+            F.when(value.isNull(), F.lit("null_message"))
+            .when(v.isNull(), F.lit("malformed_json"))
+            .when(~is_object, F.lit("not_an_object"))
+            .when(status_schema.isNull(), F.lit("missing_status"))
+            .when(status_schema.startswith("ARRAY") | status_schema.startswith("OBJECT"),
+                  F.lit("invalid_status"))
+        )
+
+        def typed(name: str, schemas: tuple[str, ...], dtype: str) -> Column:
+            return F.when(kinds[name].isin(*schemas), F.try_variant_get(f[name], "$", dtype))
+
+        def number(name: str) -> Column:
+            kind = kinds[name]
+            is_number = kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL")
+            return F.when(is_number, F.try_variant_get(f[name], "$", "double"))
+
+        return F.struct(
+            v.isNotNull().alias("is_json"),
+            is_object.alias("is_object"),
+            F.when(is_object, F.coalesce(_kind_of_schema(status_schema), F.lit("missing")))
+            .alias("status_kind"),
+            typed("order_id", INTEGER_KINDS, "bigint").alias("order_id"),
+            typed("customer_id", INTEGER_KINDS, "bigint").alias("customer_id"),
+            typed("product_name", ("STRING",), "string").alias("product_name"),
+            number("amount").alias("amount"),
+            typed("status", ("STRING",), "string").alias("status"),
+            typed("event_ts", ("STRING",), "string").alias("event_ts"),
+            reason.alias("reason"),
+            obj.alias("_event"),
+        )
+
+    def with_object(v: Column) -> Column:
+        obj = F.when(json_kind(v) == "object", v)
+        return let(obj, lambda o: let(
+            F.try_variant_get(o, "$", _FIELDS_AS_VARIANTS),
+            lambda f: let(F.struct(*[F.schema_of_variant(f[n]).alias(n) for n in EVENT_FIELDS]),
+                          lambda kinds: from_schemas(v, o, f, kinds))))
+
+    return let(parse_json_strict(value), with_object)
+
+
 def decode_events(messages: DataFrame) -> DataFrame:
     """Typed view of raw messages (msg_offset, broker_ts, value).
 
     Adds is_json, is_object, status_kind ('missing' or the JSON kind of status), the
     typed event fields, event_time, succeeded, failure reason, normalized_status and the
     parsed object (``_event`` variant) for sinks that keep every field.
+
+    All decoded fields come out of one generator (``inline`` of a one-element array), so
+    filters on them stay above it and every message is parsed exactly once, however the
+    result is filtered.
     """
     allow_duplicate_keys(messages.sparkSession)
-    staged = messages.select("msg_offset", "broker_ts", "value",
-                             parse_json_strict(F.col("value")).alias("_v"))
-    staged = staged.withColumn("_kind", json_kind(F.col("_v")))
-    is_object = F.col("_kind") == "object"
-    staged = staged.withColumn("_event", F.when(is_object, F.col("_v")))
-    # Every known field as a raw variant in one pass over the object, then the JSON kind
-    # of each field from its variant schema (SQL NULL when the field is missing).
-    staged = staged.withColumn("_f", F.try_variant_get(F.col("_event"), "$", _FIELDS_AS_VARIANTS))
-    staged = staged.withColumns(
-        {f"_s_{n}": F.schema_of_variant(F.col("_f")[n]) for n in EVENT_FIELDS})
-    status_schema = F.col("_s_status")
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_message"))
-        .when(F.col("_v").isNull(), F.lit("malformed_json"))
-        .when(~is_object, F.lit("not_an_object"))
-        .when(status_schema.isNull(), F.lit("missing_status"))
-        .when(status_schema.startswith("ARRAY") | status_schema.startswith("OBJECT"),
-              F.lit("invalid_status"))
-    )
-
-    def typed(name: str, kinds: tuple[str, ...], dtype: str) -> Column:
-        return F.when(F.col(f"_s_{name}").isin(*kinds),
-                      F.try_variant_get(F.col("_f")[name], "$", dtype))
-
-    def number(name: str) -> Column:
-        kind = F.col(f"_s_{name}")
-        is_number = (kind.isin(*NUMBER_KINDS) | kind.startswith("DECIMAL"))
-        return F.when(is_number, F.try_variant_get(F.col("_f")[name], "$", "double"))
-
-    decoded = staged.select(
+    decoded = messages.select(
         "msg_offset", "broker_ts", "value",
-        F.col("_v").isNotNull().alias("is_json"),
-        F.coalesce(is_object, F.lit(False)).alias("is_object"),
-        F.when(is_object, F.coalesce(_kind_of_schema(status_schema), F.lit("missing")))
-        .alias("status_kind"),
-        typed("order_id", INTEGER_KINDS, "bigint").alias("order_id"),
-        typed("customer_id", INTEGER_KINDS, "bigint").alias("customer_id"),
-        typed("product_name", ("STRING",), "string").alias("product_name"),
-        number("amount").alias("amount"),
-        typed("status", ("STRING",), "string").alias("status"),
-        typed("event_ts", ("STRING",), "string").alias("event_ts"),
-        reason.alias("reason"),
-        "_event",
-    )
+        F.inline(F.array(_decoded_fields(F.col("value")))))
     return decoded.select(
         "*",
         parse_iso_timestamp("event_ts").alias("event_time"),
