@@ -126,8 +126,12 @@ def classify_replies(replies: DataFrame) -> DataFrame:
     (the model's verdict fields are null unless usable).
     """
     allow_duplicate_keys(replies.sparkSession)
-    staged = with_json_text(replies)
-    staged = staged.withColumn("_r", let(parse_json_strict(F.col("json_text")), _reply_fields))
+    # json_text and the parsed fields come out of one generator: filters on the result
+    # (such as usable) stay above it, so every reply is parsed once.
+    parsed = let(json_text_of(F.col("reply")), lambda text: F.struct(
+        text.alias("json_text"),
+        let(parse_json_strict(text), _reply_fields).alias("_r")))
+    staged = replies.select("*", F.inline(F.array(parsed)))
     r = F.col("_r")
     converts = r["equivalent"].isNotNull() & r["confidence"].isNotNull()
     cause = (
