@@ -123,9 +123,14 @@ def capitalize_word(w: Column) -> Column:
 
 def title_case(c: Column | str) -> Column:
     """Spaces trimmed; then every space-separated word gets its first character
-    upper-cased and the rest lower-cased. Runs of spaces and tabs are kept as they are."""
-    words = F.split(F.trim(_col(c)), " ")
-    return F.array_join(F.transform(words, capitalize_word), " ")
+    upper-cased and the rest lower-cased. Runs of spaces and tabs are kept as they are.
+
+    ASCII-only text takes the native ``initcap``, which does exactly this for ASCII; text
+    with other characters goes word by word, since ``initcap`` title-cases ('ß' -> 'Ss')
+    where upper-casing is wanted ('ß' -> 'SS')."""
+    text = F.trim(_col(c))
+    words = F.array_join(F.transform(F.split(text, " "), capitalize_word), " ")
+    return F.when(text.rlike(r"^[\x00-\x7F]*$"), F.initcap(text)).otherwise(words)
 
 
 def lower_trim(c: Column | str) -> Column:
