@@ -9,21 +9,18 @@ and state in a checkpoint, so a restart neither loses nor repeats events:
 * failures go to their own file sink with the raw text and a reason,
 * running counters and per-status counts are stateful aggregates whose current value is
   overwritten as a one-row (or one-row-per-status) snapshot after every micro-batch,
-* producer retries can be dropped by a stateful deduplication keyed by message content.
+* producer retries can be dropped by a stateful aggregation keyed by message digest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ferryman.functions.columns import STATUS_MAP, iso_utc_text, let, parse_iso_timestamp, recode
 from ferryman.functions.json import (
@@ -177,50 +174,16 @@ def status_counts(decoded: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-# ----- stateful deduplication ---------------------------------------------------------
-
-DEDUP_OUTPUT = T.StructType([
-    T.StructField("msg_offset", T.LongType()),
-    T.StructField("value", T.StringType()),
-])
-DEDUP_STATE = T.StructType([T.StructField("first_offset", T.LongType())])
-
-
-def _first_unseen(key: tuple, batches: Iterator[pd.DataFrame],
-                  state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-offset copy of a message unless an earlier micro-batch saw it.
-    Batches are reduced one at a time, so a message repeated millions of times needs no
-    more memory than one Arrow batch."""
-    first_offset, first_value = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["msg_offset"].idxmin()
-        offset = int(pdf.at[i, "msg_offset"])
-        if first_offset is None or offset < first_offset:
-            first_offset, first_value = offset, pdf.at[i, "value"]
-    if state.exists or first_offset is None:
-        return
-    state.update((first_offset,))
-    yield pd.DataFrame({"msg_offset": [first_offset], "value": [first_value]})
-
+# ----- retry deduplication ------------------------------------------------------------
 
 def drop_repeated_messages(messages: DataFrame) -> DataFrame:
-    """Keep the smallest-offset message of every distinct value (null values are kept
-    as they are, each on its own). Works in batch and as a stateful stream: the state
-    remembers every value seen, keyed by a SHA-256 digest, so a restart or a later
-    micro-batch never re-admits a repeat."""
-    keyed = messages.where(F.col("value").isNotNull()) \
-        .withColumn("_digest", F.sha2(F.col("value"), 256))
-    if not messages.isStreaming:
-        first = keyed.groupBy("_digest").agg(F.min("msg_offset").alias("_first"))
-        kept = keyed.join(first, (keyed["_digest"] == first["_digest"])
-                          & (keyed["msg_offset"] == first["_first"]), "left_semi")
-        kept = kept.select("msg_offset", "value")
-    else:
-        kept = keyed.select("_digest", "msg_offset", "value").groupBy("_digest") \
-            .applyInPandasWithState(_first_unseen, DEDUP_OUTPUT, DEDUP_STATE, "append",
-                                    GroupStateTimeout.NoTimeout)
+    """Batch form of retry removal: the smallest-offset message of every distinct value
+    (messages with a null value are kept). One aggregate per SHA-256 digest, combined on
+    the map side, so a message repeated many times costs one row per task."""
+    first = (messages.where(F.col("value").isNotNull())
+             .groupBy(F.sha2(F.col("value"), 256).alias("_digest"))
+             .agg(F.min(F.struct("msg_offset", "value")).alias("_first")))
+    kept = first.select("_first.msg_offset", "_first.value")
     nulls = messages.where(F.col("value").isNull()).select("msg_offset", "value")
     return kept.unionByName(nulls)
 
@@ -329,15 +292,59 @@ def start_event_jobs(messages: DataFrame, out_dir: str, available_now: bool = Tr
     return {"events": writer.start()}
 
 
+_OFFSET_LOG_SCHEMA = T.StructType([T.StructField("max_offset", T.LongType())])
+
+
+def _dedup_batch(out_dir: str):
+    """foreachBatch body of the dedup job. Each input row is one message digest updated in
+    this micro-batch, with its first and last offset so far. A digest is new when its first
+    offset lies above the highest offset of all earlier batches (offsets grow with
+    batches); only new, successful messages are written. The highest offset is logged per
+    batch id, so a replayed batch reads the same bound and rewrites the same output."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        previous = _read_or_none(spark, f"{out_dir}/_log/offsets/batch={batch_id - 1}",
+                                 _OFFSET_LOG_SCHEMA)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            bound = (F.lit(None).cast("bigint") if previous is None else
+                     F.lit(previous.agg(F.max("max_offset")).collect()[0][0]).cast("bigint"))
+            new = batch.where(bound.isNull() | (F.col("first_offset") > bound))
+            _write(new.where("succeeded").select(
+                F.col("first_offset").alias("msg_offset"), "order_id", "normalized_status"),
+                f"{out_dir}/dedup/batch={batch_id}")
+            seen = batch.agg(F.max("last_offset").alias("max_offset"))
+            if previous is not None:
+                seen = seen.unionByName(previous).agg(F.max("max_offset").alias("max_offset"))
+            _write(seen.coalesce(1), f"{out_dir}/_log/offsets/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return process
+
+
 def start_dedup_job(messages: DataFrame, out_dir: str,
                     available_now: bool = True) -> StreamingQuery:
-    """Successful events without producer retries, appended as JSON to ``out_dir``/dedup."""
-    unique = drop_repeated_messages(messages.select("msg_offset", "broker_ts", "value"))
-    decoded = decode_events(unique.withColumn("broker_ts", F.lit(None).cast("timestamp")))
-    out = decoded.where("succeeded").select("msg_offset", "order_id", "normalized_status")
-    writer = (out.writeStream.format("json").option("path", f"{out_dir}/dedup")
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/dedup")
-              .outputMode("append"))
+    """Successful events without producer retries, appended as JSON to ``out_dir``/dedup.
+
+    A message is dropped when a message with a byte-identical value has a smaller offset.
+    The state is one row per distinct message digest (SHA-256) in Spark's state store:
+    its first and last offset and the decoded fields the output needs, which are the same
+    for every copy of a message.
+    """
+    decoded = decode_events(messages.select("msg_offset", "broker_ts", "value"))
+    per_digest = (decoded.withColumn("_digest", F.sha2(F.coalesce(F.col("value"), F.lit("")), 256))
+                  .withColumn("_null", F.col("value").isNull())
+                  .groupBy("_digest", "_null")
+                  .agg(F.min("msg_offset").alias("first_offset"),
+                       F.max("msg_offset").alias("last_offset"),
+                       F.max("succeeded").alias("succeeded"),
+                       F.max("order_id").alias("order_id"),
+                       F.max("normalized_status").alias("normalized_status")))
+    writer = (per_digest.writeStream.outputMode("update")
+              .foreachBatch(_dedup_batch(out_dir))
+              .option("checkpointLocation", f"{out_dir}/_checkpoints/dedup"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -206,3 +206,15 @@ def test_stream_equals_batch(spark, data_root, tmp_path):
             "event_ts", "normalized_status"]
     assert sorted(map(tuple, streamed.select(cols).collect()), key=str) == \
         sorted(map(tuple, batch.select(cols).collect()), key=str)
+
+
+def test_stream_dedup_keeps_smallest_offset_within_a_batch(spark, tmp_path):
+    values = ['{"order_id": 9, "status": "DONE"}', '{"order_id": 8, "status": "FAILED"}',
+              '{"order_id": 9, "status": "DONE"}', 'not json', 'not json']
+    src = tmp_path / "incoming"
+    _messages(spark, values).repartition(3).write.parquet(str(src / "a"))
+    out = str(tmp_path / "out")
+    events.start_dedup_job(events.read_event_stream(spark, str(src / "*")), out).awaitTermination()
+    got = sorted(tuple(r) for r in events.read_output(spark, out, "dedup", events.DEDUP_SCHEMA)
+                 .collect())
+    assert got == [(0, 9, "completed"), (1, 8, "cancelled")]
