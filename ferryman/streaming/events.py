@@ -128,15 +128,15 @@ def _kind_of_schema(schema: Column) -> Column:
     )
 
 
-def enriched_event_json(event: Column, normalized_status: Column, processed_at: Column) -> Column:
-    """The event object with normalized_status and processed_at added or overwritten, as
-    one JSON text."""
+def enriched_event(event: Column, normalized_status: Column, processed_at: Column) -> Column:
+    """The event object with normalized_status and processed_at added or overwritten, as a
+    VARIANT object (written by the JSON sink as a nested object)."""
     fields = F.try_variant_get(event, "$", "map<string,variant>")
     kept = F.map_filter(fields, lambda k, _: ~k.isin(*ADDED_FIELDS))
     added = F.create_map(
         F.lit("normalized_status"), normalized_status.cast("variant"),
         F.lit("processed_at"), iso_utc_text(processed_at).cast("variant"))
-    return F.to_json(F.map_concat(kept, added))
+    return F.to_variant_object(F.map_concat(kept, added))
 
 
 def processed_events(decoded: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -146,8 +146,8 @@ def processed_events(decoded: DataFrame, clock: Column | None = None) -> DataFra
     ok = decoded.where("succeeded").withColumn("processed_at", processed_at)
     return ok.select(
         "msg_offset", *EVENT_FIELDS, "normalized_status", "processed_at",
-        enriched_event_json(F.col("_event"), F.col("normalized_status"),
-                            F.col("processed_at")).alias("event"))
+        enriched_event(F.col("_event"), F.col("normalized_status"),
+                       F.col("processed_at")).alias("event"))
 
 
 def failed_events(decoded: DataFrame) -> DataFrame:

@@ -50,8 +50,9 @@ def test_decode_and_reasons(spark):
 
 def test_enriched_line_keeps_every_field(spark):
     decoded = events.decode_events(_messages(spark, [MESSAGES[8]]))
-    line = events.processed_events(decoded, F.lit(dt.datetime(2024, 1, 1))).collect()[0].event
-    assert '"props":{"a":[1]}' in line and '"normalized_status":"unknown"' in line
+    row = events.processed_events(decoded, F.lit(dt.datetime(2024, 1, 1))) \
+        .select(F.to_json("event").alias("line")).collect()[0]
+    assert '"props":{"a":[1]}' in row.line and '"normalized_status":"unknown"' in row.line
 
 
 def test_metrics_add_up(spark):
