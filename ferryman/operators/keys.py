@@ -1,4 +1,5 @@
-"""Key-level helpers: survivor selection, key pairing and presence classes.
+"""Key-level helpers: survivor selection, key pairing, presence classes and the smallest
+keys of a table.
 
 ``first_per_key`` picks one row per key with an aggregate over a struct whose leading
 fields encode the order. Unlike a window it combines on the map side before the shuffle,
@@ -11,7 +12,6 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
