@@ -3,7 +3,9 @@
     python -m ferryman migrate-and-validate --tables /data/tables --out /data/run-2027-01-09
     python -m ferryman migrate --tables /data/tables --out /data/run --sort
     python -m ferryman validate --tables /data/tables --out /data/report
-    python -m ferryman events --tables /data/tables --out /data/events
+    python -m ferryman events --tables /data/tables --out /data/events --once
+    python -m ferryman events --kafka-servers broker:9092 --topic order-events --out /data/events
+    python -m ferryman publish --tables /data/tables --out /data/messages
 
 ``migrate-and-validate`` exits with status 1 when a rule fails, after everything is
 written, so a scheduler marks the run failed.
@@ -23,25 +25,40 @@ from ferryman.streaming import events
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ferryman")
-    parser.add_argument("job", choices=["migrate", "validate", "migrate-and-validate", "events"])
-    parser.add_argument("--tables", required=True, help="folder holding the input tables")
+    parser.add_argument("job", choices=["migrate", "validate", "migrate-and-validate", "events",
+                                        "publish"])
+    parser.add_argument("--tables", help="folder holding the input tables")
     parser.add_argument("--out", required=True, help="folder for the job's output")
     parser.add_argument("--sort", action="store_true", help="sort the wide table output")
     parser.add_argument("--cluster", type=int, default=None,
                         help="hash-partition the wide table by customer into N files")
+    parser.add_argument("--kafka-servers", help="Kafka bootstrap servers for events/publish")
+    parser.add_argument("--topic", help="Kafka topic for events/publish")
+    parser.add_argument("--once", action="store_true",
+                        help="events: process what is available now and stop")
     args = parser.parse_args(argv)
+    needs_tables = not (args.job == "events" and args.kafka_servers)
+    if needs_tables and not args.tables:
+        parser.error("--tables is required")
 
     spark = SparkSession.builder.appName(f"ferryman-{args.job}").getOrCreate()
+    if args.job == "events":
+        if args.kafka_servers:
+            stream = events.read_kafka_events(spark, args.kafka_servers, args.topic)
+        else:
+            stream = events.read_event_stream(spark, args.tables, "order_events.parquet")
+        for query in events.start_event_jobs(stream, args.out, available_now=args.once).values():
+            query.awaitTermination()
+        return 0
     customers = read_table(spark, args.tables, CUSTOMERS)
     orders = read_table(spark, args.tables, ORDERS)
-    if args.job == "migrate":
+    if args.job == "publish":
+        events.write_messages(events.publish_order_events(orders), path=args.out,
+                              kafka_servers=args.kafka_servers, topic=args.topic)
+    elif args.job == "migrate":
         migration.run_migration(customers, orders, args.out, args.sort, args.cluster)
     elif args.job == "validate":
         validation.validate(customers, orders, read_table(spark, args.tables, TARGET), args.out)
-    elif args.job == "events":
-        stream = events.read_event_stream(spark, args.tables, "order_events.parquet")
-        for query in events.start_event_jobs(stream, args.out).values():
-            query.awaitTermination()
     else:
         try:
             validation.run_migrate_and_validate(customers, orders, args.out)
