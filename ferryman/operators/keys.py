@@ -32,6 +32,9 @@ def _sort_fields(df: DataFrame, order: Sequence[SortTerm]) -> list[Column]:
             dtype = df.select(col).schema[0].dataType
             if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
                 fields.append((-F.unix_micros(col.cast("timestamp"))).alias(f"_v{i}"))
+            elif isinstance(dtype, T.IntegralType):
+                # Negated as a decimal, so the smallest 64-bit value cannot overflow.
+                fields.append((-col.cast("decimal(20,0)")).alias(f"_v{i}"))
             elif isinstance(dtype, T.NumericType):
                 fields.append((-col).alias(f"_v{i}"))
             else:

@@ -23,3 +23,10 @@ def test_first_per_key_orders_with_nulls_last(spark):
     got = {r.k: (r.t, r.name) for r in
            first_per_key(df, ["k"], [("t", "desc"), ("name", "asc")]).collect()}
     assert got == {1: (5, "a"), 2: (None, "z"), None: (2, "r")}
+
+
+def test_first_per_key_descending_on_extreme_integers(spark):
+    rows = [(1, -2**63), (1, 2**63 - 1), (2, -2**63)]
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    got = {r.k: r.v for r in first_per_key(df, ["k"], [("v", "desc")]).collect()}
+    assert got == {1: 2**63 - 1, 2: -2**63}
