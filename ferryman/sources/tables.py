@@ -19,7 +19,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A table of ``tables_dir``; column pruning and filters reach the Parquet scan."""
+    """A table of ``tables_dir``; column pruning and filters reach the Parquet scan.
+
+    The tables hold UTC instants, so the session time zone is set to UTC: timestamps in a
+    job's output then print, cast to text and compare as UTC whatever zone the session
+    started with.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
 
 
