@@ -237,13 +237,22 @@ def overlap_verdicts(pairs: DataFrame, terms: Sequence[str] = OVERLAP_TERMS) ->
     )
 
 
+def customers_of(raw_customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Export rows whose parsed key some of ``orders`` reference, so that survivor
+    selection for a few orders does not shuffle the whole export."""
+    refs = orders.select(F.col("customer_ref").alias("_ref")).distinct()
+    keyed = raw_customers.withColumn("_key", parse_key("customer_id"))
+    return keyed.join(refs, keyed["_key"] == refs["_ref"], "left_semi").drop("_key")
+
+
 def offline_verdicts_for(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
                          order_ids: DataFrame) -> DataFrame:
-    """overlap_verdicts restricted to ``order_ids`` (one column, order_id): target and
-    source rows of other orders are dropped by semi-joins before any record is built."""
+    """overlap_verdicts restricted to ``order_ids`` (one column, order_id): target, order
+    and customer rows of other orders are dropped by semi-joins before any record is
+    built."""
     ids = order_ids.select("order_id").distinct()
-    return overlap_verdicts(record_pairs(raw_customers,
-                                         orders.join(ids, "order_id", "left_semi"),
+    some_orders = orders.join(ids, "order_id", "left_semi")
+    return overlap_verdicts(record_pairs(customers_of(raw_customers, some_orders), some_orders,
                                          target.join(ids, "order_id", "left_semi")))
 
 
@@ -324,7 +333,8 @@ def judge_sample(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
     sample = smallest_distinct(target, "order_id", n)
     sampled_target = target.join(sample, "order_id", "left_semi")
     sampled_orders = orders.join(sample, "order_id", "left_semi")
-    verdicts = overlap_verdicts(record_pairs(raw_customers, sampled_orders, sampled_target))
+    verdicts = overlap_verdicts(record_pairs(customers_of(raw_customers, sampled_orders),
+                                             sampled_orders, sampled_target))
     refs = sampled_orders.select(F.col("order_id").alias("_oid"), "customer_ref")
     joined = verdicts.join(refs, verdicts["order_id"] == refs["_oid"], "left")
     return joined.select(
