@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ferryman.operators import checks, compare, judge, matching, profile, reconcile
 from ferryman.operators.frames import merge_one_row
-from ferryman.sources.files import read_json, write_json, write_parquet
+from ferryman.sources.files import read_json, read_json_if_present, write_json, write_parquet
 from ferryman.sources.tables import CUSTOMERS, ORDERS, REPLIES, TARGET, read_table, run_dir
 
 SUMMARY_SCHEMA = (
@@ -270,25 +270,18 @@ def write_report(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
 
 
 def read_report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    """A landed report, read back with its declared schemas."""
+    """A landed report, read back with its declared schemas (the summary only once it has
+    been written)."""
     schemas = {"rules": RULES_SCHEMA, "comparisons": COMPARISONS_SCHEMA,
                "verdicts": VERDICTS_SCHEMA, "summary": SUMMARY_SCHEMA}
     out = {}
     for name, schema in schemas.items():
-        path = f"{out_dir}/{name}"
-        if name == "summary" and not _exists(spark, path):
-            continue
-        out[name] = read_json(spark, path, schema)
+        df = read_json_if_present(spark, f"{out_dir}/{name}", schema)
+        if df is not None:
+            out[name] = df
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def validate(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
              out_dir: str, sample_size: int = 3) -> DataFrame:
     """Run every validation stage, land the report and return its summary as landed."""

@@ -5,6 +5,7 @@ All reads and writes are distributed; nothing passes through the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,3 +73,17 @@ def write_json(df: DataFrame, path: str) -> None:
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """A JSON dataset read back with its declared schema (no inference)."""
     return spark.read.schema(schema).json(path)
+
+
+def read_json_if_present(spark: SparkSession, path: str,
+                         schema: T.StructType | str) -> DataFrame | None:
+    """The JSON dataset at ``path`` with its declared schema, or None when nothing was
+    written there."""
+    try:
+        df = spark.read.schema(schema).json(path)
+        df.schema  # resolves the path now, so a missing folder is seen here
+        return df
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" in str(missing.getCondition() or missing):
+            return None
+        raise

@@ -29,6 +29,7 @@ from ferryman.functions.json import (
     json_kind,
     parse_json_strict,
 )
+from ferryman.sources.files import read_json_if_present
 
 UNKNOWN_STATUS = "unknown"
 EVENT_SCHEMA = T.StructType([
@@ -211,15 +212,6 @@ def read_kafka_events(spark: SparkSession, bootstrap_servers: str, topic: str,
                       F.col("value").cast("string").alias("value"))
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    return spark.read.schema(schema).json(path)
-
-
 def _cumulative_metrics(batch_counts: DataFrame, previous: DataFrame | None) -> DataFrame:
     parts = batch_counts if previous is None else batch_counts.unionByName(previous)
     return parts.agg(
@@ -254,11 +246,11 @@ def _process_batch(out_dir: str):
             before = f"batch={batch_id - 1}"
             metrics = _cumulative_metrics(
                 event_metrics(decoded, clock),
-                _read_or_none(spark, f"{out_dir}/_log/metrics/{before}", METRICS_SCHEMA))
+                read_json_if_present(spark, f"{out_dir}/_log/metrics/{before}", METRICS_SCHEMA))
             _write(metrics.coalesce(1), f"{out_dir}/_log/metrics/{tag}")
             statuses = _cumulative_status(
                 status_counts(decoded),
-                _read_or_none(spark, f"{out_dir}/_log/status_counts/{before}",
+                read_json_if_present(spark, f"{out_dir}/_log/status_counts/{before}",
                               STATUS_COUNTS_SCHEMA))
             _write(statuses.coalesce(1), f"{out_dir}/_log/status_counts/{tag}")
             # Current snapshots, overwritten after every micro-batch.
@@ -304,7 +296,7 @@ def _dedup_batch(out_dir: str):
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _read_or_none(spark, f"{out_dir}/_log/offsets/batch={batch_id - 1}",
+        previous = read_json_if_present(spark, f"{out_dir}/_log/offsets/batch={batch_id - 1}",
                                  _OFFSET_LOG_SCHEMA)
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
