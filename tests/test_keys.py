@@ -30,3 +30,11 @@ def test_first_per_key_descending_on_extreme_integers(spark):
     df = spark.createDataFrame(rows, "k bigint, v bigint")
     got = {r.k: r.v for r in first_per_key(df, ["k"], [("v", "desc")]).collect()}
     assert got == {1: 2**63 - 1, 2: -2**63}
+
+
+def test_value_counts_orders_by_count_then_value(spark):
+    from ferryman.operators.profile import value_counts
+
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,)],
+                               "v string")
+    assert [tuple(r) for r in value_counts(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1)]

@@ -23,3 +23,12 @@ def test_json_round_trip_keeps_nulls(spark, tmp_path):
     path = str(tmp_path / "report")
     write_json(df, path)
     assert [tuple(r) for r in read_json(spark, path, "a bigint, b string").collect()] == [(1, None)]
+
+
+def test_read_json_if_present(spark, tmp_path):
+    from ferryman.sources.files import read_json_if_present
+
+    assert read_json_if_present(spark, str(tmp_path / "nothing"), "a bigint") is None
+    path = str(tmp_path / "some")
+    write_json(spark.createDataFrame([(1,)], "a bigint"), path)
+    assert [r.a for r in read_json_if_present(spark, path, "a bigint").collect()] == [1]
