@@ -209,8 +209,8 @@ def judge_sample(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 
 def report_tables(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
                   sample_size: int = 3) -> dict[str, DataFrame]:
-    """The four report tables (rules, comparisons, verdicts, summary) as lazy plans; the
-    summary is derived from the other three."""
+    """The rules, comparisons and judged-sample verdicts of a validation run as lazy plans;
+    the summary is derived from them once they are landed (``write_report``)."""
     rules = checks.rule_suite(raw_customers, orders, target)
     names = compare.compare_names(raw_customers, target)
     statuses = compare.compare_statuses(orders, target)
