@@ -8,7 +8,8 @@ machine.
 
 A text is read as its lower-case words with one space between them and an end mark. Scoring needs the
 probability of each context and byte, and the count of each word. Documents are kept in blocks; a
-block asks once for every distinct key that it holds, and gets the answers joined to it.
+block asks once for every distinct key that it holds, and gets the answers joined to it, except for
+words that no other block holds.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from ferryman.llm.text import landed, read_documents
 from ferryman.llm.words import Words, ranges, row_slices, words_of
 
-DEPTH = 6
+DEPTH = 5
 BRANCH_PARTS = 256
+KEYS_AT_ONCE = 6_000_000
 FOLDS = 7
 HELD_OUT_FOLD = 2
 _WORD = np.uint64(1 << 63)  # marks the keys of words; contexts have smaller keys
@@ -60,22 +62,41 @@ def word_keys(words: Words) -> np.ndarray:
     return words.hashes | _WORD
 
 
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sums of their numbers."""
+    keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+
 def _needs(depth: int):
     """(block, key, n): the distinct keys of a block and their number in training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, block = [], None
+
+        def flush():
+            nonlocal held
+            keys, n = _merged(held)
+            held = []
+            for at in range(0, len(keys), 1 << 20):
+                part = slice(at, at + (1 << 20))
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys[part]), block, np.int32),
+                                                  "key": keys[part].view(np.int64), "n": n[part]})
+
         for batch in batches:
-            for begin, end in row_slices(batch["text"], 16 << 20):
-                part = batch.slice(begin, end - begin)
-                held_out = part["held_out"].to_numpy(zero_copy_only=False)
-                for chosen, trains in ((~held_out, 1), (held_out, 0)):
-                    some = part.filter(pa.array(chosen))
-                    if some.num_rows:
-                        found = [words_of(some["text"].slice(a, b - a)) for a, b in row_slices(some["text"])]
-                        for keys in ([context_keys(w, depth)[0] for w in found], [word_keys(w) for w in found]):
-                            keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                            yield pa.RecordBatch.from_pydict({
-                                "block": np.full(len(keys), part["block"][0].as_py(), np.int32),
-                                "key": keys.view(np.int64), "n": n * trains})
+            for begin, end in row_slices(batch["text"]):
+                rows = batch.slice(begin, end - begin)
+                if held and (rows["block"][0].as_py() != block or sum(len(k) for k, _ in held) > KEYS_AT_ONCE):
+                    yield from flush()
+                block = rows["block"][0].as_py()
+                words, trains = words_of(rows["text"]), ~rows["held_out"].to_numpy(zero_copy_only=False)
+                context, row = context_keys(words, depth)
+                trained = trains[row], np.repeat(trains, np.diff(words.first))
+                for keys, chosen in zip((context, word_keys(words)), trained, strict=True):
+                    held.append(np.unique(keys[chosen], return_counts=True))
+                    rest = np.unique(keys[~chosen])
+                    held.append((rest, np.zeros(len(rest), np.int64)))
+        if held:
+            yield from flush()
     return count
 
 
@@ -225,23 +246,35 @@ def _score(depth: int, train_tokens: int, train_types: int, train_documents: int
         keys, values = keys[order], answers["value"].to_numpy()[order]
         text, parts = docs["text"].combine_chunks(), []
         whole = train_tokens + train_types + 1
-
-        def answer(asked):
-            at = np.searchsorted(keys, asked)
-            if len(asked) and not (keys[np.minimum(at, len(keys) - 1)] == asked).all():
-                raise ValueError("a block asks for a key that it did not announce")
-            return values[at]
-
-        for begin, end in row_slices(text):
-            words = words_of(text.slice(begin, end - begin))
+        slices = list(row_slices(text))
+        words_in = [words_of(text.slice(a, b - a)) for a, b in slices]
+        hashes = [word_keys(w) for w in words_in]
+        trains = ~docs["held_out"].to_numpy()
+        own, own_count = _merged([np.unique(h[np.repeat(trains[a:b], np.diff(w.first))], return_counts=True)
+                                  for h, w, (a, b) in zip(hashes, words_in, slices, strict=True)])
+
+        def find(sorted_keys, asked):
+            if not len(sorted_keys):
+                return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
+            at = np.minimum(np.searchsorted(sorted_keys, asked), len(sorted_keys) - 1)
+            return at, sorted_keys[at] == asked
+
+        for (begin, end), words, asked in zip(slices, words_in, hashes, strict=True):
             row = np.repeat(np.arange(end - begin), np.diff(words.first))
-            count = answer(word_keys(words))
+            distinct, inverse = np.unique(asked, return_inverse=True)
+            at, elsewhere = find(keys, distinct)
+            here, known = find(own, distinct)
+            count = np.where(known, own_count[here] if len(own) else 0, 0)
+            count = np.where(elsewhere, values[at] if len(keys) else 0, count)[inverse]
             context, byte_row = context_keys(words, depth)
+            place, answered = find(keys, context)
+            if not answered.all():
+                raise ValueError("a block asks for a context that it did not announce")
             end_mark = math.log10((train_documents + 1) / whole)
             parts.append((np.diff(words.first) + 1,
                           np.bincount(row, count > 0, end - begin).astype(np.int64) + (train_documents > 0),
                           np.bincount(row, np.log10((count + 1) / whole), end - begin) + end_mark,
-                          np.bincount(byte_row, answer(context), end - begin) / _LN10,
+                          np.bincount(byte_row, values[place], end - begin) / _LN10,
                           np.bincount(byte_row, minlength=end - begin)))
         n_tokens, n_known, base, total, n_bytes = map(np.concatenate, zip(*parts, strict=True))
         return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": n_tokens.astype(np.int64),
@@ -263,13 +296,14 @@ def text_scores(spark: SparkSession, docs: DataFrame, held_out: Column, *, depth
                                      F.coalesce(held_out, F.lit(False)).alias("held_out"),
                                      F.spark_partition_id().alias("block")), "text-blocks")
     needs = landed(spark, docs.mapInArrow(_needs(depth), "block int, key bigint, n bigint"), "block-keys")
-    totals = landed(spark, needs.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
+    totals = landed(spark, needs.groupBy("key").agg(
+        F.sum("n").alias("n"), (F.min("block") < F.max("block")).alias("shared")), "key-counts")
     words = totals.where("key < 0")
     seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("types")).first()
     documents = docs.where("not held_out").count()
-    answers = words.select("key", F.col("n").cast("double").alias("value")).union(
+    answers = words.where("shared").select("key", F.col("n").cast("double").alias("value")).union(
         byte_probabilities(spark, totals.where("key >= 0"), depth))
-    placed = needs.select("block", "key").distinct().join(answers, "key")
+    placed = needs.select("block", "key").join(answers, "key")
     return docs.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(
         _score(depth, seen["n"] + documents, seen["types"] + (documents > 0), documents),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "

@@ -46,5 +46,5 @@ def landed(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     only the tasks it was running.
     """
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
