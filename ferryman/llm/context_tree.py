@@ -27,7 +27,7 @@ from ferryman.llm.words import Words, ranges, row_slices, words_of
 
 DEPTH = 5
 BRANCH_PARTS = 256
-KEYS_AT_ONCE = 6_000_000
+KEYS_AT_ONCE = 3_000_000
 FOLDS = 7
 HELD_OUT_FOLD = 2
 _WORD = np.uint64(1 << 63)  # marks the keys of words; contexts have smaller keys
@@ -247,11 +247,13 @@ def _score(depth: int, train_tokens: int, train_types: int, train_documents: int
         text, parts = docs["text"].combine_chunks(), []
         whole = train_tokens + train_types + 1
         slices = list(row_slices(text))
-        words_in = [words_of(text.slice(a, b - a)) for a, b in slices]
-        hashes = [word_keys(w) for w in words_in]
         trains = ~docs["held_out"].to_numpy()
-        own, own_count = _merged([np.unique(h[np.repeat(trains[a:b], np.diff(w.first))], return_counts=True)
-                                  for h, w, (a, b) in zip(hashes, words_in, slices, strict=True)])
+        counts = []
+        for begin, end in slices:
+            words = words_of(text.slice(begin, end - begin))
+            counts.append(np.unique(word_keys(words)[np.repeat(trains[begin:end], np.diff(words.first))],
+                                    return_counts=True))
+        own, own_count = _merged(counts)
 
         def find(sorted_keys, asked):
             if not len(sorted_keys):
@@ -259,9 +261,10 @@ def _score(depth: int, train_tokens: int, train_types: int, train_documents: int
             at = np.minimum(np.searchsorted(sorted_keys, asked), len(sorted_keys) - 1)
             return at, sorted_keys[at] == asked
 
-        for (begin, end), words, asked in zip(slices, words_in, hashes, strict=True):
+        for begin, end in slices:
+            words = words_of(text.slice(begin, end - begin))
             row = np.repeat(np.arange(end - begin), np.diff(words.first))
-            distinct, inverse = np.unique(asked, return_inverse=True)
+            distinct, inverse = np.unique(word_keys(words), return_inverse=True)
             at, elsewhere = find(keys, distinct)
             here, known = find(own, distinct)
             count = np.where(known, own_count[here] if len(own) else 0, 0)

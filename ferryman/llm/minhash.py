@@ -30,12 +30,13 @@ from ferryman.llm.words import mixed, row_slices, words_of
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 5
+HASHES = 256  # the bands use the first 160
 BATCH = 32
-MISS_PROBABILITY = 1e-6
+MISS_PROBABILITY = 1e-4
 ROWS_PER_TILE = 1024
 LEADER_PARTS = 64
 
-_RANDOM = np.random.default_rng(11).integers(0, 2 ** 32, (2, BANDS * BAND_ROWS), dtype=np.uint32)
+_RANDOM = np.random.default_rng(11).integers(0, 2 ** 32, (2, HASHES), dtype=np.uint32)
 
 
 def shingle_sets(column: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
@@ -68,7 +69,7 @@ def signature(shingles: np.ndarray) -> bytes:
     return smallest.tobytes()
 
 
-def least_matches(threshold: float, miss: float, hashes: int = BANDS * BAND_ROWS, batch: int = BATCH) -> list[int]:
+def least_matches(threshold: float, miss: float, hashes: int = HASHES, batch: int = BATCH) -> list[int]:
     """Matches that a pair needs after each batch to stay.
 
     With a uniform prior, the similarity given m matches of n is Beta(m + 1, n - m + 1)
