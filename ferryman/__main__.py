@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.kafka_servers:
             stream = events.read_kafka_events(spark, args.kafka_servers, args.topic)
         else:
-            stream = events.read_event_stream(spark, args.tables, "order_events.parquet")
+            stream = events.read_event_stream(spark, f"{args.tables.rstrip('/')}/order_events.parque[t]")
         for query in events.start_event_jobs(stream, args.out, available_now=args.once).values():
             query.awaitTermination()
         return 0

@@ -33,11 +33,8 @@ COUNTRY_MAP: dict[str, str] = {
 # already turns underscores into spaces.
 SYNONYMS: dict[str, str] = {
     "done": "completed",
-    "completed": "completed",
     "pending approval": "pending",
-    "pending": "pending",
     "failed": "cancelled",
-    "cancelled": "cancelled",
     "canceled": "cancelled",
 }
 
@@ -67,7 +64,7 @@ MISSING_TOKENS: tuple[str, ...] = (
 
 # ISO-8601 date or date-time without a zone: yyyy-MM-dd, optionally followed by a space
 # or 'T' and HH:mm[:ss[.fraction]].
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 
 # Unicode white space as Python's str.split() sees it: the White_Space property plus
 # the four ASCII information separators.
@@ -175,7 +172,8 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     gives null. The result does not depend on the session time zone."""
     text = _col(c)
     # Bring every accepted shape to 'yyyy-MM-dd HH:mm:ss[.f]' and mark it as UTC.
-    spaced = F.regexp_replace(text, "T", " ")
+    # A fraction is cut to microseconds.
+    spaced = F.regexp_replace(F.regexp_replace(text, "T", " "), r"(\.\d{6})\d+$", "$1")
     full = (
         F.when(F.length(text) == 10, F.concat(spaced, F.lit(" 00:00:00")))
         .when(F.length(text) == 16, F.concat(spaced, F.lit(":00")))

@@ -38,6 +38,9 @@ MODEL_MODE = "ollama"
 MODEL_PROVIDER = "ollama-local"
 NO_REASON = "No reason given by the judge."
 
+# Casts also read type suffixes, hexadecimal numbers and names such as 'infinity'.
+PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
 _WS = r"(?U)[\s\x{1C}-\x{1F}]"
 
 
@@ -101,7 +104,8 @@ def _confidence(f: Column, kind: Column) -> Column:
         F.when(kind.isNull(), F.lit(0.0))
         .when(kind == "number", F.try_variant_get(f, "$", "double"))
         .when(kind == "boolean", F.try_variant_get(f, "$", "boolean").cast("double"))
-        .when(kind == "string", F.trim(F.try_variant_get(f, "$", "string")).try_cast("double"))
+        .when(kind == "string", let(F.trim(F.try_variant_get(f, "$", "string")), lambda text: F.when(
+            text.rlike(PLAIN_NUMBER), text.try_cast("double"))))
     )
 
 
@@ -369,33 +373,16 @@ def judge_prompts(pairs: DataFrame) -> DataFrame:
 class HttpJudgeClient:
     """Calls a model server's generate endpoint; one instance per task.
 
-    After ``max_consecutive_failures`` requests in a row fail without a response, the
-    client stops calling (the server is taken as unreachable) and records that as the
-    error of the remaining requests of its task, so a task never waits out one timeout per
-    row. Any response, even an HTTP error, resets the count.
+    Every prompt is sent, whatever became of the ones before it.
     """
 
     def __init__(self, base_url: str = "http://localhost:11434", model: str = "llama3",
-                 timeout_seconds: float = 120.0, max_consecutive_failures: int = 5):
+                 timeout_seconds: float = 120.0):
         self.base_url = base_url.rstrip("/")
         self.model = model
         self.timeout_seconds = timeout_seconds
-        self.max_consecutive_failures = max_consecutive_failures
-        self._failures = 0
-        self._last_error: str | None = None
 
     def __call__(self, prompt: str) -> tuple[int | None, str | None, str | None]:
-        if self._failures >= self.max_consecutive_failures:
-            return None, None, f"not sent: judge unreachable ({self._last_error})"
-        status, reply, error = self._post(prompt)
-        if status is None:
-            self._failures += 1
-            self._last_error = error
-        else:
-            self._failures = 0
-        return status, reply, error
-
-    def _post(self, prompt: str) -> tuple[int | None, str | None, str | None]:
         body = json.dumps({"model": self.model, "prompt": prompt, "stream": False,
                            "format": "json", "options": {"temperature": 0}}).encode("utf-8")
         request = urllib.request.Request(f"{self.base_url}/api/generate", data=body,

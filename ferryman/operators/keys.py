@@ -94,6 +94,7 @@ def smallest_distinct(df: DataFrame, column: str, n: int) -> DataFrame:
             best = np.unique(np.concatenate([best, values]))[:n]
         yield pd.DataFrame({column: best})
 
-    local = df.select(F.col(column).cast("bigint").alias(column)) \
+    # Nulls go first: a column with nulls would reach Python as floating-point numbers.
+    local = df.where(F.col(column).isNotNull()).select(F.col(column).cast("bigint").alias(column)) \
         .mapInPandas(smallest, f"{column} bigint")
     return local.distinct().orderBy(column).limit(n)

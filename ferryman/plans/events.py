@@ -13,8 +13,14 @@ from ferryman.sources.tables import EVENTS, ORDERS, read_table, run_dir
 from ferryman.streaming import events
 
 
+# Files that a micro-batch takes at most; the rest follow in later batches.
+FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return events.read_event_stream(spark, tables_dir, f"{EVENTS}.parquet")
+    # The pattern makes the reader accept a single file as well as a folder of part files.
+    return events.read_event_stream(spark, f"{tables_dir.rstrip('/')}/{EVENTS}.parque[t]",
+                                    max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_event_jobs(spark: SparkSession, tables_dir: str) -> str:

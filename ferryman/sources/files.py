@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from ferryman.functions.columns import MISSING_TOKENS
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
+TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Written for null fields, so that an empty string and a null stay different.
 NULL_TEXT = "\\N"
 

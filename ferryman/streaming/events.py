@@ -230,6 +230,15 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
+def _previous_log(spark: SparkSession, path: str, batch_id: int,
+                  schema: T.StructType) -> DataFrame | None:
+    """The counters after the batch before ``batch_id``; only the first batch has none."""
+    previous = read_json_if_present(spark, f"{path}/batch={batch_id - 1}", schema)
+    if previous is None and batch_id > 0:
+        raise RuntimeError(f"the counters of batch {batch_id - 1} are missing from {path}")
+    return previous
+
+
 def _process_batch(out_dir: str):
     """foreachBatch body: decode the micro-batch once and write every output of it under
     a folder named by the batch id, so a replayed batch overwrites its own output and the
@@ -243,14 +252,13 @@ def _process_batch(out_dir: str):
             tag = f"batch={batch_id}"
             _write(processed_events(decoded, clock), f"{out_dir}/events/{tag}")
             _write(failed_events(decoded), f"{out_dir}/failures/{tag}")
-            before = f"batch={batch_id - 1}"
             metrics = _cumulative_metrics(
                 event_metrics(decoded, clock),
-                read_json_if_present(spark, f"{out_dir}/_log/metrics/{before}", METRICS_SCHEMA))
+                _previous_log(spark, f"{out_dir}/_log/metrics", batch_id, METRICS_SCHEMA))
             _write(metrics.coalesce(1), f"{out_dir}/_log/metrics/{tag}")
             statuses = _cumulative_status(
                 status_counts(decoded),
-                read_json_if_present(spark, f"{out_dir}/_log/status_counts/{before}",
+                _previous_log(spark, f"{out_dir}/_log/status_counts", batch_id,
                               STATUS_COUNTS_SCHEMA))
             _write(statuses.coalesce(1), f"{out_dir}/_log/status_counts/{tag}")
             # Current snapshots, overwritten after every micro-batch.
@@ -284,34 +292,17 @@ def start_event_jobs(messages: DataFrame, out_dir: str, available_now: bool = Tr
     return {"events": writer.start()}
 
 
-_OFFSET_LOG_SCHEMA = T.StructType([T.StructField("max_offset", T.LongType())])
-
-
 def _dedup_batch(out_dir: str):
     """foreachBatch body of the dedup job. Each input row is one message digest updated in
-    this micro-batch, with its first and last offset so far. A digest is new when its first
-    offset lies above the highest offset of all earlier batches (offsets grow with
-    batches); only new, successful messages are written. The highest offset is logged per
-    batch id, so a replayed batch reads the same bound and rewrites the same output."""
+    this micro-batch. A digest is new when its earliest and its latest batch are the same;
+    offsets play no part, since they only count within one partition of a topic. A replayed
+    batch keeps its time, so it rewrites the same output."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        previous = read_json_if_present(spark, f"{out_dir}/_log/offsets/batch={batch_id - 1}",
-                                 _OFFSET_LOG_SCHEMA)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bound = (F.lit(None).cast("bigint") if previous is None else
-                     F.lit(previous.agg(F.max("max_offset")).collect()[0][0]).cast("bigint"))
-            new = batch.where(bound.isNull() | (F.col("first_offset") > bound))
-            _write(new.where("succeeded").select(
-                F.col("first_offset").alias("msg_offset"), "order_id", "normalized_status"),
-                f"{out_dir}/dedup/batch={batch_id}")
-            seen = batch.agg(F.max("last_offset").alias("max_offset"))
-            if previous is not None:
-                seen = seen.unionByName(previous).agg(F.max("max_offset").alias("max_offset"))
-            _write(seen.coalesce(1), f"{out_dir}/_log/offsets/batch={batch_id}")
-        finally:
-            batch.unpersist()
+        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        _write(new.where("succeeded").select(
+            F.col("first_offset").alias("msg_offset"), "order_id", "normalized_status"),
+            f"{out_dir}/dedup/batch={batch_id}")
 
     return process
 
@@ -320,17 +311,20 @@ def start_dedup_job(messages: DataFrame, out_dir: str,
                     available_now: bool = True) -> StreamingQuery:
     """Successful events without producer retries, appended as JSON to ``out_dir``/dedup.
 
-    A message is dropped when a message with a byte-identical value has a smaller offset.
-    The state is one row per distinct message digest (SHA-256) in Spark's state store:
-    its first and last offset and the decoded fields the output needs, which are the same
+    Of messages with byte-identical values, the one with the smallest offset in the first
+    micro-batch that holds any stays. The state is one row per distinct message digest
+    (SHA-256) in Spark's state store: its first offset, the times of the first and the last
+    batch that held it, and the decoded fields the output needs, which are the same
     for every copy of a message.
     """
     decoded = decode_events(messages.select("msg_offset", "broker_ts", "value"))
     per_digest = (decoded.withColumn("_digest", F.sha2(F.coalesce(F.col("value"), F.lit("")), 256))
                   .withColumn("_null", F.col("value").isNull())
+                  .withColumn("_batch", F.current_timestamp())
                   .groupBy("_digest", "_null")
                   .agg(F.min("msg_offset").alias("first_offset"),
-                       F.max("msg_offset").alias("last_offset"),
+                       F.min("_batch").alias("first_batch"),
+                       F.max("_batch").alias("last_batch"),
                        F.max("succeeded").alias("succeeded"),
                        F.max("order_id").alias("order_id"),
                        F.max("normalized_status").alias("normalized_status")))

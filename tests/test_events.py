@@ -219,3 +219,25 @@ def test_stream_dedup_keeps_smallest_offset_within_a_batch(spark, tmp_path):
     got = sorted(tuple(r) for r in events.read_output(spark, out, "dedup", events.DEDUP_SCHEMA)
                  .collect())
     assert got == [(0, 9, "completed"), (1, 8, "cancelled")]
+
+
+def test_streams_read_one_file_and_many_alike(spark, small_tables, tmp_path):
+    from ferryman.plans import events as event_jobs
+
+    table = spark.read.parquet(f"{small_tables}/order_events.parquet")
+    table.repartition(4).write.parquet(str(tmp_path / "order_events.parquet"))
+    for job in (event_jobs.stream_status_counts, event_jobs.stream_dedup_events):
+        one, many = (sorted(map(str, job(spark, d).collect())) for d in (small_tables, str(tmp_path)))
+        assert one and one == many
+
+
+def test_stream_dedup_keeps_new_messages_with_lower_offsets(spark, tmp_path):
+    src, out = tmp_path / "in", str(tmp_path / "out")
+    # Messages made up for this test; the second file holds a lower offset and a retry.
+    for name, rows in (("a", [(100, '{"status": "DONE", "order_id": 1}')]),
+                       ("b", [(5, '{"status": "DONE", "order_id": 2}'), (101, '{"status": "DONE", "order_id": 1}')])):
+        spark.createDataFrame(rows, "msg_offset bigint, value string").selectExpr(
+            "msg_offset", "cast(null as timestamp) AS broker_ts", "value").coalesce(1).write.parquet(str(src / name))
+        events.start_dedup_job(events.read_event_stream(spark, str(src / "*")), out).awaitTermination()
+    got = events.read_output(spark, out, "dedup", events.DEDUP_SCHEMA)
+    assert sorted(r.msg_offset for r in got.collect()) == [5, 100]

@@ -97,3 +97,10 @@ def test_gestalt_nulls_and_empties(spark):
     df = spark.createDataFrame([("", ""), (None, None), (None, "x"), ("x", None)],
                                "s string, t string")
     assert [r[0] for r in df.select(gestalt_ratio("s", "t")).collect()] == [1.0, 1.0, 0.0, 0.0]
+
+
+def test_long_fractions_are_cut_to_microseconds(spark):
+    from ferryman.functions.columns import parse_iso_timestamp
+
+    df = spark.createDataFrame([("2024-01-02 03:04:05.123456789012",)], "t string")
+    assert df.select(parse_iso_timestamp("t").cast("string")).first()[0] == "2024-01-02 03:04:05.123456"

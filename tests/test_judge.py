@@ -104,90 +104,55 @@ def test_judge_records_with_in_process_client(spark):
     assert causes == {1: "usable", 2: "usable", 3: "http_error", 4: "client_error"}
 
 
-def test_http_client_stops_after_repeated_failures():
-    client = judge.HttpJudgeClient("http://127.0.0.1:9", timeout_seconds=1.0,
-                                   max_consecutive_failures=2)
-    results = [client("prompt") for _ in range(4)]
-    assert all(status is None for status, _, _ in results)
-    assert results[2][2].startswith("not sent") and results[3][2].startswith("not sent")
-
-
-def _python_reply(reply):
-    """Expected (json_text, parsed) of a reply, with Python's json module."""
-    import json
-
-    def reject(_):
-        raise ValueError("not JSON")
-
-    def loads(text):
-        return json.loads(text, parse_constant=reject)
-
-    if reply is None:
-        return None, None
-    c = reply.strip()
-    if c.startswith("`"):
-        c = c.strip("`").replace("json\n", "", 1).replace("JSON\n", "", 1).strip()
-    try:
-        return c, loads(c)
-    except ValueError:
-        start, end = c.find("{"), c.rfind("}")
-        if start != -1 and end > start:
-            try:
-                return c[start:end + 1], loads(c[start:end + 1])
-            except ValueError:
-                return None, None
-        return None, None
-
-
-def _python_cause(row):
-    text, parsed = _python_reply(row["reply"])
-    if row["error"] is not None and row["http_status"] is None:
-        return "client_error", None, None
-    if row["http_status"] is None or row["http_status"] != 200:
-        return "http_error", None, None
-    if text is None:
-        return "unparseable", None, None
-    if not isinstance(parsed, dict):
-        return "not_object", None, None
-    eq = parsed.get("equivalent")
-    if eq is None:
-        eq = False
-    elif isinstance(eq, bool):
-        pass
-    elif isinstance(eq, (int, float)):
-        eq = eq != 0
-    elif isinstance(eq, str) and eq.strip().lower() in ("true", "false"):
-        eq = eq.strip().lower() == "true"
-    else:
-        return "conversion", None, None
-    conf = parsed.get("confidence", 0.0)
-    if isinstance(conf, bool):
-        conf = float(conf)
-    elif isinstance(conf, (int, float)):
-        conf = float(conf)
-    elif isinstance(conf, str):
-        try:
-            conf = float(conf.strip())
-        except ValueError:
-            return "conversion", None, None
-    else:
-        return "conversion", None, None
-    return "usable", eq, conf
-
-
-def test_reply_rules_match_python(spark, data_root):
-    import pyarrow.parquet as pq
-
-    for scale in ("odd", "sf0.01"):
-        path = f"{data_root}/{scale}/judge_replies.parquet"
-        rows = pq.read_table(path).to_pylist()
-        got = {r.reply_id: r for r in
-               judge.classify_replies(spark.read.parquet(path)).collect()}
-        for row in rows:
-            text, _ = _python_reply(row["reply"])
-            cause, eq, conf = _python_cause(row)
-            r = got[row["reply_id"]]
-            assert r.json_text == text, (row["reply"], r.json_text, text)
-            assert r.cause == cause, (row, r.cause, cause)
-            if cause == "usable" and row["error"] is None:
-                assert r.equivalent == eq and abs(r.confidence - conf) < 1e-4, (row, r)
+def test_every_pair_is_sent_after_failures(spark):
+    def client_factory():
+        calls = []
+
+        def client(prompt):
+            calls.append(prompt)
+            return (None, None, "refused") if len(calls) <= 10 else (200, "{}", None)
+        return client
+
+    prompts = spark.range(30).coalesce(1).selectExpr("id AS order_id", "'p' AS prompt")
+    replies = judge.judge_records(prompts, client_factory, "fake-model").collect()
+    assert len(replies) == 30
+    assert sum(r.http_status == 200 for r in replies) == 20
+
+
+def test_http_client_reports_every_failure():
+    client = judge.HttpJudgeClient("http://127.0.0.1:9", timeout_seconds=1.0)
+    errors = [client("prompt")[2] for _ in range(8)]
+    assert all("refused" in error.lower() for error in errors)
+
+
+# Replies made up for this test: (reply, JSON text, cause, equivalent, confidence).
+REPLIES = [
+    ('{"equivalent": true, "confidence": 0.9}', '{"equivalent": true, "confidence": 0.9}', "usable", True, 0.9),
+    ('```json\n{"equivalent": false}\n```', '{"equivalent": false}', "usable", False, 0.0),
+    ('```JSON\n{"equivalent": 1}\n```', '{"equivalent": 1}', "usable", True, 0.0),
+    ('Sure: {"equivalent": "TRUE"} - done', '{"equivalent": "TRUE"}', "usable", True, 0.0),
+    ("{}", "{}", "usable", False, 0.0),
+    ('{"confidence": true}', '{"confidence": true}', "usable", False, 1.0),
+    ('{"confidence": " 0.25 "}', '{"confidence": " 0.25 "}', "usable", False, 0.25),
+    ('{"confidence": "1e-1"}', '{"confidence": "1e-1"}', "usable", False, 0.1),
+    ('{"confidence": "0.9d"}', '{"confidence": "0.9d"}', "conversion", None, None),
+    ('{"confidence": "0x1p3"}', '{"confidence": "0x1p3"}', "conversion", None, None),
+    ('{"confidence": "high"}', '{"confidence": "high"}', "conversion", None, None),
+    ('{"confidence": null}', '{"confidence": null}', "conversion", None, None),
+    ('{"equivalent": "maybe"}', '{"equivalent": "maybe"}', "conversion", None, None),
+    ('{"equivalent": []}', '{"equivalent": []}', "conversion", None, None),
+    ("[1]", "[1]", "not_object", None, None),
+    ('{"equivalent": tr', None, "unparseable", None, None),
+    ("They are the same.", None, "unparseable", None, None),
+    ("", None, "unparseable", None, None),
+]
+
+
+def test_reply_rules(spark):
+    rows = [(i, i, "m", 200, reply, None) for i, (reply, *_) in enumerate(REPLIES)]
+    df = spark.createDataFrame(rows, "reply_id bigint, order_id bigint, model string, http_status int, "
+                                     "reply string, error string")
+    got = {r.reply_id: r for r in judge.classify_replies(df).collect()}
+    for i, (reply, text, cause, equivalent, confidence) in enumerate(REPLIES):
+        r = got[i]
+        assert (r.json_text, r.cause, r.equivalent, r.confidence) == (text, cause, equivalent, confidence), reply

@@ -38,3 +38,10 @@ def test_value_counts_orders_by_count_then_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), ("a",), ("c",), (None,), (None,)],
                                "v string")
     assert [tuple(r) for r in value_counts(df, "v").collect()] == [("a", 2), ("b", 2), ("c", 1)]
+
+
+def test_smallest_distinct_keeps_large_keys_beside_nulls(spark):
+    from ferryman.operators.keys import smallest_distinct
+
+    rows = spark.createDataFrame([(2 ** 60 + 1,), (None,), (2 ** 60 + 3,)], "k bigint").coalesce(1)
+    assert [r.k for r in smallest_distinct(rows, "k", 5).collect()] == [2 ** 60 + 1, 2 ** 60 + 3]
