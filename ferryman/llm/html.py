@@ -15,6 +15,7 @@ from html import unescape
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ferryman.sources.tables import read_table
 
@@ -177,7 +178,7 @@ def main_text(html: str | None) -> str:
     return "\n".join(blocks)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def extract_main_text(html: pd.Series) -> pd.Series:
     return html.map(main_text, na_action=None)
 
