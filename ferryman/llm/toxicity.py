@@ -23,7 +23,7 @@ from ferryman.llm.text import DOCUMENT_COLUMNS, read_documents
 from ferryman.llm.words import Words, mixed, row_slices, words_of
 from ferryman.sources.tables import read_table
 
-TRAINING_ROWS = 2000  # labelled rows of either class to learn from
+TRAINING_ROWS = 1000  # labelled rows of either class to learn from
 FOLDS = 5
 HELD_OUT_FOLD = 0
 DISCOUNT = 0.75
@@ -62,9 +62,15 @@ class ToxicityModel:
         if not len(texts) or toxic.all() or not toxic.any():
             return cls([], 30.0 if len(texts) and toxic.all() else -30.0, 0.0)
         counted = np.arange(len(texts)) % 4 != 0
-        words = words_of(pa.array(texts, pa.large_string()), split_marks=True)
-        row = np.repeat(np.arange(len(texts)), np.diff(words.first))
-        hashes = _beginnings(words)
+        column = pa.array(texts, pa.large_string())
+        slices = [column.slice(a, b - a) for a, b in row_slices(column)]
+        sizes, parts = [], []
+        for part in slices:
+            words = words_of(part, split_marks=True)
+            sizes.append(np.diff(words.first))
+            parts.append(_beginnings(words))
+        row = np.repeat(np.arange(len(texts)), np.concatenate(sizes))
+        hashes = [np.concatenate(level) for level in zip(*parts, strict=True)]
         before = np.r_[np.uint64(0), hashes[-1]][:len(row)]
         context = mixed(mixed(hashes[-1]) + before) * np.uint64(2) + toxic[row].astype(np.uint64)
         chosen = np.flatnonzero(counted[row])
@@ -76,7 +82,7 @@ class ToxicityModel:
             following = hashes[min(level + 1, len(hashes) - 1)][chosen]
             model.levels.append(_level(nodes, parents, following, toxic[row][chosen]))
             parents = nodes
-        evidence = model.evidence(words)
+        evidence = np.concatenate([model.evidence(words_of(part, split_marks=True)) for part in slices])
         rest = ~counted if toxic[~counted].any() and not toxic[~counted].all() else np.ones(len(texts), bool)
         model.offset, model.slope = _logistic(evidence[rest], toxic[rest], weight[rest])
         return model
@@ -106,7 +112,8 @@ def _level(nodes, parents, following, toxic):
     """Kneser-Ney ratios of one length of beginnings given the next shorter one."""
     keys, first, inverse = np.unique(nodes, return_index=True, return_inverse=True)
     above, up = np.unique(parents[first], return_inverse=True)
-    kinds = np.unique(np.stack([nodes, following]), axis=1)[0]  # ways in which a beginning goes on
+    # The ways in which a beginning goes on.
+    kinds = nodes[np.unique(mixed(nodes) ^ following, return_index=True)[1]]
     shared = np.bincount(np.searchsorted(keys, kinds), minlength=len(keys)).astype(float)
     shared /= np.bincount(up, shared)[up]
     likelihood, backoff = [], []
