@@ -30,11 +30,12 @@ from ferryman.llm.words import mixed, row_slices, words_of
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 5
+BAND_BITS = 5
 HASHES = 256  # the bands use the first 160
 BATCH = 32
 MISS_PROBABILITY = 1e-4
 ROWS_PER_TILE = 1024
-LEADER_PARTS = 64
+PARTNERS_PER_PART = 256
 
 _RANDOM = np.random.default_rng(11).integers(0, 2 ** 32, (2, HASHES), dtype=np.uint32)
 
@@ -97,6 +98,12 @@ def promising(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
     return alive
 
 
+def first_shared_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The first band in which the signatures of each row agree, for rows that share one."""
+    same = a[:, :BANDS * BAND_ROWS] == b[:, :BANDS * BAND_ROWS]
+    return same.reshape(-1, BANDS, BAND_ROWS).all(axis=2).argmax(axis=1)
+
+
 def _signatures(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(len(column), -1)
 
@@ -143,11 +150,12 @@ def _similar_to_leader(threshold_percent: int):
 def verified_pairs(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full shingle sets are similar enough.
 
-    The text of every b travels to its a. An a with many partners is dealt into parts, each with a
-    copy of its text in front.
+    The text of every b travels to its a. An a with many partners is dealt into as many parts as they
+    fill, each with a copy of its text in front.
     """
-    part = F.pmod(F.xxhash64("b"), F.lit(LEADER_PARTS)).cast("int").alias("part")
-    partners = pairs.select("a", "b", part)
+    parts = landed(pairs.sparkSession, pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_PART).alias("parts")),
+                   "partner-counts")
+    partners = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
     leaders = partners.select("a", F.col("a").alias("b"), "part").distinct()
     return (texts.select(F.col("doc_id").alias("b"), "text").join(partners.union(leaders), "b")
             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
@@ -170,9 +178,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
     same = landed(spark, usable.select("doc_id", "content").join(copies, "content")
                   .select("doc_id", "first").distinct(), "equal-texts")
     texts = same.where("doc_id = first").select("doc_id")
-    distinct = landed(spark, usable.join(texts, "doc_id").select("doc_id", "signature"), "distinct-signatures")
+    distinct = landed(spark, usable.join(texts, "doc_id").select("doc_id", "n_shingles", "signature"), "distinct-signatures")
 
-    band = lambda i: F.xxhash64(i, F.substring("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS)))
+    # The lowest bits of a bucket name its band.
+    band = lambda i: F.shiftleft(F.xxhash64(i, F.substring("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))),
+                                 BAND_BITS).bitwiseOR(i.cast("bigint"))
     bands = distinct.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     members = landed(spark, bands.join(landed(spark, buckets.select("bucket", "a"), "shared-buckets"), "bucket"),
@@ -187,10 +197,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
             keep[promising(_signatures(a), _signatures(b), needed)] = True
         return pa.array(keep)
 
-    signatures = lambda key: distinct.select(F.col("doc_id").alias(key), F.col("signature").alias(f"of_{key}"))
+    signatures = lambda key: distinct.select(F.col("doc_id").alias(key), F.col("signature").alias(f"of_{key}"),
+                                             F.col("n_shingles").alias(f"size_{key}"))
+    # Sets of too different sizes cannot be similar enough.
+    sizes_allow = (100 * F.least("size_a", "size_b") >= threshold_percent * F.greatest("size_a", "size_b"))
     near_leader = landed(spark, members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
                          .join(signatures("a"), "a").join(signatures("b"), "b")
-                         .where(may_be_similar("of_a", "of_b")).select("a", "b"), "leader-candidates")
+                         .where(sizes_allow).where(may_be_similar("of_a", "of_b")).select("a", "b"), "leader-candidates")
     candidates = docs.where("text is not null").join(texts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = landed(spark, verified_pairs(candidates, near_leader, threshold_percent), "leader-links")
     known = connected_components(spark, links)
@@ -203,12 +216,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tile_groups(batches, "bucket"):
-            ids, component, second = (table[c].to_numpy() for c in ("doc_id", "component", "second"))
+            ids, component, second, size = (table[c].to_numpy() for c in ("doc_id", "component", "second", "n_shingles"))
+            own_band = table["bucket"][0].as_py() & (BANDS - 1)
             signs = _signatures(table["signature"])
             one, two = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
             for i in one:
-                others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | second.any())]
+                others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | second.any())
+                             & (100 * np.minimum(size[two], size[i]) >= threshold_percent * np.maximum(size[two], size[i]))]
                 others = others[promising(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], needed)]
+                # A pair that shares several buckets is named in the first of them.
+                others = others[first_shared_band(signs[i:i + 1], signs[others]) == own_band]
                 if len(others):
                     pair = np.stack([np.full(len(others), ids[i]), ids[others]])
                     yield pa.RecordBatch.from_pydict({"a": pair.min(axis=0), "b": pair.max(axis=0)})
