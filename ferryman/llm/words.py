@@ -20,23 +20,35 @@ _LETTER = (LOWER >= 97) & (LOWER <= 122)
 _MARK = (_BYTES > 32) & (_BYTES < 127) & ~_LETTER & ~((_BYTES >= 48) & (_BYTES <= 57)) & (_BYTES != 39)
 _VALUES = np.random.default_rng(20).integers(0, 2 ** 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64."""
-    global _powers
-    if len(_powers[0]) < n:
+class _Powers:
+    """Powers of the hash base and of its inverse modulo 2**64.
+
+    Every process computes its own: code that travels to the executors takes none along.
+    """
+
+    def __init__(self):
+        self.known = np.ones(1, np.uint64), np.ones(1, np.uint64)
+
+    def __reduce__(self):
+        return _Powers, ()
+
+    def up_to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.known[0]) >= n:
+            return self.known
         size = max(n, SLICE_BYTES + 1)
         made = []
         for base in (_BASE, pow(_BASE, -1, 2 ** 64)):
             factors = np.full(size, base, np.uint64)
             factors[0] = 1
             made.append(np.multiply.accumulate(factors))
-        if n > SLICE_BYTES + 1:
-            return made[0], made[1]
-        _powers = made[0], made[1]
-    return _powers
+        if n <= SLICE_BYTES + 1:
+            self.known = made[0], made[1]
+        return made[0], made[1]
+
+
+_powers = _Powers()
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -63,7 +75,7 @@ class Words:
 
     @property
     def hashes(self) -> np.ndarray:
-        power, inverse = _powers_up_to(len(self.data) + 1)
+        power, inverse = _powers.up_to(len(self.data) + 1)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_VALUES[self.data] * power[:len(self.data)], out=sums[1:])
         return mixed((sums[self.end] - sums[self.start]) * inverse[self.start])

@@ -9,10 +9,13 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from ferryman.llm import context_tree, minhash, mixing, quality, segmentation, token_files, toxicity
 from ferryman.llm.licenses import FULL_TEXTS, find_licenses, known_licenses
+from ferryman.llm.words import words_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, size string"
 
@@ -198,3 +201,8 @@ def test_empty_tables(spark, docs):
     assert toxicity.toxicity_scores(spark, none, labels).isEmpty()
     assert segmentation.sampled_pieces(none, f"{model}/piece_bpe_32k.model").isEmpty()
     assert token_files.write_token_files(spark, none, f"{model}/word_bpe_49k.json").isEmpty()
+
+
+def test_code_for_executors_stays_small():
+    assert len(words_of(pa.array(["a few words"])).hashes) == 3
+    assert len(cloudpickle.dumps(minhash.shingle_sets)) < 100_000
