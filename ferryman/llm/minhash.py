@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
 BANDS, BAND_ROWS = 32, 5
 BAND_BITS = 5
-HASHES = 256  # the bands use the first 160
+HASHES = BANDS * BAND_ROWS
+BINS = 384
 BATCH = 32
 MISS_PROBABILITY = 1e-4
 ROWS_PER_TILE = 1024
@@ -61,41 +62,52 @@ def shingle_sets(column: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    """The smallest value of the shingles under each of the hash functions."""
+    """The smallest value of the shingles under each of the hash functions, then a byte per bin.
+
+    The shingles are also dealt into bins, and each bin keeps a byte of its smallest shingle, 0 if it has
+    none. That costs one pass for all bins, and tells small sets apart almost exactly.
+    """
     smallest = np.full(_RANDOM.shape[1], 2 ** 32 - 1, np.uint32)
     high = (shingles >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(high), 4096):
         np.minimum(smallest, ((high[at:at + 4096, None] ^ _RANDOM[0]) * (_RANDOM[1] | np.uint32(1))).min(axis=0),
                    out=smallest)
-    return smallest.tobytes()
+    bins = np.zeros(BINS, np.uint8)
+    at = ((shingles & np.uint64(0xFFFFFFFF)) * np.uint64(BINS) >> np.uint64(32)).astype(np.int64)
+    filled, first = np.unique(at, return_index=True)  # the shingles are sorted
+    bins[filled] = shingles[first] % np.uint64(255) + np.uint64(1)
+    return smallest.tobytes() + bins.tobytes()
 
 
-def least_matches(threshold: float, miss: float, hashes: int = HASHES, batch: int = BATCH) -> list[int]:
-    """Matches that a pair needs after each batch to stay.
+def least_matches(threshold: float, miss: float, most: int = HASHES + BINS) -> np.ndarray:
+    """Matches that a pair needs to stay, by the number of values compared, up to ``most``.
 
     With a uniform prior, the similarity given m matches of n is Beta(m + 1, n - m + 1)
     distributed, and exceeds the threshold with the probability that a binomial variable of
     n + 1 trials is at most m.
     """
+    log_factorial = np.r_[0.0, np.cumsum(np.log(np.arange(1, most + 2)))]
     needed = []
-    for n in range(batch, hashes + 1, batch):
-        chance, m = 0.0, -1
-        while chance < miss:
-            m += 1
-            chance += math.comb(n + 1, m) * threshold ** m * (1 - threshold) ** (n + 1 - m)
-        needed.append(m)
-    return needed
+    for trials in range(1, most + 2):
+        m = np.arange(trials + 1)
+        log_chance = (log_factorial[trials] - log_factorial[m] - log_factorial[trials - m]
+                      + m * math.log(threshold) + (trials - m) * math.log1p(-threshold))
+        needed.append(int(np.searchsorted(np.cumsum(np.exp(log_chance)), miss)))
+    return np.array(needed)
 
 
-def promising(a: np.ndarray, b: np.ndarray, needed: list[int]) -> np.ndarray:
+def promising(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> np.ndarray:
     """Indexes of the rows whose signatures may belong to similar sets."""
     alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for n, least in enumerate(needed):
-        part = slice(n * BATCH, (n + 1) * BATCH)
+    for begin in range(0, HASHES, BATCH):
+        part = slice(begin, begin + BATCH)
         matches = matches + (a[alive, part] == b[alive, part]).sum(axis=1)
-        stays = matches >= least
+        stays = matches >= needed[begin + BATCH]
         alive, matches = alive[stays], matches[stays]
-    return alive
+    one, two = (np.ascontiguousarray(x[alive, HASHES:]).view(np.uint8) for x in (a, b))
+    filled = (one | two) != 0
+    matches = matches + ((one == two) & filled).sum(axis=1)
+    return alive[matches >= needed[HASHES + filled.sum(axis=1)]]
 
 
 def first_shared_band(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,8 +167,8 @@ def verified_pairs(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -
     """
     parts = landed(pairs.sparkSession, pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS_PER_PART).alias("parts")),
                    "partner-counts")
-    partners = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"))
-    leaders = partners.select("a", F.col("a").alias("b"), "part").distinct()
+    partners = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
+    leaders = parts.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
     return (texts.select(F.col("doc_id").alias("b"), "text").join(partners.union(leaders), "b")
             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
             .select("a", "b", "text").mapInArrow(_similar_to_leader(threshold_percent), "a bigint, b bigint"))
