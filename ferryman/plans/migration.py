@@ -86,9 +86,15 @@ def customer_order_360(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The wide table as a lazy plan, without writing it."""
+    """The wide table as a lazy plan over the migrated customers, which are landed first.
+
+    Spark splits a customer with very many orders over several tasks only where the join
+    reads both sides from a plain shuffle, not from the aggregate that selects survivors.
+    """
     raw_customers, orders = _sources(spark, tables_dir)
-    return migrate.customer_order_360(raw_customers, orders)
+    path = f"{run_dir(spark, 'wide_table')}/migrated_customers"
+    write_parquet(migrate.migrate_customers(raw_customers), path)
+    return migrate.enrich_orders(migrate.migrate_orders(orders), spark.read.parquet(path))
 
 
 def migrate_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
