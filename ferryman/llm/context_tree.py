@@ -8,8 +8,8 @@ machine.
 
 A text is read as its lower-case words with one space between them and an end mark. Scoring needs the
 probability of each context and byte, and the count of each word. Documents are kept in blocks; a
-block asks once for every distinct key that it holds, and gets the answers joined to it, except for
-words that no other block holds.
+block asks once for every distinct key that it holds, and gets the answers back. Keys travel packed:
+all that a block asks of one part of the tree is one row of sorted, compressed keys.
 """
 
 from __future__ import annotations
@@ -23,15 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferryman.llm.text import landed, read_documents
-from ferryman.llm.words import Words, ranges, row_slices, words_of
+from ferryman.llm.words import Words, mixed, ranges, row_slices, words_of
 
-DEPTH = 5
+DEPTH = 6
 BRANCH_PARTS = 256
 KEYS_AT_ONCE = 3_000_000
 FOLDS = 7
 HELD_OUT_FOLD = 2
 _WORD = np.uint64(1 << 63)  # marks the keys of words; contexts have smaller keys
 _LN10 = math.log(10)
+_PACKED = "part int, size bigint, keys binary, numbers binary"
 
 
 def context_keys(words: Words, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +69,69 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
 
 
+def _part(keys: np.ndarray) -> np.ndarray:
+    """Contexts are dealt by their last two bytes, words by their hash into parts of their own."""
+    of_context = mixed(keys >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(BRANCH_PARTS)
+    of_word = keys % np.uint64(BRANCH_PARTS) + np.uint64(BRANCH_PARTS)
+    return np.where(keys < _WORD, of_context, of_word).astype(np.uint16)
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    """Values of eight bytes, with equal places side by side."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _expanded(data: bytes, size: int, kind: type) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def _packed(part: int, keys: np.ndarray, numbers: np.ndarray) -> dict:
+    """A row of sorted keys with a number for each."""
+    return {"part": part, "size": len(keys), "keys": _compressed(np.diff(keys, prepend=np.uint64(0))),
+            "numbers": _compressed(numbers.astype(float))}
+
+
+def _dealt(keys: np.ndarray, numbers: np.ndarray) -> list[dict]:
+    """Sorted keys and their numbers as a packed row for every part."""
+    part = _part(keys)
+    order = np.argsort(part, kind="stable")
+    parts, start = np.unique(part[order], return_index=True)
+    return [_packed(int(p), keys[at], numbers[at])
+            for p, at in zip(parts, np.split(order, start[1:]), strict=True)]
+
+
+def _keys(row: dict) -> np.ndarray:
+    return np.cumsum(_expanded(row["keys"], row["size"], np.uint64), dtype=np.uint64)
+
+
+def _numbers(row: dict) -> np.ndarray:
+    return _expanded(row["numbers"], row["size"], float)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            yield batch.slice(at, 1).to_pylist()[0]
+
+
+def _batch(rows: list[dict], schema: str) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "bigint": pa.int64(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([(name, kinds[kind]) for name, kind in fields]))
+
+
+def _block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each block by themselves; small blocks are read together."""
+    for batch in batches:
+        block = batch["block"].to_numpy()
+        edges = [0, *(np.flatnonzero(block[1:] != block[:-1]) + 1).tolist(), len(block)]
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            yield batch.slice(begin, end - begin)
+
+
 def _needs(depth: int):
-    """(block, key, n): the distinct keys of a block and their number in training texts."""
+    """The distinct keys of every block and their number in training texts, packed."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, block = [], None
 
@@ -77,29 +139,61 @@ def _needs(depth: int):
             nonlocal held
             keys, n = _merged(held)
             held = []
-            for at in range(0, len(keys), 1 << 20):
-                part = slice(at, at + (1 << 20))
-                yield pa.RecordBatch.from_pydict({"block": np.full(len(keys[part]), block, np.int32),
-                                                  "key": keys[part].view(np.int64), "n": n[part]})
+            return _batch([{"block": block} | row for row in _dealt(keys, n)], f"block int, {_PACKED}")
 
-        for batch in batches:
-            for begin, end in row_slices(batch["text"]):
-                rows = batch.slice(begin, end - begin)
+        for run in _block_runs(batches):
+            for begin, end in row_slices(run["text"]):
+                rows = run.slice(begin, end - begin)
                 if held and (rows["block"][0].as_py() != block or sum(len(k) for k, _ in held) > KEYS_AT_ONCE):
-                    yield from flush()
+                    yield flush()
                 block = rows["block"][0].as_py()
                 words, trains = words_of(rows["text"]), ~rows["held_out"].to_numpy(zero_copy_only=False)
                 context, row = context_keys(words, depth)
                 trained = trains[row], np.repeat(trains, np.diff(words.first))
                 for keys, chosen in zip((context, word_keys(words)), trained, strict=True):
                     held.append(np.unique(keys[chosen], return_counts=True))
-                    rest = np.unique(keys[~chosen])
-                    held.append((rest, np.zeros(len(rest), np.int64)))
+                    rest, n = np.unique(keys[~chosen], return_counts=True)
+                    held.append((rest, 0 * n))
         if held:
-            yield from flush()
+            yield flush()
     return count
 
 
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One packed row per part with the sums of its keys, how much they are in all and how many are not 0."""
+    def total(part, held):
+        keys, n = _merged(held)
+        return _batch([_packed(part, keys, n) | {"n": int(n.sum()), "types": int((n > 0).sum())}],
+                      f"{_PACKED}, n bigint, types bigint")
+
+    part, held, size, merged = None, [], 0, 0
+    for row in _rows(batches):
+        if held and row["part"] != part:
+            yield total(part, held)
+            held, size, merged = [], 0, 0
+        part = row["part"]
+        held.append((_keys(row), _numbers(row)))
+        size += row["size"]
+        if size > 2 * merged + KEYS_AT_ONCE:
+            held = [_merged(held)]
+            size = merged = len(held[0][0])
+    if held:
+        yield total(part, held)
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gives the keys of every block the numbers of the row without a block that leads their part."""
+    keys = numbers = part = None
+    for row in _rows(batches):
+        if row["block"] is None:
+            part, keys, numbers = row["part"], _keys(row), _numbers(row)
+            continue
+        if row["part"] != part:
+            raise ValueError(f"no answers for part {row['part']} before its questions")
+        found = numbers[np.searchsorted(keys, _keys(row))]
+        yield _batch([row | {"numbers": _compressed(found)}], f"block int, {_PACKED}")
+
+
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to a text with these bits."""
     def log_gamma(x):  # Stirling's series from x + 6
@@ -166,22 +260,23 @@ def _descend(zeros, ones, own, below, said, left, stop, last: bool):
             np.where(seen, said + left * p, stop))
 
 
-def _branches(table: pa.Table, depth: int) -> _Branches:
-    return _Branches(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy(), 2, depth)
+def _branches(row: dict, depth: int) -> _Branches:
+    return _Branches(_keys(row), _numbers(row), 2, depth)
 
 
 def _summaries(depth: int):
     """(pair, node, zeros, ones, mixed) of the two-byte contexts: what shorter contexts need to know."""
-    def summarise(table: pa.Table) -> pa.Table:
-        branch, parts = _branches(table, depth), []
-        for bit in range(8):
-            found, carried = branch.code(bit)
-            order, start, zeros, ones, _, _ = found[2]
-            at = order[start]
-            parts.append((branch.pair[at], (1 << bit) + (branch.byte[at] >> (8 - bit)), zeros, ones, carried[at]))
-        pair, node, zeros, ones, mixed = map(np.concatenate, zip(*parts, strict=True))
-        return pa.table({"pair": pair.astype(np.int32), "node": node.astype(np.int32),
-                         "zeros": zeros, "ones": ones, "mixed": mixed})
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            branch, parts = _branches(row, depth), []
+            for bit in range(8):
+                found, carried = branch.code(bit)
+                order, start, zeros, ones, _, _ = found[2]
+                at = order[start]
+                parts.append((branch.pair[at], (1 << bit) + (branch.byte[at] >> (8 - bit)), zeros, ones, carried[at]))
+            pair, node, zeros, ones, mixed = map(np.concatenate, zip(*parts, strict=True))
+            yield pa.RecordBatch.from_pydict({"pair": pair.astype(np.int32), "node": node.astype(np.int32),
+                                              "zeros": zeros, "ones": ones, "mixed": mixed})
     return summarise
 
 
@@ -196,13 +291,15 @@ def _short_contexts(table: pa.Table) -> pa.Table:
     total = np.array([zeros.sum()]), np.array([ones.sum()])
     root = _descend(*total, _log_kt(*total), np.array([_mixed(own, below)[some].sum()]), 0.0, 1.0, 0.5, False)
     said, left, stop = (x[pair & 255] for x in _descend(z, o, own, below, *root, False))
-    return pa.table({"pair": pair, "node": table["node"], "said": said, "left": left, "stop": stop})
+    part = _part(pair.astype(np.uint64) << np.uint64(8)).astype(np.int32)
+    return pa.table({"part": part, "pair": pair, "node": table["node"], "said": said, "left": left, "stop": stop})
 
 
 def _predict(depth: int):
-    """(key, value): the natural log probability of each key's byte after its context."""
-    def predict(table: pa.Table, above: pa.Table) -> pa.Table:
-        branch, total = _branches(table, depth), 0.0
+    """The natural log probability of each key's byte after its context, packed."""
+    def predict(counts: pa.Table, above: pa.Table) -> pa.Table:
+        row, = counts.to_pylist()
+        branch, total = _branches(row, depth), 0.0
         known = above["pair"].to_numpy().astype(np.int64) << 8 | above["node"].to_numpy()
         order = np.argsort(known)
         known, mix = known[order], np.stack([above[c].to_numpy()[order] for c in ("said", "left", "stop")])
@@ -216,68 +313,88 @@ def _predict(depth: int):
                 state[:, order] = np.repeat(passed, np.diff(np.r_[start, len(order)]), axis=1)
             chance = np.where(branch.byte >> (7 - bit) & 1, state[2], 1 - state[2])
             total = total + np.log(np.maximum(chance, 1e-15))
-        return pa.table({"key": table["key"], "value": total})
+        return pa.Table.from_batches([_batch([row | {"numbers": _compressed(total)}], _PACKED)])
     return predict
 
 
+def _branch_values(spark: SparkSession, sums: DataFrame, depth: int) -> DataFrame:
+    """The packed log probabilities of packed counts, one row per part.
+
+    Each part of the tree is summed up on its own, and what the two shortest contexts say is handed
+    down to it. A context without training text says nothing, and the mix ends above it.
+    """
+    branches = sums.select("part", "size", "keys", "numbers")
+    summaries = landed(spark, branches.mapInArrow(
+        _summaries(depth), "pair int, node int, zeros double, ones double, mixed double"), "context-pairs")
+    above = summaries.groupBy("node").applyInArrow(
+        _short_contexts, "part int, pair int, node int, said double, left double, stop double")
+    return branches.groupBy("part").cogroup(above.groupBy("part")).applyInArrow(_predict(depth), _PACKED)
+
+
+def _summed(spark: SparkSession, packed: DataFrame) -> DataFrame:
+    return landed(spark, packed.select("part", "size", "keys", "numbers").repartition("part")
+                  .sortWithinPartitions("part").mapInArrow(_sums, f"{_PACKED}, n bigint, types bigint"), "key-counts")
+
+
 def byte_probabilities(spark: SparkSession, counts: DataFrame, depth: int = DEPTH) -> DataFrame:
     """(key, value): the natural log probability of the last byte of every key after its context.
 
     ``counts`` has a row per key with its number ``n`` in the training texts, 0 for keys that only
-    occur elsewhere. Contexts are dealt by their last two bytes; each such branch of the tree is
-    summed up on its own, and what the two shortest contexts say is handed down to it. A context
-    without training text says nothing, and the mix ends above it.
+    occur elsewhere.
     """
-    part = lambda pair: F.pmod(F.xxhash64(pair.cast("int")), F.lit(BRANCH_PARTS)).alias("part")
-    branches = counts.select("key", "n", part(F.shiftright("key", 8).bitwiseAND(0xFFFF)))
-    summaries = landed(spark, branches.groupBy("part").applyInArrow(
-        _summaries(depth), "pair int, node int, zeros double, ones double, mixed double"), "context-pairs")
-    above = summaries.groupBy("node").applyInArrow(
-        _short_contexts, "pair int, node int, said double, left double, stop double")
-    above = above.withColumn("part", part(F.col("pair")))
-    return branches.groupBy("part").cogroup(above.groupBy("part")).applyInArrow(
-        _predict(depth), "key bigint, value double")
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield _batch(_dealt(*_merged([(batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy())])), _PACKED)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            yield pa.RecordBatch.from_pydict({"key": _keys(row).view(np.int64), "value": _numbers(row)})
+
+    sums = _summed(spark, counts.select("key", "n").mapInArrow(pack, _PACKED))
+    return _branch_values(spark, sums, depth).mapInArrow(unpack, "key bigint, value double")
+
+
+class _Answers:
+    """Numbers by key. Keys lie in the order of their hashes, so that each is found near its place."""
+
+    def __init__(self, rows: list[dict]):
+        keys = np.concatenate([np.zeros(0, np.uint64), *map(_keys, rows)])
+        hashed = mixed(keys)
+        order = np.argsort(hashed)
+        self.keys, self.numbers = keys[order], np.concatenate([np.zeros(0), *map(_numbers, rows)])[order]
+        bits = max(len(keys).bit_length(), 1)
+        self.shift = np.uint64(64 - bits)
+        self.first = np.searchsorted(hashed[order] >> self.shift, np.arange(1 << bits, dtype=np.uint64))
+        self.longest = int(np.diff(self.first, append=len(keys)).max())
+
+    def of(self, asked: np.ndarray) -> np.ndarray:
+        at, rest = self.first[mixed(asked) >> self.shift], np.arange(len(asked))
+        for _ in range(self.longest):
+            rest = rest[self.keys[np.minimum(at[rest], len(self.keys) - 1)] != asked[rest]]
+            if not len(rest):
+                return self.numbers[at]
+            at[rest] += 1
+        if len(rest):
+            raise ValueError("a block asks for a key that it did not announce")
+        return self.numbers[at]
 
 
 def _score(depth: int, train_tokens: int, train_types: int, train_documents: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = answers["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, values = keys[order], answers["value"].to_numpy()[order]
+        known = _Answers(list(_rows(answers.to_batches())))
         text, parts = docs["text"].combine_chunks(), []
         whole = train_tokens + train_types + 1
-        slices = list(row_slices(text))
-        trains = ~docs["held_out"].to_numpy()
-        counts = []
-        for begin, end in slices:
-            words = words_of(text.slice(begin, end - begin))
-            counts.append(np.unique(word_keys(words)[np.repeat(trains[begin:end], np.diff(words.first))],
-                                    return_counts=True))
-        own, own_count = _merged(counts)
-
-        def find(sorted_keys, asked):
-            if not len(sorted_keys):
-                return np.zeros(len(asked), np.int64), np.zeros(len(asked), bool)
-            at = np.minimum(np.searchsorted(sorted_keys, asked), len(sorted_keys) - 1)
-            return at, sorted_keys[at] == asked
-
-        for begin, end in slices:
+        for begin, end in row_slices(text):
             words = words_of(text.slice(begin, end - begin))
             row = np.repeat(np.arange(end - begin), np.diff(words.first))
-            distinct, inverse = np.unique(word_keys(words), return_inverse=True)
-            at, elsewhere = find(keys, distinct)
-            here, known = find(own, distinct)
-            count = np.where(known, own_count[here] if len(own) else 0, 0)
-            count = np.where(elsewhere, values[at] if len(keys) else 0, count)[inverse]
+            count = known.of(word_keys(words))
             context, byte_row = context_keys(words, depth)
-            place, answered = find(keys, context)
-            if not answered.all():
-                raise ValueError("a block asks for a context that it did not announce")
             end_mark = math.log10((train_documents + 1) / whole)
             parts.append((np.diff(words.first) + 1,
                           np.bincount(row, count > 0, end - begin).astype(np.int64) + (train_documents > 0),
                           np.bincount(row, np.log10((count + 1) / whole), end - begin) + end_mark,
-                          np.bincount(byte_row, values[place], end - begin) / _LN10,
+                          np.bincount(byte_row, known.of(context), end - begin) / _LN10,
                           np.bincount(byte_row, minlength=end - begin)))
         n_tokens, n_known, base, total, n_bytes = map(np.concatenate, zip(*parts, strict=True))
         return pa.table({"doc_id": docs["doc_id"], "held_out": docs["held_out"], "n_tokens": n_tokens.astype(np.int64),
@@ -298,15 +415,18 @@ def text_scores(spark: SparkSession, docs: DataFrame, held_out: Column, *, depth
     docs = landed(spark, docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
                                      F.coalesce(held_out, F.lit(False)).alias("held_out"),
                                      F.spark_partition_id().alias("block")), "text-blocks")
-    needs = landed(spark, docs.mapInArrow(_needs(depth), "block int, key bigint, n bigint"), "block-keys")
-    totals = landed(spark, needs.groupBy("key").agg(
-        F.sum("n").alias("n"), (F.min("block") < F.max("block")).alias("shared")), "key-counts")
-    words = totals.where("key < 0")
-    seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_if(F.col("n") > 0).alias("types")).first()
+    needs = landed(spark, docs.mapInArrow(_needs(depth), f"block int, {_PACKED}"), "block-keys")
+    sums = _summed(spark, needs)
+    words = sums.where(F.col("part") >= BRANCH_PARTS)
+    seen = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.coalesce(F.sum("types"), F.lit(0)).alias("types")).first()
     documents = docs.where("not held_out").count()
-    answers = words.where("shared").select("key", F.col("n").cast("double").alias("value")).union(
-        byte_probabilities(spark, totals.where("key >= 0"), depth))
-    placed = needs.select("block", "key").join(answers, "key")
+    answers = _branch_values(spark, sums.where(F.col("part") < BRANCH_PARTS), depth).union(
+        words.select("part", "size", "keys", "numbers"))
+    columns = ["block", "part", "size", "keys", "numbers"]
+    asked = needs.withColumn("numbers", F.lit(None).cast("binary"))
+    placed = (answers.withColumn("block", F.lit(None).cast("int")).select(columns).union(asked.select(columns))
+              .repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first())
+              .mapInArrow(_answered, f"block int, {_PACKED}"))
     return docs.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(
         _score(depth, seen["n"] + documents, seen["types"] + (documents > 0), documents),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "

@@ -131,6 +131,14 @@ def test_language_model_scores(spark, docs, texts):
         assert r.score < 0
 
 
+def test_language_model_scores_of_small_blocks(spark, docs):
+    """Blocks that are read together score as one block does."""
+    held_out = docs["doc_id"] % 5 == 0
+    one, many = ({r.doc_id: r.score for r in context_tree.text_scores(spark, d, held_out).collect()}
+                 for d in (docs.coalesce(1), docs.repartition(12)))
+    assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], rel_tol=1e-9) for i in one)
+
+
 def test_context_tree_is_a_distribution(spark):
     """The probabilities of all bytes after one context add up to one."""
     context = int.from_bytes(b"abcab", "big") << 8
@@ -140,6 +148,14 @@ def test_context_tree_is_a_distribution(spark):
     assert math.isclose(sum(chance.values()), 1, rel_tol=1e-9) and max(chance, key=chance.get) == 99
 
 
+def test_context_tree_looks_six_bytes_back(spark):
+    rows = [(int.from_bytes(text, "big"), 50) for text in (b"abcdefx", b"zbcdefy")]
+    rows += [(int.from_bytes(text, "big"), 0) for text in (b"abcdefy", b"zbcdefx")]
+    got = context_tree.byte_probabilities(spark, spark.createDataFrame(rows, "key bigint, n bigint")).collect()
+    chance = {r.key.to_bytes(7, "big"): math.exp(r.value) for r in got}
+    assert min(chance[b"abcdefx"], chance[b"zbcdefy"]) > 0.9 and max(chance[b"abcdefy"], chance[b"zbcdefx"]) < 0.1
+
+
 def test_toxicity_learns_words_and_stems(spark):
     rng = random.Random(2)
     plain = [f"{a}{b}" for a in "bcdfgh" for b in ("ale", "ore", "int", "usk", "emo")]
