@@ -3,7 +3,8 @@
 Every element of a page gets a density: characters per tag, lowered where much of the text is
 link text. An element's density sum adds up the densities of its children; the main text lies
 under the element with the largest sum. The smallest density on the path from the body to that
-element is the threshold that sibling parts must reach to belong to the text.
+element is the threshold that sibling parts must reach to belong to the text. Headings are short by
+nature and need not reach it, while lists of links must wherever they stand.
 """
 
 from __future__ import annotations
@@ -38,30 +39,38 @@ BOILERPLATE_NAMES = frozenset(
     "respond share sharing social related recommended newsletter subscribe signup login popup modal overlay pager "
     "pagination complementary contentinfo".split())
 HEADER_NAMES = frozenset(["header", "topbar"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Emphasis and the like inside of these does not make them the container of the main text.
+RUNNING_TEXT = HEADINGS | INLINE | {"p", "li", "dt", "dd", "td", "th", "pre", "figcaption"}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "skipped", "chars", "link_chars", "tags", "links", "density")
+    __slots__ = ("tag", "parent", "parts", "unseen", "named", "skipped", "chars", "link_chars", "tags", "links", "density")
 
-    def __init__(self, tag, parent, skipped):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag, parent, unseen, named):
+        self.tag, self.parent, self.unseen, self.named, self.skipped = tag, parent, unseen, named, False
         self.parts = []  # text and elements in page order
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = 0.0
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
-        return True
+def _is_unseen(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element is hidden or its tag holds no article text."""
+    return (tag in BOILERPLATE_TAGS or tag == "header" and not in_article
+            or tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes)))
+
+
+def _is_named_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a whole class, id or role of the element names something else than article text."""
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
         return False
-    names = {part for found in _NAMED.findall(attributes) for part in re.split(r"[\W_]+", "".join(found).lower())}
-    return bool(names & BOILERPLATE_NAMES or names & HEADER_NAMES and not in_article or _HIDDEN.search(attributes))
+    names = {name for found in _NAMED.findall(attributes) for name in "".join(found).lower().split()}
+    return bool(names & BOILERPLATE_NAMES or names & HEADER_NAMES and not in_article)
 
 
 def _parse(html: str) -> list[_Element]:
     """The elements of a page in page order; the first stands for the page itself."""
-    root = _Element("", None, False)
+    root = _Element("", None, False, False)
     elements, stack, position = [root], [root], 0
     for match in _MARKUP.finditer(html):
         if match.start() > position:
@@ -89,7 +98,8 @@ def _parse(html: str) -> list[_Element]:
                     break
         parent = stack[-1]
         in_article = any(e.tag in ("article", "main") for e in stack)
-        element = _Element(tag, parent, parent.skipped or _is_boilerplate(tag, match["attributes"], in_article))
+        about = tag, match["attributes"], in_article
+        element = _Element(tag, parent, _is_unseen(*about), _is_named_boilerplate(*about))
         parent.parts.append(element)
         elements.append(element)
         if tag not in VOID and not match["attributes"].endswith("/"):
@@ -101,6 +111,9 @@ def _parse(html: str) -> list[_Element]:
 
 def _measure(elements: list[_Element]) -> None:
     """Fills in the counts and the composite density of every element, children first."""
+    for e in elements:
+        e.chars = e.link_chars = e.tags = e.links = 0
+        e.density = 0.0
     for e in reversed(elements):
         if e.skipped:
             continue
@@ -123,17 +136,37 @@ def _measure(elements: list[_Element]) -> None:
             e.density = e.chars / tags * math.log(max(value, 1.0)) / max(math.log(base), 1.0)
 
 
+def _path(element: _Element | None) -> set[int]:
+    """The element and all that it lies in."""
+    path = set()
+    while element is not None:
+        path.add(id(element))
+        element = element.parent
+    return path
+
+
+def _densest(elements: list[_Element], trusted: set[int] | None) -> _Element:
+    """The element with the largest density sum. Names count against all elements but the ``trusted``."""
+    for e in elements:
+        e.skipped = (e.unseen or e.named and trusted is not None and id(e) not in trusted
+                     or e.parent is not None and e.parent.skipped)
+    _measure(elements)
+    sums = {}
+    for e in elements[1:]:
+        if not e.skipped and not (e.tag in INLINE and e.parent.tag in RUNNING_TEXT):
+            sums[id(e.parent)] = sums.get(id(e.parent), 0.0) + e.density
+    return max(elements, key=lambda e: (sums.get(id(e), 0.0), e.density))
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block; empty if there is none."""
     if not html:
         return ""
     elements = _parse(html)
-    _measure(elements)
-    sums = {}
-    for e in elements[1:]:
-        if not e.skipped:
-            sums[id(e.parent)] = sums.get(id(e.parent), 0.0) + e.density
-    best = max(elements, key=lambda e: (sums.get(id(e), 0.0), e.density))
+    best = _densest(elements, None)
+    if any(e.named for e in elements):
+        # A name alone does not rule out an element that holds the densest part of the page.
+        best = _densest(elements, _path(best))
     if best.skipped:
         return ""
     threshold, top, scope = best.density, best, None
@@ -143,10 +176,14 @@ def main_text(html: str | None) -> str:
         top = top.parent
         if top.parent is not None and top.tag != "html":
             threshold = min(threshold, top.density)
-    path, e = set(), best
-    while e is not None:
-        path.add(id(e))
-        e = e.parent
+    path = _path(best)
+
+    def belongs(part):
+        if id(part) in path or part.tag in HEADINGS or part.density >= threshold:
+            return True
+        if part.tag not in INLINE and part.links > 1 and 2 * part.link_chars > part.chars:
+            return False
+        return id(part.parent) not in path or part.parent is best
 
     blocks, line = [], []
 
@@ -166,8 +203,7 @@ def main_text(html: str | None) -> str:
         elif part.tag == "br":
             line.append(" ")
         elif not part.skipped:
-            if scope is None and id(part.parent) in path and id(part.parent) != id(best) \
-                    and id(part) not in path and part.density < threshold:
+            if not belongs(part):
                 continue
             inline = part.tag in INLINE
             if not inline:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -67,3 +69,18 @@ def test_main_text_of_a_page(spark):
     got = {r.page_id: r for r in page_texts(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
     assert [got[i].text for i in range(2, 7)] == ["", "", "", "only text", "deep"]
     assert got[5].n_chars == 9 and len(got) == 6
+
+
+def test_main_text_goes_by_density_before_names():
+    """Pages made up for this test."""
+    story = "".join(f"<p>Paragraph {i} tells a good deal about the matter, in plain words and at some length.</p>"
+                    for i in range(6))
+    text = "\n".join(re.findall("<p>(.*?)</p>", story))
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Other story {i}</a></li>" for i in range(5)) + "</ul>"
+    assert main_text(f'<body><div class="content with-sidebar"><article>{story}</article></div></body>') == text
+    assert main_text(f'<body><div class="sidebar"><article>{story}</article></div></body>') == text
+    assert main_text(f"<body><main><h1>Title</h1>{story}{links}</main></body>") == f"Title\n{text}"
+    assert main_text(f"<body><main><h1>Title</h1><div>{story}</div><div>{links}</div><div>Share</div></main></body>") \
+        == f"Title\n{text}"
+    long = "A long paragraph in bold type says most of what there is to say. " * 9
+    assert main_text(f"<body><article><p><b>{long}</b></p><p>It ends.</p></article></body>") == f"{long.strip()}\nIt ends."
