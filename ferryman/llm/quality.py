@@ -51,13 +51,38 @@ def _normalised_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), F.trim), lambda line: line != "")
 
 
+def _smallest_window(words: Column) -> Column:
+    """The smallest hash of a line's 3-word windows; a shorter line is one window."""
+    return F.when(F.size(words) < 3, F.xxhash64(words)).otherwise(F.array_min(F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))))
+
+
+def _with_contents(profile: DataFrame) -> DataFrame:
+    """Adds to ``_lines`` what tells the rest of the document apart, and ``_content`` for all of it.
+
+    ``rest`` is the smallest window hash outside the line, null if there is nothing else. ``_content``
+    holds the smallest one of the text and the smallest one outside of its line.
+    """
+    lowest = F.array_min(F.transform("_lines", lambda x: F.struct(x["low"], x["line"])))
+    second = F.array_min(F.transform(
+        F.filter("_lines", lambda x: x["line"] != F.col("_lowest.line")), lambda x: x["low"]))
+    return (profile.withColumn("_lowest", lowest).withColumn("_second", second)
+            .withColumn("_content", F.xxhash64("_lowest.low", "_second"))
+            .withColumn("_lines", F.transform("_lines", lambda x: F.struct(
+                x["line"].alias("line"), x["words"].alias("words"),
+                F.when(x["line"] == F.col("_lowest.line"), F.col("_second"))
+                .otherwise(F.col("_lowest.low")).alias("rest"))))
+            .drop("_lowest", "_second"))
+
+
 def text_profile(docs: DataFrame) -> DataFrame:
-    """Statistics of every text, and its normalised lines as (hash, words) pairs."""
+    """Statistics of every text, and its normalised lines as (hash, words, rest)."""
     text = F.coalesce("text", F.lit(""))
     profile = (docs.select("doc_id", "source", text.alias("text"))
                .withColumn("_words", word_array(F.col("text"))))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    return (_repeated_word_columns(profile)
+    return _with_contents(_repeated_word_columns(profile)
             .withColumn("_raw_lines", lines)
             .select(
                 "doc_id", "source",
@@ -69,21 +94,24 @@ def text_profile(docs: DataFrame) -> DataFrame:
                 (F.size("_raw_lines") - F.size(F.array_distinct("_raw_lines")))
                 .cast("bigint").alias("n_dup_lines"),
                 "n_repeat_words",
-                F.coalesce(F.array_min("_windows"), F.xxhash64("text")).alias("_content"),
-                F.transform(_normalised_lines(F.col("text")), lambda line: F.struct(
-                    F.xxhash64(line).alias("line"), F.size(F.split(line, " ")).alias("words"))).alias("_lines")))
+                # Split first: an expression inside the next function would run again for every window.
+                F.transform(F.transform(_normalised_lines(F.col("text")), lambda line: F.split(line, " ")),
+                            lambda words: F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("words"),
+                                                   _smallest_window(words).alias("low"))).alias("_lines")))
 
 
 def frequent_lines(profile: DataFrame, min_documents: int, max_share: float) -> DataFrame:
     """(source, line) of the lines in more than ``min_documents`` and ``max_share`` of a host's documents.
 
-    Documents count once per distinct content, told apart by the smallest hash of their word
-    windows: copies and most near copies of one text count as one document, so a text is not
-    taken for boilerplate because it was copied. At most (lines per document) / ``max_share``
-    lines of a host can pass.
+    Documents count once per distinct content: copies and most near copies of one text count as one
+    document, so a text is not taken for boilerplate because it was copied. For a line, they are told
+    apart by what stands outside of it, so that a long notice does not make one document of all
+    that hold it. The host's documents are counted by content as well.
     """
-    hosts = profile.groupBy(F.xxhash64("source").alias("_host")).agg(F.count(F.lit(1)).alias("_documents"))
-    return (profile.select(F.xxhash64("source").alias("_host"), "_content", F.explode("_lines.line").alias("_line"))
+    hosts = profile.groupBy(F.xxhash64("source").alias("_host")).agg(
+        F.count_distinct("_content").alias("_documents"))
+    return (profile.select(F.xxhash64("source").alias("_host"), F.explode("_lines").alias("_item"))
+            .select("_host", F.col("_item.line").alias("_line"), F.col("_item.rest").alias("_rest"))
             .distinct().groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") > min_documents)
             .join(hosts, "_host").where(F.col("_n") > F.col("_documents") * max_share)

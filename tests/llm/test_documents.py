@@ -77,6 +77,19 @@ def test_documents_of_frequent_lines_are_rejected(spark):
     assert rejected == set(range(10))
 
 
+def test_long_notices_and_copies_do_not_hide_frequent_lines(spark):
+    rng = random.Random(3)
+    own = lambda n: " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(n))
+    notice, copied = own(190), own(60)
+    rows = [(i, f"{notice}\n{own(10)}", "long notice") for i in range(40)]
+    rows += [(100 + i, own(60), "long notice") for i in range(300)]
+    rows += [(1000 + i, f"{notice}\n{own(10)}", "many copies") for i in range(15)]
+    rows += [(2000 + i, copied, "many copies") for i in range(1600)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    rejected = {r.doc_id for r in quality.quality_verdicts(spark, df).collect() if not r.kept}
+    assert rejected == {*range(40), *range(1000, 1015)}
+
+
 def test_mix_meets_its_targets(spark, docs, texts):
     rows = mixing.mix_sources(spark, docs).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_sources(spark, docs.coalesce(1)).collect())) \
