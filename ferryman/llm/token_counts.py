@@ -4,7 +4,8 @@ A tokenizer that drops white space treats a text's words, and the letters and ma
 one by one. So the pieces of every distinct pre-token are counted once for the whole corpus, and a
 text's count is the sum over its pre-tokens. Texts are described in blocks: a block holds its
 distinct pre-tokens once and, for each of its texts, how often each occurs. A pre-token that stands
-in every text is then one row per block in the join, not one per text.
+in every text is then one row per block in the join, not one per text. Blocks and counts meet by the
+pre-tokens' 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from ferryman.llm.text import landed, read_documents
 from ferryman.llm.words import Words, ranges, row_slices, words_of
 
 TOKEN_LIMIT = 2048
+BLOCK_BYTES = 64 << 20
 BLOCK_SCHEMA = ("block bigint, doc_id array<bigint>, n_bytes array<bigint>, names array<bigint>, "
-                "first array<bigint>, place array<int>, uses array<int>, words array<string>")
+                "first array<bigint>, place array<int>, uses array<int>, hashes array<bigint>, words array<string>")
 
 
 def special_names(tokenizer_path: str) -> list[str]:
@@ -43,42 +45,63 @@ def _strings(words: Words, at: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(words.data[ranges(start, length)]))
 
 
-def word_blocks(docs: DataFrame, names: list[str]) -> DataFrame:
-    """``docs`` (doc_id, text) in blocks of some megabytes, each with its distinct pre-tokens.
+def _described(text: pa.Array, names: list[str]) -> tuple[np.ndarray, ...]:
+    """Special names per text; hashes and texts of the distinct words; and which words each text uses
+    how often: text ``i`` has ``place[first[i]:first[i + 1]]`` and ``uses`` beside it."""
+    found = np.zeros(len(text), np.int64)
+    for name in names:
+        count = pc.count_substring(text, name).fill_null(0).to_numpy(zero_copy_only=False)
+        if count.any():
+            found += count
+            text = pc.replace_substring(text, name, " ")
+    words = words_of(text, split_marks=True)
+    distinct, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+    width = max(len(distinct), 1)
+    pairs, uses = np.unique(np.repeat(np.arange(len(text)), np.diff(words.first)) * width + place, return_counts=True)
+    return (found, distinct, _strings(words, at), np.searchsorted(pairs, np.arange(len(text) + 1) * width),
+            pairs % width, uses)
+
+
+def word_blocks(docs: DataFrame, names: list[str], block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``docs`` (doc_id, text) in blocks of about ``block_bytes``, each with its distinct pre-tokens.
 
     Text ``i`` of a block uses the words at ``place[first[i]:first[i + 1]]``, each ``uses`` times, and
     ``names[i]`` special names.
     """
+    def block(ids: list[pa.Array], sizes: list[pa.Array], parts: list[tuple]) -> pa.RecordBatch:
+        found, distinct, texts, first, place, uses = zip(*parts, strict=True)
+        hashes, at, merged = np.unique(np.concatenate(distinct), return_index=True, return_inverse=True)
+        ends = np.cumsum([len(d) for d in distinct]) - [len(d) for d in distinct]
+        before = np.cumsum([len(p) for p in place]) - [len(p) for p in place]
+        columns = {
+            "doc_id": pa.concat_arrays(ids), "n_bytes": pa.concat_arrays(sizes), "names": np.concatenate(found),
+            "first": np.concatenate([*(f[:-1] + b for f, b in zip(first, before, strict=True)), [before[-1] + first[-1][-1]]]),
+            "place": np.concatenate([merged[p + e] for p, e in zip(place, ends, strict=True)]).astype(np.int32),
+            "uses": np.concatenate(uses).astype(np.int32), "hashes": hashes.view(np.int64),
+            "words": pa.concat_arrays(texts).take(pa.array(at))}
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c if isinstance(c, pa.Array) else pa.array(c))
+                 for c in columns.values()]
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().int >> 65], pa.int64()), *lists], ["block", *columns])
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sizes, parts, held = [], [], [], 0
         for batch in batches:
             for begin, end in row_slices(batch["text"]):
                 rows = batch.slice(begin, end - begin)
-                text, found = rows["text"], np.zeros(end - begin, np.int64)
-                for name in names:
-                    count = pc.count_substring(text, name).fill_null(0).to_numpy(zero_copy_only=False)
-                    if count.any():
-                        found += count
-                        text = pc.replace_substring(text, name, " ")
-                words = words_of(text, split_marks=True)
-                distinct, at, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-                width = max(len(distinct), 1)
-                row = np.repeat(np.arange(len(found)), np.diff(words.first))
-                pairs, uses = np.unique(row * width + place, return_counts=True)
-                columns = [
-                    [uuid.uuid4().int >> 65], [rows["doc_id"]], [pc.binary_length(rows["text"]).fill_null(0).cast(pa.int64())],
-                    [found], [np.searchsorted(pairs, np.arange(len(found) + 1) * width)],
-                    [(pairs % width).astype(np.int32)], [uses.astype(np.int32)], [_strings(words, at)]]
-                arrays = [pa.array(columns[0], pa.int64())]
-                for (value,) in columns[1:]:
-                    value = value if isinstance(value, pa.Array) else pa.array(value)
-                    arrays.append(pa.ListArray.from_arrays(pa.array([0, len(value)], pa.int32()), value))
-                yield pa.RecordBatch.from_arrays(arrays, ["block", "doc_id", "n_bytes", "names", "first", "place",
-                                                          "uses", "words"])
+                ids.append(rows["doc_id"])
+                sizes.append(pc.binary_length(rows["text"]).fill_null(0).cast(pa.int64()))
+                parts.append(_described(rows["text"], names))
+                held += pc.sum(sizes[-1]).as_py()
+                if held >= block_bytes:
+                    yield block(ids, sizes, parts)
+                    ids, sizes, parts, held = [], [], [], 0
+        if parts:
+            yield block(ids, sizes, parts)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(describe, BLOCK_SCHEMA)
 
 
 def pieces_per_word(words: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``words`` (word) with the number of ``pieces`` that the tokenizer cuts each into."""
+    """``words`` (hash, word) as hash and the number of ``pieces`` that the tokenizer cuts each into."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -86,8 +109,8 @@ def pieces_per_word(words: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             tokenizer = tokenizer or Tokenizer.from_file(tokenizer_path)
             found = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch["word"], pa.array(map(len, found), pa.int32())], ["word", "pieces"])
-    return words.select("word").mapInArrow(count, "word string, pieces int")
+            yield pa.RecordBatch.from_arrays([batch["hash"], pa.array(map(len, found), pa.int32())], ["hash", "pieces"])
+    return words.mapInArrow(count, "hash bigint, pieces int")
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +137,11 @@ def count_tokens(spark: SparkSession, docs: DataFrame, tokenizer_path: str, *, l
     no rows. A text of any length is read whole, as a block of its own when it is very long.
     """
     blocks = landed(spark, word_blocks(docs, special_names(tokenizer_path)), "word-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    counted = landed(spark, pieces_per_word(words.select("word").distinct(), tokenizer_path), "word-pieces")
-    by_block = (words.join(counted, "word").groupBy("block")
+    distinct = blocks.select(F.inline(F.arrays_zip(F.col("hashes").alias("hash"), F.col("words").alias("word")))).distinct()
+    counted = landed(spark, pieces_per_word(distinct, tokenizer_path), "word-pieces")
+    by_block = (blocks.select("block", F.posexplode("hashes").alias("at", "hash")).join(counted, "hash").groupBy("block")
                 .agg(F.collect_list(F.struct("at", "pieces")).alias("pieces")))
-    sums = (blocks.drop("words").join(by_block, "block", "left")
+    sums = (blocks.drop("hashes", "words").join(by_block, "block", "left")
             .mapInArrow(_summed, "doc_id bigint, n_bytes bigint, n_tokens bigint"))
     return sums.withColumn("over_limit", F.col("n_tokens") > limit)
 
