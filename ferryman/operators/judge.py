@@ -164,6 +164,19 @@ def reply_verdicts(replies: DataFrame) -> DataFrame:
                     F.lit(MODEL_MODE).alias("mode"), F.lit(MODEL_PROVIDER).alias("provider"))
 
 
+def judge_accuracy(verdicts: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Verdicts of each model against the truth, with their number and mean confidence.
+
+    ``agreement`` says per target order whether all of its rows are ``exact``; an order that it
+    lacks is no match. A model's missed defects are its rows with equivalent and not exact_match, its
+    false alarms those the other way round. ``replies`` counts every verdict, retries included.
+    """
+    exact = agreement.where("exact").select(F.col("order_id").alias("_exact_id"))
+    judged = verdicts.join(exact, F.col("order_id") == F.col("_exact_id"), "left")
+    return judged.groupBy("model", "equivalent", F.col("_exact_id").isNotNull().alias("exact_match")).agg(
+        F.count(F.lit(1)).alias("replies"), F.avg("confidence").alias("mean_confidence"))
+
+
 # ----- record pairs ---------------------------------------------------------------------
 
 def source_customer_records(raw_customers: DataFrame) -> DataFrame:

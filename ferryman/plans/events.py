@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferryman.operators.migrate import migrate_orders
 from ferryman.sources.tables import EVENTS, ORDERS, read_table, run_dir
-from ferryman.streaming import events
+from ferryman.streaming import events, orders, revenue
 
 
 # Files that a micro-batch takes at most; the rest follow in later batches.
@@ -60,6 +61,21 @@ def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.read_output(spark, out_dir, "dedup", events.DEDUP_SCHEMA)
 
 
+def sync_orders_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The migrated orders, each showing its latest event."""
+    out_dir = run_dir(spark, "sync_orders")
+    orders.start_order_sync(_stream(spark, tables_dir), out_dir).awaitTermination()
+    migrated = migrate_orders(read_table(spark, tables_dir, ORDERS))
+    return orders.refresh_orders(spark, migrated, out_dir).select(*orders.CURRENT_COLUMNS)
+
+
+def hourly_event_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and revenue per hour and status, late events counted in their own hour."""
+    out_dir = run_dir(spark, "hourly_event_revenue")
+    revenue.start_hourly_revenue(_stream(spark, tables_dir), out_dir).awaitTermination()
+    return revenue.read_hourly_revenue(spark, out_dir)
+
+
 def decode_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch replay: every message decoded into typed fields."""
     decoded = events.decode_events(read_table(spark, tables_dir, EVENTS))

@@ -364,6 +364,20 @@ UNION ALL SELECT order_id, 'normalized_status' FROM j WHERE e9 IS DISTINCT FROM
 UNION ALL SELECT order_id, 'created_at' FROM j WHERE e10 IS DISTINCT FROM t10"""
 
 
+_VALUES = ["customer_id", "full_name", "email", "country", "signup_ts", "product_name", "order_amount",
+           "order_status", "normalized_status", "created_at"]
+
+REPAIR_TARGET_ORDERS_SQL = _WIDE + f""",
+found AS (
+  SELECT t.order_id AS tid, count(*) AS n,
+         bool_and(w.order_id IS NOT NULL AND {' AND '.join(f't.{c} IS NOT DISTINCT FROM w.{c}' for c in _VALUES)}) AS exact
+  FROM target_customer_orders t LEFT JOIN wide w ON t.order_id = w.order_id GROUP BY t.order_id)
+SELECT coalesce(order_id, tid) AS order_id,
+       CASE WHEN tid IS NULL THEN 'insert' WHEN order_id IS NULL THEN 'delete' ELSE 'update' END AS action,
+       coalesce(n, 0) AS target_rows, {', '.join(_VALUES)}
+FROM wide FULL JOIN found ON order_id = tid
+WHERE tid IS NULL OR order_id IS NULL OR n > 1 OR NOT exact"""
+
 _NULL_MAP = """MAP {'customer_id': (SELECT count(*) FILTER (WHERE customer_id IS NULL)
                                  FROM target_customer_orders),
                 'order_id': (SELECT count(*) FILTER (WHERE order_id IS NULL)
@@ -415,6 +429,7 @@ EXPECTED_SQL: dict[str, str] = {
     "status_vocabulary": STATUS_VOCABULARY_SQL,
     "country_mapping_audit": COUNTRY_MAPPING_AUDIT_SQL,
     "null_profile": NULL_PROFILE_SQL,
+    "repair_target_orders": REPAIR_TARGET_ORDERS_SQL,
     "overlap_verdicts": OVERLAP_VERDICTS_SQL,
     "judge_sample": JUDGE_SAMPLE_SQL,
 }

@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryman.operators import checks, compare, judge, matching, profile, reconcile
+from ferryman.operators import checks, compare, judge, matching, profile, reconcile, repair
 from ferryman.operators.frames import merge_one_row
+from ferryman.plans.migration import wide_table
 from ferryman.sources.files import read_json, read_json_if_present, write_json, write_parquet
+from ferryman.sources.published import publish
 from ferryman.sources.tables import CUSTOMERS, ORDERS, REPLIES, TARGET, read_table, run_dir
 
 SUMMARY_SCHEMA = (
@@ -136,6 +138,23 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.null_profile({n: read_table(spark, tables_dir, n) for n in names})
 
 
+# ----- repair --------------------------------------------------------------------------------
+
+def _expected_and_target(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The wide table of a correct migration, landed under ``out_dir``, and the landed target."""
+    write_parquet(wide_table(spark, tables_dir), f"{out_dir}/expected")
+    return spark.read.parquet(f"{out_dir}/expected"), read_table(spark, tables_dir, TARGET)
+
+
+def repair_target_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes that bring the target in line with the sources, landed together with the repaired table."""
+    out_dir = run_dir(spark, "repair_target_orders")
+    expected, target = _expected_and_target(spark, tables_dir, out_dir)
+    changes = publish(repair.target_changes(expected, target), f"{out_dir}/changes")
+    publish(repair.repaired_target(target, changes), f"{out_dir}/repaired")
+    return changes
+
+
 # ----- judging -----------------------------------------------------------------------------
 
 def _offline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,6 +207,12 @@ def judge_with_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge.judge_with_fallback(replies, _fallback_verdicts(spark, tables_dir, replies))
 
 
+def judge_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each model's verdict agrees with an exact comparison of the order."""
+    expected, target = _expected_and_target(spark, tables_dir, run_dir(spark, "judge_accuracy"))
+    return judge.judge_accuracy(reply_verdicts(spark, tables_dir), repair.order_agreement(expected, target))
+
+
 def latest_reply_per_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge.latest_reply_per_order(read_table(spark, tables_dir, REPLIES))
 

@@ -5,6 +5,8 @@ All reads and writes are distributed; nothing passes through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,8 +81,20 @@ def read_json_if_present(spark: SparkSession, path: str,
                          schema: T.StructType | str) -> DataFrame | None:
     """The JSON dataset at ``path`` with its declared schema, or None when nothing was
     written there."""
+    return _if_present(lambda: spark.read.schema(schema).json(path))
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream wrote as Parquet to the folders ``batch=N`` of ``path``, with the column batch;
+    no rows before the first micro-batch."""
+    schema = f"{schema}, batch bigint"
+    written = _if_present(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if written is None else written
+
+
+def _if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
     try:
-        df = spark.read.schema(schema).json(path)
+        df = read()
         df.schema  # resolves the path now, so a missing folder is seen here
         return df
     except AnalysisException as missing:
