@@ -27,6 +27,7 @@ from ferryman.functions.json import (
 )
 from ferryman.operators.keys import first_per_key, smallest_distinct
 from ferryman.operators.migrate import WIDE_COLUMNS
+from ferryman.operators.skew import spread_join
 
 # Terms of the offline overlap rule: status words and record vocabulary.
 OVERLAP_TERMS = ("completed", "pending", "cancelled", "customer", "order", "email", "amount",
@@ -203,7 +204,7 @@ def record_pairs(raw_customers: DataFrame, orders: DataFrame, target: DataFrame)
         F.col("order_id").alias("_src_order_id"), F.col("customer_ref").alias("_ref"),
         F.struct("order_id", "customer_ref", "product_name", "order_amount", "order_status",
                  "created_at").alias("order"))
-    source = src_orders.join(customers, src_orders["_ref"] == customers["customer_key"], "left")
+    source = spread_join(src_orders, customers, "_ref", "customer_key", "left", "_src_order_id")
     source = source.select(
         "_src_order_id",
         F.to_json(F.struct("customer", "order"), {"ignoreNullFields": "false"})

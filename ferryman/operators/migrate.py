@@ -21,6 +21,7 @@ from ferryman.functions.columns import (
     title_case,
 )
 from ferryman.operators.keys import first_per_key
+from ferryman.operators.skew import spread_join
 
 CUSTOMER_COLUMNS = ["customer_id", "full_name", "email", "country", "signup_ts"]
 ORDER_COLUMNS = [
@@ -76,5 +77,12 @@ def enrich_orders(migrated_orders: DataFrame, migrated_customers: DataFrame) ->
 
 
 def customer_order_360(raw_customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order-level wide table from the raw export and the source order table."""
-    return enrich_orders(migrate_orders(orders), migrate_customers(raw_customers))
+    """The order-level wide table from the raw export and the source order table.
+
+    The customers come straight from the aggregate that selects survivors, where Spark doesn't split
+    skewed partitions by itself; so orders of frequent customers are dealt out before the join.
+    """
+    customers = migrate_customers(raw_customers).where(F.col("customer_id").isNotNull()) \
+        .withColumnRenamed("customer_id", "_customer")
+    return spread_join(migrate_orders(orders), customers, "customer_id", "_customer", "left", "order_id") \
+        .select(*WIDE_COLUMNS)

@@ -20,6 +20,7 @@ from ferryman.functions.columns import (
 from ferryman.operators.frames import merge_one_row
 from ferryman.operators.keys import first_per_key, presence
 from ferryman.operators.migrate import WIDE_COLUMNS, customer_order_360
+from ferryman.operators.skew import spread_join
 
 MONEY = "decimal(38,2)"
 
@@ -223,8 +224,7 @@ def orphan_orders(orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Source orders whose customer is not in the export."""
     keys = raw_customers.select(parse_key("customer_id").alias("_k")).where(
         F.col("_k").isNotNull()).distinct()
-    return orders.join(keys, orders["customer_ref"] == keys["_k"], "left_anti") \
-        .select("order_id", "customer_ref")
+    return spread_join(orders.select("order_id", "customer_ref"), keys, "customer_ref", "_k", "left_anti", "order_id")
 
 
 def customers_without_orders(raw_customers: DataFrame, orders: DataFrame) -> DataFrame:

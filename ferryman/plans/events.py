@@ -58,7 +58,7 @@ def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = run_dir(spark, "stream_dedup_events")
     events.start_dedup_job(_stream(spark, tables_dir), out_dir).awaitTermination()
-    return events.read_output(spark, out_dir, "dedup", events.DEDUP_SCHEMA)
+    return events.read_distinct_events(spark, out_dir)
 
 
 def sync_orders_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:

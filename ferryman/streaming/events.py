@@ -294,15 +294,14 @@ def start_event_jobs(messages: DataFrame, out_dir: str, available_now: bool = Tr
 
 def _dedup_batch(out_dir: str):
     """foreachBatch body of the dedup job. Each input row is one message digest updated in
-    this micro-batch. A digest is new when its earliest and its latest batch are the same;
-    offsets play no part, since they only count within one partition of a topic. A replayed
-    batch keeps its time, so it rewrites the same output."""
+    this micro-batch. It is written if its smallest offset came in this batch: the message is new, or
+    an earlier copy of it arrived late. A replayed batch keeps its time, so it rewrites the same output."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = batch.where(F.col("first_batch") == F.col("last_batch"))
+        new = batch.where(F.col("first._batch") == F.col("last_batch"))
         _write(new.where("succeeded").select(
-            F.col("first_offset").alias("msg_offset"), "order_id", "normalized_status"),
-            f"{out_dir}/dedup/batch={batch_id}")
+            F.col("first.msg_offset").alias("msg_offset"), "order_id", "normalized_status",
+            F.col("_digest").alias("digest")), f"{out_dir}/dedup/batch={batch_id}")
 
     return process
 
@@ -311,19 +310,19 @@ def start_dedup_job(messages: DataFrame, out_dir: str,
                     available_now: bool = True) -> StreamingQuery:
     """Successful events without producer retries, appended as JSON to ``out_dir``/dedup.
 
-    Of messages with byte-identical values, the one with the smallest offset in the first
-    micro-batch that holds any stays. The state is one row per distinct message digest
-    (SHA-256) in Spark's state store: its first offset, the times of the first and the last
-    batch that held it, and the decoded fields the output needs, which are the same
-    for every copy of a message.
+    Of messages with byte-identical values, the one with the smallest offset stays, however the
+    messages fall into micro-batches: a copy that turns out to be earlier is written too, and
+    ``read_distinct_events`` keeps the earlier one. The state is one row per distinct message digest
+    (SHA-256) in Spark's state store: its smallest offset and the batch that brought it, the last
+    batch that held a copy, and the decoded fields the output needs, which are the same for every
+    copy of a message.
     """
     decoded = decode_events(messages.select("msg_offset", "broker_ts", "value"))
     per_digest = (decoded.withColumn("_digest", F.sha2(F.coalesce(F.col("value"), F.lit("")), 256))
                   .withColumn("_null", F.col("value").isNull())
                   .withColumn("_batch", F.current_timestamp())
                   .groupBy("_digest", "_null")
-                  .agg(F.min("msg_offset").alias("first_offset"),
-                       F.min("_batch").alias("first_batch"),
+                  .agg(F.min(F.struct("msg_offset", "_batch")).alias("first"),
                        F.max("_batch").alias("last_batch"),
                        F.max("succeeded").alias("succeeded"),
                        F.max("order_id").alias("order_id"),
@@ -370,6 +369,12 @@ DEDUP_SCHEMA = T.StructType([
 ])
 
 
+def read_distinct_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The events that the dedup job kept: the earliest copy of each message."""
+    written = read_output(spark, out_dir, "dedup", T.StructType([*DEDUP_SCHEMA.fields, T.StructField("digest", T.StringType())]))
+    return written.groupBy("digest").agg(F.min(F.struct(*DEDUP_SCHEMA.fieldNames())).alias("first")).select("first.*")
+
+
 def read_output(spark: SparkSession, out_dir: str, name: str,
                 schema: T.StructType) -> DataFrame:
     """A sink written by the event jobs, read back with its declared schema (the batch

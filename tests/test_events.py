@@ -241,3 +241,13 @@ def test_stream_dedup_keeps_new_messages_with_lower_offsets(spark, tmp_path):
         events.start_dedup_job(events.read_event_stream(spark, str(src / "*")), out).awaitTermination()
     got = events.read_output(spark, out, "dedup", events.DEDUP_SCHEMA)
     assert sorted(r.msg_offset for r in got.collect()) == [5, 100]
+
+
+def test_stream_dedup_keeps_the_smallest_offset_over_all_batches(spark, tmp_path):
+    src, out = tmp_path / "in", str(tmp_path / "out")
+    # Messages made up for this test: the earliest copy comes in the second of three files.
+    for name, offset in (("a", 100), ("b", 5), ("c", 50)):
+        spark.createDataFrame([(offset, '{"status": "DONE", "order_id": 1}')], "msg_offset bigint, value string").selectExpr(
+            "msg_offset", "cast(null as timestamp) AS broker_ts", "value").coalesce(1).write.parquet(str(src / name))
+        events.start_dedup_job(events.read_event_stream(spark, str(src / "*")), out).awaitTermination()
+    assert [tuple(r) for r in events.read_distinct_events(spark, out).collect()] == [(5, 1, "completed")]
