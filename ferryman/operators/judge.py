@@ -2,8 +2,8 @@
 offline term-overlap rule and the fallback between them.
 
 The judge compares a source record (``{customer, order}``) with the migrated target row.
-Model calls are side effects, so ``judge_records`` is meant to be written once as a table
-of raw replies; every verdict and summary is then derived from that table.
+Model calls are side effects (``operators.answers``), so the raw replies are written once as a table;
+every verdict and summary is then derived from that table.
 """
 
 from __future__ import annotations
@@ -11,12 +11,10 @@ from __future__ import annotations
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ferryman.functions.columns import let, parse_iso_timestamp, parse_key
 from ferryman.functions.json import (
@@ -50,14 +48,14 @@ def _strip_ws(c: Column) -> Column:
 
 
 def unfence(reply: Column) -> Column:
-    """Reply text without surrounding white space and, when it starts with a backtick,
+    """Reply text without surrounding white space and, when it starts with three backticks,
     without the Markdown fence: all leading and trailing backticks, the first 'json' and
     the first 'JSON' followed by a line break."""
     def strip_fence(c: Column) -> Column:
         bare = F.regexp_replace(c, r"^`+|`+$", "")
         bare = F.regexp_replace(bare, r"^(?s)(.*?)json\n", "$1")
         bare = F.regexp_replace(bare, r"^(?s)(.*?)JSON\n", "$1")
-        return F.when(c.startswith("`"), _strip_ws(bare)).otherwise(c)
+        return F.when(c.startswith("```"), _strip_ws(bare)).otherwise(c)
     return let(_strip_ws(reply), strip_fence)
 
 
@@ -263,15 +261,38 @@ def customers_of(raw_customers: DataFrame, orders: DataFrame) -> DataFrame:
     return keyed.join(refs, keyed["_key"] == refs["_ref"], "left_semi").drop("_key")
 
 
-def offline_verdicts_for(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
-                         order_ids: DataFrame) -> DataFrame:
-    """overlap_verdicts restricted to ``order_ids`` (one column, order_id): target, order
+def pairs_for_orders(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
+                     order_ids: DataFrame) -> DataFrame:
+    """record_pairs restricted to ``order_ids`` (one column, order_id): target, order
     and customer rows of other orders are dropped by semi-joins before any record is
     built."""
     ids = order_ids.select("order_id").distinct()
     some_orders = orders.join(ids, "order_id", "left_semi")
-    return overlap_verdicts(record_pairs(customers_of(raw_customers, some_orders), some_orders,
-                                         target.join(ids, "order_id", "left_semi")))
+    return record_pairs(customers_of(raw_customers, some_orders), some_orders,
+                        target.join(ids, "order_id", "left_semi"))
+
+
+def offline_verdicts_for(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
+                         order_ids: DataFrame) -> DataFrame:
+    """overlap_verdicts of the orders in ``order_ids``."""
+    return overlap_verdicts(pairs_for_orders(raw_customers, orders, target, order_ids))
+
+
+def verdicts_for_all(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
+                     replies: DataFrame) -> DataFrame:
+    """A verdict for every distinct target order, tagged with the source order and customer: the model's
+    if the order's latest reply is usable, else the offline one. Replies for other orders are ignored."""
+    latest = F.max(F.struct("requested_at", "reply_id", "usable", "equivalent", "confidence", "model"))
+    by_model = classify_replies(replies).groupBy("order_id").agg(latest.alias("l")).where("l.usable").select(
+        "order_id", "l.equivalent", "l.confidence", "l.model", F.lit(MODEL_MODE).alias("mode"),
+        F.lit(MODEL_PROVIDER).alias("provider"))
+    ids = target.select("order_id").distinct()
+    offline = offline_verdicts_for(raw_customers, orders, target, ids.join(by_model, "order_id", "left_anti"))
+    verdicts = by_model.join(ids, "order_id", "left_semi").unionByName(offline.drop("terms_shared"))
+    refs = orders.select(F.col("order_id").alias("_oid"), "customer_ref")
+    return verdicts.join(refs, F.col("order_id") == F.col("_oid"), "left").select(
+        F.col("order_id").alias("source_order_id"), F.col("customer_ref").alias("source_customer_id"),
+        "equivalent", "confidence", "model", "mode", "provider")
 
 
 def fallback_order_ids(replies: DataFrame) -> DataFrame:
@@ -411,31 +432,20 @@ class HttpJudgeClient:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
-REPLY_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("model", T.StringType()),
-    T.StructField("requested_at", T.TimestampType()),
-    T.StructField("http_status", T.IntegerType()),
-    T.StructField("reply", T.StringType()),
-    T.StructField("error", T.StringType()),
-])
-
-
-def judge_records(prompts: DataFrame,
-                  client_factory: Callable[[], Callable[[str], tuple]],
-                  model: str) -> DataFrame:
-    """Send every prompt to the judge from the executors and keep the raw reply and
-    client error. The partition count bounds the number of concurrent requests. Write the
-    result once: recomputing it calls the model again."""
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for pdf in batches:
-            rows = []
-            for order_id, prompt in zip(pdf["order_id"], pdf["prompt"]):
-                started = pd.Timestamp.now(tz="UTC")
-                status, reply, error = client(prompt)
-                rows.append((order_id, model, started, status, reply, error))
-            yield pd.DataFrame(rows, columns=[f.name for f in REPLY_SCHEMA.fields])
-
-    return prompts.select("order_id", "prompt").mapInPandas(call, REPLY_SCHEMA)
+class OverlapJudgeClient:
+    """Answers a prompt inside the process by the offline term-overlap rule, in the form of a model's reply."""
+
+    def __call__(self, prompt: str) -> tuple[int | None, str | None, str | None]:
+        before, between, after = PROMPT_TEMPLATE.split("%s")
+        source, target = prompt[len(before):-len(after)].split(between)
+        shared = sum(term in source.lower() and term in target.lower() for term in OVERLAP_TERMS)
+        confidence = 0.0 if source == "null" else round(min(0.95, 0.55 + 0.06 * shared), 4)
+        reason = "No source record." if source == "null" else f"The records share {shared} of {len(OVERLAP_TERMS)} terms."
+        return 200, json.dumps({"equivalent": confidence >= 0.70, "confidence": confidence, "reason": reason}), None
+
+
+def least_alike_pairs(pairs: DataFrame) -> DataFrame:
+    """One pair per order: of several target rows, the one that shares the fewest terms with its source."""
+    shared = F.coalesce(terms_shared(F.col("source_record"), F.col("target_record")), F.lit(-1))
+    least = F.min(F.struct(shared.alias("shared"), "target_record", "source_record"))
+    return pairs.groupBy("order_id").agg(least.alias("least")).select("order_id", "least.source_record", "least.target_record")

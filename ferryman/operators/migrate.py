@@ -9,10 +9,14 @@ join whose skewed partitions adaptive execution splits.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ferryman.functions.columns import (
+    COUNTRY_MAP,
+    STATUS_MAP,
     clean_country,
     lower_trim,
     normalize_status,
@@ -40,23 +44,23 @@ CUSTOMER_SURVIVOR_ORDER = [
 ]
 
 
-def clean_customer_rows(raw: DataFrame) -> DataFrame:
+def clean_customer_rows(raw: DataFrame, country_map: Mapping[str, str] = COUNTRY_MAP) -> DataFrame:
     """Row-by-row cleaning of the export (every column text); repeats are kept."""
     return raw.select(
         parse_key("customer_id").alias("customer_id"),
         title_case("full_name").alias("full_name"),
         lower_trim("email").alias("email"),
-        clean_country("country").alias("country"),
+        clean_country("country", country_map).alias("country"),
         parse_iso_timestamp("signup_ts").alias("signup_ts"),
     )
 
 
-def migrate_customers(raw: DataFrame) -> DataFrame:
+def migrate_customers(raw: DataFrame, country_map: Mapping[str, str] = COUNTRY_MAP) -> DataFrame:
     """One cleaned row per parsed customer key; unparseable keys share the null key."""
-    return first_per_key(clean_customer_rows(raw), ["customer_id"], CUSTOMER_SURVIVOR_ORDER)
+    return first_per_key(clean_customer_rows(raw, country_map), ["customer_id"], CUSTOMER_SURVIVOR_ORDER)
 
 
-def migrate_orders(orders: DataFrame) -> DataFrame:
+def migrate_orders(orders: DataFrame, status_map: Mapping[str, str] = STATUS_MAP) -> DataFrame:
     """Cleaned orders, one per source row, with the normalized status; no deduplication."""
     return orders.select(
         F.col("order_id").cast("bigint").alias("order_id"),
@@ -65,7 +69,7 @@ def migrate_orders(orders: DataFrame) -> DataFrame:
         F.col("order_amount").cast("double").alias("order_amount"),
         F.col("order_status"),
         parse_iso_timestamp("created_at").alias("created_at"),
-        normalize_status("order_status").alias("normalized_status"),
+        normalize_status("order_status", status_map).alias("normalized_status"),
     )
 
 

@@ -67,6 +67,10 @@ wide AS (
   FROM migrated_orders o LEFT JOIN migrated_customers c
     ON o.customer_id = c.customer_id)"""
 
+_REPEATED_CUSTOMERS = f"""
+repeated AS (
+  SELECT {_key('customer_id')} AS id FROM crm_customers GROUP BY 1 HAVING id IS NOT NULL AND count(*) > 1)"""
+
 # --- migration -----------------------------------------------------------------------
 
 CUSTOMER_ORDER_360_SQL = _WIDE + "\nSELECT * FROM wide"
@@ -88,6 +92,28 @@ SELECT count(*) AS total_rows, count(DISTINCT customer_id) AS distinct_customers
        count(*) FILTER (WHERE normalized_status IS NULL) AS unmapped_orders
 FROM wide"""
 
+GATED_MIGRATION_SQL = _WIDE + f""",{_REPEATED_CUSTOMERS}
+SELECT *, CASE WHEN customer_id IN (FROM repeated) THEN 'duplicate_customer_id'
+               WHEN email IS NULL OR regexp_matches(email, '^[\\s\\x{{0B}}\\x{{85}}\\x{{1C}}-\\x{{1F}}\\p{{Z}}]*$')
+               THEN 'missing_email' END AS reason
+FROM wide"""
+
+_STATUS_COUNTS = ", ".join(f"count(*) FILTER (WHERE normalized_status = '{s}') AS {s}_orders"
+                           for s in ("completed", "pending", "cancelled"))
+
+CUSTOMER_PROFILES_SQL = f"""WITH {_MIGRATED_CUSTOMERS}, {_MIGRATED_ORDERS},
+totals AS (
+  SELECT customer_id AS ref, count(*) AS orders, {_STATUS_COUNTS}, {_money('order_amount')} AS revenue,
+         min(created_at) AS first_order_at,
+         first(created_at ORDER BY created_at DESC NULLS LAST, order_id DESC) AS last_order_at,
+         first(order_id ORDER BY created_at DESC NULLS LAST, order_id DESC) AS last_order_id
+  FROM migrated_orders WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT coalesce(customer_id, ref) AS customer_id, full_name, email, country, signup_ts, coalesce(orders, 0) AS orders,
+       coalesce(completed_orders, 0) AS completed_orders, coalesce(pending_orders, 0) AS pending_orders,
+       coalesce(cancelled_orders, 0) AS cancelled_orders, CAST(coalesce(revenue, 0) AS DECIMAL(38,2)) AS revenue,
+       first_order_at, last_order_at, last_order_id
+FROM (FROM migrated_customers WHERE customer_id IS NOT NULL) FULL JOIN totals ON customer_id = ref"""
+
 REVENUE_BY_COUNTRY_SQL = _WIDE + f"""
 SELECT country, count(*) AS orders, count(DISTINCT customer_id) AS customers,
        {_money('order_amount')} AS revenue
@@ -406,6 +432,8 @@ EXPECTED_SQL: dict[str, str] = {
     "migrate_customers": MIGRATED_CUSTOMERS_SQL,
     "migrate_orders": MIGRATED_ORDERS_SQL,
     "wide_table_preview": WIDE_TABLE_PREVIEW_SQL,
+    "gated_migration": GATED_MIGRATION_SQL,
+    "customer_profiles": CUSTOMER_PROFILES_SQL,
     "dataset_profile": DATASET_PROFILE_SQL,
     "revenue_by_country": REVENUE_BY_COUNTRY_SQL,
     "status_value_counts": STATUS_VALUE_COUNTS_SQL,

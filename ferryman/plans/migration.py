@@ -8,9 +8,15 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ferryman.operators import migrate, profile, quarantine, reconcile
-from ferryman.sources.files import write_csv, write_parquet
+from pyspark.sql import types as T
+
+from ferryman.operators import customers as customer_operators
+from ferryman.operators import migrate, policy, profile, quarantine, reconcile
+from ferryman.plans.settings import Settings
+from ferryman.sources.files import read_csv_raw, write_csv, write_parquet
+from ferryman.sources.layout import read_clustered, write_clustered
+from ferryman.sources.published import publish
+from ferryman.sources.sql_table import bind_schema, read_sqlite_table
 from ferryman.sources.tables import CUSTOMERS, ORDERS, read_table, run_dir
 
 
@@ -55,13 +61,10 @@ def _write_csv_copy(wide: DataFrame, paths: dict[str, str]) -> dict[str, str]:
 
 def run_migration(raw_customers: DataFrame, orders: DataFrame, out_dir: str,
                   sort_output: bool = False,
-                  cluster_partitions: int | None = None) -> dict[str, str]:
+                  cluster_partitions: int | None = None, settings: Settings | None = None) -> dict[str, str]:
     """Bind the order table to its declared schema (rows missing a key go to a rejects
     dataset), clean, deduplicate and join, then land every output under ``out_dir``."""
-    from pyspark.sql import types as T
-
-    from ferryman.sources.sql_table import bind_schema
-
+    settings = settings or Settings()
     bound, rejects = bind_schema(orders, T._parse_datatype_string(ORDER_TABLE_SCHEMA),
                                  ORDER_KEYS)
     write_parquet(rejects, f"{out_dir}/order_rejects")
@@ -69,9 +72,9 @@ def run_migration(raw_customers: DataFrame, orders: DataFrame, out_dir: str,
     # The deduplicated customers are landed first and the join reads them back, so the
     # customer shuffle runs once for both outputs.
     customers_path = f"{out_dir}/migrated_customers"
-    write_parquet(migrate.migrate_customers(raw_customers), customers_path)
+    write_parquet(migrate.migrate_customers(raw_customers, settings.country_map), customers_path)
     customers = spark.read.parquet(customers_path)
-    migrated_orders = migrate.migrate_orders(bound)
+    migrated_orders = migrate.migrate_orders(bound, settings.status_map)
     wide = migrate.enrich_orders(migrated_orders, customers)
     return write_migration(customers, migrated_orders, wide, out_dir, sort_output,
                            cluster_partitions, customers_landed=True)
@@ -85,6 +88,44 @@ def customer_order_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["customer_order_360"])
 
 
+def migrate_csv_export(spark: SparkSession, export: str, orders: DataFrame, out_dir: str,
+                       settings: Settings | None = None) -> DataFrame:
+    """The wide table from a customer export in header CSV files (a file or a folder of files) and an
+    order table, landed like that of ``run_migration``. Empty fields count as null."""
+    raw = read_csv_raw(spark, export, null_text="").replace("", None)
+    return spark.read.parquet(run_migration(raw, orders, out_dir, settings=settings)["customer_order_360"])
+
+
+def gated_migration(spark: SparkSession, tables_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Every order with the reason why the data policies hold it back, if any.
+
+    Orders without a reason are published as the migrated wide table, the others as a quarantine; earlier
+    output stays readable until the new one is complete.
+    """
+    settings = settings or Settings()
+    out_dir = run_dir(spark, "gated_migration")
+    # Landed first: looking for customers with very many orders then reads one column of it.
+    write_parquet(wide_table(spark, tables_dir), f"{out_dir}/wide")
+    judged = policy.with_reasons(spark.read.parquet(f"{out_dir}/wide"), read_table(spark, tables_dir, CUSTOMERS),
+                                 settings.allow_null_customer_email, settings.allow_duplicate_customer_id)
+    write_parquet(judged, f"{out_dir}/judged")
+    judged = spark.read.parquet(f"{out_dir}/judged")
+    publish(judged.where("reason IS NOT NULL"), f"{out_dir}/quarantine")
+    publish(judged.where("reason IS NULL").drop("reason"), f"{out_dir}/customer_order_360")
+    return judged
+
+
+def customer_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile per customer, published; the migrated customers and orders are landed by customer, so that
+    this and later jobs per customer need no shuffle."""
+    raw_customers, orders = _sources(spark, tables_dir)
+    out_dir = run_dir(spark, "customer_profiles")
+    for name, df in (("customers", migrate.migrate_customers(raw_customers)), ("orders", migrate.migrate_orders(orders))):
+        write_clustered(df, f"{out_dir}/{name}", "customer_id")
+    profiles = customer_operators.customer_profiles(*(read_clustered(spark, f"{out_dir}/{n}") for n in ("customers", "orders")))
+    return publish(profiles.select(*customer_operators.PROFILE_COLUMNS), f"{out_dir}/profiles")
+
+
 def wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table as a lazy plan over the migrated customers, which are landed first.
 
@@ -179,10 +220,6 @@ def extract_orders(spark: SparkSession, database: str, out_dir: str, table: str
     """Read the whole order table of a SQLite database in parallel key ranges, bind it to
     its declared schema, land the bound rows as Parquet and rows with a null required key
     as a rejects dataset; returns the bound rows as landed."""
-    from pyspark.sql import types as T
-
-    from ferryman.sources.sql_table import bind_schema, read_sqlite_table
-
     schema = T._parse_datatype_string(ORDER_TABLE_SCHEMA)
     raw = read_sqlite_table(spark, database, table, "order_id", schema, num_partitions)
     bound, rejects = bind_schema(raw, schema, ORDER_KEYS)

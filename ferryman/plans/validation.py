@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from ferryman.operators import checks, compare, judge, matching, profile, reconcile, repair
 from ferryman.operators.frames import merge_one_row
-from ferryman.plans.migration import wide_table
+from ferryman.plans.judging import landed_replies
+from ferryman.plans.migration import run_migration, wide_table
+from ferryman.plans.settings import Settings
 from ferryman.sources.files import read_json, read_json_if_present, write_json, write_parquet
 from ferryman.sources.published import publish
 from ferryman.sources.tables import CUSTOMERS, ORDERS, REPLIES, TARGET, read_table, run_dir
@@ -26,7 +28,8 @@ COMPARISONS_SCHEMA = (
 VERDICTS_SCHEMA = (
     "source_order_id bigint, source_customer_id bigint, equivalent boolean, "
     "confidence double, model string, mode string, provider string")
-SUMMARY_COLUMNS = [f.split()[0] for f in SUMMARY_SCHEMA.split(", ")]
+# With the judge on, the summary also says how many records the model left to the offline rule.
+JUDGED_SUMMARY_SCHEMA = SUMMARY_SCHEMA.replace("validation_agent", "llm_fallbacks bigint, validation_agent")
 
 
 def _tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -171,21 +174,6 @@ def judge_prompts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge.judge_prompts(judge.record_pairs(customers, orders, target))
 
 
-def judge_records(spark: SparkSession, tables_dir: str, base_url: str = "http://localhost:11434",
-                  model: str = "llama3", timeout_seconds: float = 120.0) -> DataFrame:
-    """Send every record pair to the model server and land the raw replies once; the
-    returned table is the landed one, so later reads never call the model again."""
-    prompts = judge_prompts(spark, tables_dir)
-
-    def client():
-        return judge.HttpJudgeClient(base_url, model, timeout_seconds)
-
-    replies = judge.judge_records(prompts, client, model)
-    out = f"{run_dir(spark, 'judge_records')}/replies"
-    write_parquet(replies.withColumn("reply_id", F.monotonically_increasing_id()), out)
-    return spark.read.parquet(out)
-
-
 def extract_reply_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge.extract_reply_json(read_table(spark, tables_dir, REPLIES))
 
@@ -232,24 +220,27 @@ def judge_sample(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 
 # ----- the report ------------------------------------------------------------------------
 
-def report_tables(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
-                  sample_size: int = 3) -> dict[str, DataFrame]:
-    """The rules, comparisons and judged-sample verdicts of a validation run as lazy plans;
-    the summary is derived from them once they are landed (``write_report``)."""
+def report_tables(raw_customers: DataFrame, orders: DataFrame, target: DataFrame, settings: Settings,
+                  replies: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The rules, comparisons and verdicts of a validation run as lazy plans; the summary is
+    derived from them once they are landed (``write_report``). With the judge on, ``replies`` are the
+    model's; without it, a sample is judged by the offline rule."""
     rules = checks.rule_suite(raw_customers, orders, target)
-    names = compare.compare_names(raw_customers, target)
-    statuses = compare.compare_statuses(orders, target)
+    names = compare.compare_names(raw_customers, target, settings.similarity_threshold)
+    statuses = compare.compare_statuses(orders, target, settings.similarity_threshold)
     comparisons = (names.select(F.lit("names").alias("check"), F.col("customer_id").alias("key"),
                                 *compare.COMPARISON_COLUMNS)
                    .unionByName(statuses.select(F.lit("statuses").alias("check"),
                                                 F.col("order_id").alias("key"),
                                                 *compare.COMPARISON_COLUMNS)))
-    verdicts = judge.judge_sample(raw_customers, orders, target, n=sample_size)
+    verdicts = (judge.verdicts_for_all(raw_customers, orders, target, replies) if settings.judge
+                else judge.judge_sample(raw_customers, orders, target, n=settings.sample_size))
     return {"rules": rules, "comparisons": comparisons, "verdicts": verdicts}
 
 
-def summarize(rules: DataFrame, comparisons: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The one-row summary of a validation run."""
+def summarize(rules: DataFrame, comparisons: DataFrame, verdicts: DataFrame,
+              schema: str = SUMMARY_SCHEMA) -> DataFrame:
+    """The one-row summary of a validation run, with the columns of ``schema``."""
     rule_stats = rules.agg(
         F.count(F.lit(1)).alias("total_rule_checks"),
         F.count_if("passed").alias("passed_rule_checks"),
@@ -269,18 +260,17 @@ def summarize(rules: DataFrame, comparisons: DataFrame, verdicts: DataFrame) ->
     verdict_stats = verdicts.agg(
         F.count(F.lit(1)).alias("llm_records_checked"),
         F.count_if("equivalent").alias("llm_records_equivalent"),
+        F.count_if(F.col("mode") == judge.OFFLINE_MODEL).alias("llm_fallbacks"),
         F.count_distinct("mode").alias("_modes"),
         F.min("mode").alias("_mode"))
     row = merge_one_row(rule_stats, comparison_stats, verdict_stats)
     agent = (F.when(F.col("_modes") == 0, F.lit("not_run"))
              .when(F.col("_modes") == 1, F.col("_mode")).otherwise(F.lit("mixed")))
-    return row.select(
-        *[F.col(c) for c in SUMMARY_COLUMNS[:9]],
-        agent.alias("validation_agent"),
-        (F.col("failed_rule_checks") == 0).alias("passed"))
+    row = row.withColumns({"validation_agent": agent, "passed": F.col("failed_rule_checks") == 0})
+    return row.select(*[f.split()[0] for f in schema.split(", ")])
 
 
-def write_report(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+def write_report(tables: dict[str, DataFrame], out_dir: str, schema: str = SUMMARY_SCHEMA) -> dict[str, str]:
     """Land rules, comparisons and verdicts as JSON, then derive the summary from the
     landed tables, so the sampled records are judged once."""
     spark = tables["rules"].sparkSession
@@ -289,7 +279,7 @@ def write_report(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     write_json(tables["comparisons"], paths["comparisons"])
     write_json(tables["verdicts"], paths["verdicts"])
     landed = read_report(spark, out_dir)
-    write_json(summarize(landed["rules"], landed["comparisons"], landed["verdicts"]),
+    write_json(summarize(landed["rules"], landed["comparisons"], landed["verdicts"], schema),
                paths["summary"])
     return paths
 
@@ -307,11 +297,20 @@ def read_report(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return out
 
 
-def validate(raw_customers: DataFrame, orders: DataFrame, target: DataFrame,
-             out_dir: str, sample_size: int = 3) -> DataFrame:
-    """Run every validation stage, land the report and return its summary as landed."""
-    paths = write_report(report_tables(raw_customers, orders, target, sample_size), out_dir)
-    return read_json(target.sparkSession, paths["summary"], SUMMARY_SCHEMA)
+def validate(raw_customers: DataFrame, orders: DataFrame, target: DataFrame, out_dir: str,
+             settings: Settings | None = None, replies: DataFrame | None = None) -> DataFrame:
+    """Run every validation stage, land the report and return its summary as landed.
+
+    With the judge on, every target order is sent to the model unless recorded ``replies`` are given.
+    A failed call never ends the run: the offline rule judges that order.
+    """
+    settings = settings or Settings()
+    if settings.judge and replies is None:
+        pairs = judge.least_alike_pairs(judge.record_pairs(raw_customers, orders, target))
+        replies = landed_replies(pairs, settings.client_factory(), settings.judge_model, out_dir)
+    schema = JUDGED_SUMMARY_SCHEMA if settings.judge else SUMMARY_SCHEMA
+    paths = write_report(report_tables(raw_customers, orders, target, settings, replies), out_dir, schema)
+    return read_json(target.sparkSession, paths["summary"], schema)
 
 
 def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,24 +319,28 @@ def validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate(customers, orders, target, run_dir(spark, "validation_report"))
 
 
+def validate_with_judge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation summary with every target order judged, from the recorded replies of the model."""
+    customers, orders, target, replies = _tables(spark, tables_dir, CUSTOMERS, ORDERS, TARGET, REPLIES)
+    return validate(customers, orders, target, run_dir(spark, "validate_with_judge"), Settings(judge=True), replies)
+
+
 class ValidationFailed(RuntimeError):
     """Raised by a scheduled run after its report is landed, when a rule failed."""
 
 
 def run_migrate_and_validate(raw_customers: DataFrame, orders: DataFrame, out_dir: str,
-                             sample_size: int = 3, fail_on_rule_failure: bool = True) -> DataFrame:
+                             settings: Settings | None = None, fail_on_rule_failure: bool = True) -> DataFrame:
     """Migrate and land the outputs, read the landed wide table back, validate it against
     the sources, and land the report and the profile of the written table beside it.
 
     Returns the landed summary. With ``fail_on_rule_failure`` a failed rule also fails the
     run (after everything is written), as a scheduler expects.
     """
-    from ferryman.plans.migration import run_migration
-
     spark = raw_customers.sparkSession
-    paths = run_migration(raw_customers, orders, f"{out_dir}/migration")
+    paths = run_migration(raw_customers, orders, f"{out_dir}/migration", settings=settings)
     written = spark.read.parquet(paths["customer_order_360"])
-    summary = validate(raw_customers, orders, written, f"{out_dir}/report", sample_size)
+    summary = validate(raw_customers, orders, written, f"{out_dir}/report", settings)
     write_json(profile.dataset_profile(written), f"{out_dir}/report/profile")
     if fail_on_rule_failure:
         failed = summary.where(~F.col("passed")).limit(1).collect()

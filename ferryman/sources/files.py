@@ -21,8 +21,12 @@ NULL_TEXT = "\\N"
 
 def read_csv_raw(spark: SparkSession, path: str, null_text: str = NULL_TEXT) -> DataFrame:
     """A header CSV with every column as text, padding kept. Empty fields stay empty
-    strings rather than becoming null."""
+    strings rather than becoming null. Quoted fields may hold commas, doubled quotes and line
+    breaks; a file is therefore read by one task, so large exports should come as many files.
+    In files whose lines end with CR LF, such line breaks inside fields are read as LF."""
     return (spark.read.option("header", True)
+            .option("multiLine", True)
+            .option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("emptyValue", "")
@@ -52,6 +56,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     survive the round trip."""
     (df.write.mode("overwrite")
      .option("header", True)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_TEXT)

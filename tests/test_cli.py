@@ -27,3 +27,15 @@ def test_migrate_and_publish(spark, data_root, tmp_path):
 def test_tables_are_required():
     with pytest.raises(SystemExit):
         main(["publish", "--out", "/nonexistent"])
+
+
+def test_settings_and_failed_rules_reach_the_command_line(spark, data_root, tmp_path):
+    tables, settings = f"{data_root}/odd", tmp_path / "run.json"
+    settings.write_text('{"status_map": {}, "sample_size": 2}')
+    spark.read.parquet(f"{tables}/crm_customers.parquet").write.option("header", True).option("escape", '"').csv(str(tmp_path / "export"))
+    out = str(tmp_path / "out")
+    # The export repeats customers, so the rule on their number fails.
+    assert main(["migrate-and-validate", "--tables", tables, "--customers-csv", str(tmp_path / "export"),
+                 "--settings", str(settings), "--out", out]) == 1
+    assert spark.read.parquet(f"{out}/migration/customer_order_360").where("normalized_status IS NOT NULL").count() == 0
+    assert spark.read.json(f"{out}/report/summary").first().llm_records_checked == 2

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from ferryman.operators import judge
+from ferryman.operators.answers import send_prompts
 
 REPLY_COLUMNS = ("reply_id bigint, order_id bigint, model string, requested_at timestamp, "
                  "http_status int, reply string, error string")
@@ -80,7 +81,7 @@ def test_fallback_for_unusable_replies(spark):
     assert "client error" in got[2].reason
 
 
-def test_judge_records_with_in_process_client(spark):
+def test_judge_records_with_in_process_client(spark, tmp_path):
     # A fake judge for the test: answers by order id, including broken replies and errors.
     def client_factory():
         def client(prompt):
@@ -96,7 +97,7 @@ def test_judge_records_with_in_process_client(spark):
     pairs = spark.createDataFrame(
         [(i, '{"order":{"order_id":%d,"x":1}}' % i, "{}") for i in (1, 2, 3, 4)],
         "order_id bigint, source_record string, target_record string")
-    replies = judge.judge_records(judge.judge_prompts(pairs), client_factory, "fake-model")
+    replies = send_prompts(judge.judge_prompts(pairs), client_factory, "fake-model", str(tmp_path))
     got = {r.order_id: r for r in replies.collect()}
     assert got[1].http_status == 200 and got[4].error.startswith("ConnectionRefused")
     with_ids = replies.withColumn("reply_id", replies.order_id)
@@ -104,7 +105,7 @@ def test_judge_records_with_in_process_client(spark):
     assert causes == {1: "usable", 2: "usable", 3: "http_error", 4: "client_error"}
 
 
-def test_every_pair_is_sent_after_failures(spark):
+def test_every_pair_is_sent_after_failures(spark, tmp_path):
     def client_factory():
         calls = []
 
@@ -114,7 +115,7 @@ def test_every_pair_is_sent_after_failures(spark):
         return client
 
     prompts = spark.range(30).coalesce(1).selectExpr("id AS order_id", "'p' AS prompt")
-    replies = judge.judge_records(prompts, client_factory, "fake-model").collect()
+    replies = send_prompts(prompts, client_factory, "fake-model", str(tmp_path), parts=1).collect()
     assert len(replies) == 30
     assert sum(r.http_status == 200 for r in replies) == 20
 
