@@ -93,7 +93,8 @@ def literal_map(mapping: Mapping[str, str]) -> Column:
     items = []
     for k, v in mapping.items():
         items.extend([F.lit(k), F.lit(v)])
-    return F.create_map(*items)
+    # Cast for the sake of an empty map, which has no types of its own.
+    return F.create_map(*items).cast("map<string,string>")
 
 
 def parse_key(c: Column | str) -> Column:

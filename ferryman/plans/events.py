@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ferryman.operators.migrate import migrate_orders
 from ferryman.sources.tables import EVENTS, ORDERS, read_table, run_dir
-from ferryman.streaming import events, orders, revenue
+from ferryman.streaming import events, history, orders, revenue
 
 
 # Files that a micro-batch takes at most; the rest follow in later batches.
@@ -69,6 +69,13 @@ def sync_orders_from_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orders.refresh_orders(spark, migrated, out_dir).select(*orders.CURRENT_COLUMNS)
 
 
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods that each order spent in each status."""
+    out_dir = run_dir(spark, "order_status_history")
+    history.start_status_log(_stream(spark, tables_dir), out_dir).awaitTermination()
+    return history.refresh_history(spark, out_dir)
+
+
 def hourly_event_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and revenue per hour and status, late events counted in their own hour."""
     out_dir = run_dir(spark, "hourly_event_revenue")

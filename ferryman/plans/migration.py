@@ -16,7 +16,7 @@ from ferryman.plans.settings import Settings
 from ferryman.sources.files import read_csv_raw, write_csv, write_parquet
 from ferryman.sources.layout import read_clustered, write_clustered
 from ferryman.sources.published import publish
-from ferryman.sources.sql_table import bind_schema, read_sqlite_table
+from ferryman.sources.sql_table import bind_schema
 from ferryman.sources.tables import CUSTOMERS, ORDERS, read_table, run_dir
 
 
@@ -215,14 +215,15 @@ ORDER_TABLE_SCHEMA = (
 ORDER_KEYS = ("order_id", "customer_ref")
 
 
-def extract_orders(spark: SparkSession, database: str, out_dir: str, table: str = "orders",
-                   num_partitions: int | None = None) -> DataFrame:
-    """Read the whole order table of a SQLite database in parallel key ranges, bind it to
-    its declared schema, land the bound rows as Parquet and rows with a null required key
-    as a rejects dataset; returns the bound rows as landed."""
-    schema = T._parse_datatype_string(ORDER_TABLE_SCHEMA)
-    raw = read_sqlite_table(spark, database, table, "order_id", schema, num_partitions)
-    bound, rejects = bind_schema(raw, schema, ORDER_KEYS)
-    write_parquet(bound, f"{out_dir}/orders")
+def extract_orders(source: DataFrame, out_dir: str) -> DataFrame:
+    """Bind a whole order table to its declared schema and land it in ranges of the order id, which later
+    readers of some orders can skip by. Rows without a required key are landed as rejects, with its name."""
+    bound, rejects = bind_schema(source, T._parse_datatype_string(ORDER_TABLE_SCHEMA), ORDER_KEYS)
+    write_parquet(bound.repartitionByRange("order_id"), f"{out_dir}/orders")
     write_parquet(rejects, f"{out_dir}/rejects")
-    return spark.read.parquet(f"{out_dir}/orders")
+    return source.sparkSession.read.parquet(f"{out_dir}/orders")
+
+
+def extract_orders_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table, bound to its schema and landed."""
+    return extract_orders(read_table(spark, tables_dir, ORDERS), run_dir(spark, "extract_orders_table"))

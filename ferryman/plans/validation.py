@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferryman.operators import checks, compare, judge, matching, profile, reconcile, repair
+from ferryman.operators import checks, compare, defects, judge, matching, profile, reconcile, repair
 from ferryman.operators.frames import merge_one_row
 from ferryman.plans.judging import landed_replies
 from ferryman.plans.migration import run_migration, wide_table
@@ -158,6 +158,13 @@ def repair_target_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes
 
 
+def migration_defect_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kinds of defect in the target, counted; each single defect is landed with its order."""
+    out = f"{run_dir(spark, 'migration_defect_causes')}/defects"
+    write_parquet(defects.migration_defects(key_reconciliation(spark, tables_dir), column_mismatches(spark, tables_dir)), out)
+    return defects.defect_causes(spark.read.schema(defects.DEFECT_SCHEMA).parquet(out))
+
+
 # ----- judging -----------------------------------------------------------------------------
 
 def _offline(spark: SparkSession, tables_dir: str) -> DataFrame:

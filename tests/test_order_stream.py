@@ -8,7 +8,7 @@ import random
 
 import pytest
 
-from ferryman.streaming import orders, revenue
+from ferryman.streaming import history, orders, revenue
 from ferryman.streaming.events import read_event_stream
 
 T0 = dt.datetime(2024, 6, 1)
@@ -66,6 +66,25 @@ def expected_hours(messages):
     return {(*k, *v) for k, v in hours.items()}
 
 
+def expected_periods(messages):
+    seen, events = set(), {}
+    for offset, value, event, when in readable(messages):
+        if value not in seen and isinstance(event["order_id"], int) and when:
+            events.setdefault(event["order_id"], []).append((when, offset, STATUS.get(event["status"], "unknown")))
+        seen.add(value)
+    rows = []
+    for order, mine in events.items():
+        periods = []
+        for when, _, status in sorted(mine):
+            if periods and periods[-1][0] == status:
+                periods[-1][2] += 1
+            else:
+                periods.append([status, when, 1])
+        ends = [p[1] for p in periods[1:]] + [None]
+        rows += [(order, i + 1, s, when, end, n) for i, ((s, when, n), end) in enumerate(zip(periods, ends))]
+    return sorted(rows, key=str)
+
+
 def feed(spark, folder, messages, parts):
     """The messages in as many files as ``parts`` says, dealt at random."""
     rng = random.Random(parts)
@@ -117,3 +136,14 @@ def test_nothing_written_yet(spark, tmp_path):
     assert revenue.read_hourly_revenue(spark, str(tmp_path / "none")).collect() == []
     base = spark.createDataFrame(BASE, BASE_SCHEMA)
     assert orders.refresh_orders(spark, base, str(tmp_path / "none")).count() == len(BASE)
+
+
+def test_late_events_correct_the_history(spark, tmp_path):
+    messages, out = made_up_events(12, 300), str(tmp_path / "out")
+    for stop in (150, 300):
+        feed(spark, tmp_path / f"in-{stop}", messages[stop - 150:stop], 3)
+        stream = read_event_stream(spark, str(tmp_path / "in-*/*"), max_files_per_trigger=2)
+        history.start_status_log(stream, out).awaitTermination()
+        got = history.refresh_history(spark, out)
+        assert sorted(map(tuple, got.collect()), key=str) == expected_periods(messages[:stop])
+    assert history.refresh_history(spark, str(tmp_path / "none")).count() == 0

@@ -72,3 +72,27 @@ def test_published_tables_change_in_one_step(spark, tmp_path):
     publish(read_published(spark, path).where("id > 0"), path)
     assert [r.id for r in read_published(spark, path).orderBy("id").collect()] == [1, 2]
     assert published_mark(spark, path) is None
+
+
+def test_causes_of_wrong_cells(spark):
+    from ferryman.operators.defects import cell_cause
+    # Made-up cells: column, expected, found, cause.
+    cells = [("email", "a@x", None, "lost"), ("email", None, "", "added"), ("full_name", "Ann Lee", "ANN\u00a0 lee", "case_or_space"),
+             ("full_name", "Ann Lee", "eeL nnA", "reversed"), ("full_name", "Ann Lee", "nn L", "cut"), ("full_name", "Ann", "", "cut"),
+             ("full_name", "Ann", "Bob", "other"), ("created_at", "2024-01-01 10:00:00", "2024-01-01 15:45:00", "time_zone"),
+             ("created_at", "2024-01-01 10:00:00", "2024-01-02 00:15:00", "other"), ("created_at", "2024-01-01", "2024-01-01 00:01:00", "other"),
+             ("order_amount", "10.0", "1.0", "other"), ("order_amount", "10.0", "0.0", "other")]
+    df = spark.createDataFrame(cells, "column_name string, e string, t string, cause string")
+    got = df.select("cause", cell_cause(df.column_name, df.e, df.t).alias("found")).collect()
+    assert [r.found for r in got] == [r.cause for r in got]
+
+
+def test_defects_add_up(spark, data_root):
+    tables = f"{data_root}/odd"
+    causes = validation.migration_defect_causes(spark, tables).collect()
+    per_column = {}
+    for r in causes:
+        per_column[r.column_name] = per_column.get(r.column_name, 0) + r.orders
+    cells = {r.column_name: r["count"] for r in validation.column_mismatches(spark, tables).groupBy("column_name").count().collect()}
+    whole = validation.key_reconciliation(spark, tables).where("presence <> 'both' OR target_rows > 1").count()
+    assert per_column == cells | {None: whole}
