@@ -8,7 +8,7 @@ miss probability. What survives is checked on the full shingle sets.
 Pairs are never listed for a whole bucket. Every document is first checked against the smallest
 document of its bucket, which settles groups of copies with one comparison each. Only where a
 bucket still holds documents of different components are those compared with each other, in
-tiles of signatures.
+tiles that hold their signatures and shingles and return only links that join components.
 """
 
 from __future__ import annotations
@@ -135,6 +135,54 @@ def fingerprints(docs: DataFrame) -> DataFrame:
         describe, "doc_id bigint, n_shingles bigint, content binary, signature binary")
 
 
+def shingle_table(docs: DataFrame) -> DataFrame:
+    """doc_id and the sorted shingle hashes of every document."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end in row_slices(batch["text"]):
+                rows = batch.slice(begin, end - begin)
+                sets = [s.tobytes() for s in shingle_sets(rows["text"])[0]]
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, shingles binary")
+
+
+def similar(one: np.ndarray, two: np.ndarray, threshold_percent: int) -> bool:
+    """Whether two sorted sets share ``threshold_percent`` of their union or more."""
+    small, large = sorted((one, two), key=len)
+    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
+    both = int((large[at] == small).sum())
+    return 100 * both >= threshold_percent * (len(one) + len(two) - both)
+
+
+def _joining_links(threshold_percent: int, needed: np.ndarray):
+    """Compares the documents of each pair of tiles and returns the links that join components.
+
+    Promising pairs are checked on their full shingle sets at once. Pairs whose components a
+    link has joined before are skipped, so a tile returns fewer links than it has documents.
+    """
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tile_groups(batches, "bucket"):
+            ids, component, second, size = (table[c].to_numpy() for c in ("doc_id", "component", "second", "n_shingles"))
+            own_band = table["bucket"][0].as_py() & (BANDS - 1)
+            component = np.array(component)
+            signs = _signatures(table["signature"])
+            sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+            links = []
+            one, two = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
+            for i in one:
+                others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | second.any())
+                             & (100 * np.minimum(size[two], size[i]) >= threshold_percent * np.maximum(size[two], size[i]))]
+                others = others[promising(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], needed)]
+                # A pair that shares several buckets is checked in the first of them.
+                for j in others[first_shared_band(signs[i:i + 1], signs[others]) == own_band]:
+                    if component[i] != component[j] and similar(sets[i], sets[j], threshold_percent):
+                        links.append(sorted((int(ids[i]), int(ids[j]))))
+                        component[component == component[j]] = component[i]
+            yield pa.RecordBatch.from_pydict({"a": pa.array([a for a, _ in links], pa.int64()),
+                                              "b": pa.array([b for _, b in links], pa.int64())})
+    return compare
+
+
 def _similar_to_leader(threshold_percent: int):
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leader, leading = None, None
@@ -149,10 +197,7 @@ def _similar_to_leader(threshold_percent: int):
                         continue
                     if a != leader:
                         raise ValueError(f"no text of document {a} before those compared with it")
-                    small, large = sorted((own, leading), key=len)
-                    at = np.minimum(np.searchsorted(large, small), len(large) - 1)
-                    both = int((large[at] == small).sum())
-                    if 100 * both >= threshold_percent * (len(own) + len(leading) - both):
+                    if similar(own, leading, threshold_percent):
                         found.append((a, b))
                 yield pa.RecordBatch.from_pydict({"a": pa.array([x for x, _ in found], pa.int64()),
                                                   "b": pa.array([x for _, x in found], pa.int64())})
@@ -186,7 +231,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     prints = landed(spark, fingerprints(docs), "fingerprints")
     usable = prints.where("n_shingles > 0 and doc_id is not null")
-    copies = usable.groupBy("content").agg(F.min("doc_id").alias("first"))
+    # Landed, so that a text with very many copies can be split over several tasks of the join.
+    copies = landed(spark, usable.groupBy("content").agg(F.min("doc_id").alias("first")), "first-copies")
     same = landed(spark, usable.select("doc_id", "content").join(copies, "content")
                   .select("doc_id", "first").distinct(), "equal-texts")
     texts = same.where("doc_id = first").select("doc_id")
@@ -225,30 +271,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
                    .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "bucket-components")
     mixed_buckets = (split.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                      .where("x < y").select("bucket"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tile_groups(batches, "bucket"):
-            ids, component, second, size = (table[c].to_numpy() for c in ("doc_id", "component", "second", "n_shingles"))
-            own_band = table["bucket"][0].as_py() & (BANDS - 1)
-            signs = _signatures(table["signature"])
-            one, two = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
-            for i in one:
-                others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | second.any())
-                             & (100 * np.minimum(size[two], size[i]) >= threshold_percent * np.maximum(size[two], size[i]))]
-                others = others[promising(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], needed)]
-                # A pair that shares several buckets is named in the first of them.
-                others = others[first_shared_band(signs[i:i + 1], signs[others]) == own_band]
-                if len(others):
-                    pair = np.stack([np.full(len(others), ids[i]), ids[others]])
-                    yield pa.RecordBatch.from_pydict({"a": pair.min(axis=0), "b": pair.max(axis=0)})
-
-    across = landed(spark, paired_tiles(
-        split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket").join(distinct, "doc_id"),
-        "bucket", "doc_id", rows_per_tile).mapInArrow(compare, "a bigint, b bigint").distinct()
-        .join(near_leader, ["a", "b"], "left_anti"), "tile-candidates")
-    if not across.isEmpty():
-        links = links.union(landed(spark, verified_pairs(candidates, across, threshold_percent), "tile-links"))
-        known = connected_components(spark, links)
+    open_members = landed(spark, split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket"), "open-members")
+    sets = landed(spark, shingle_table(candidates.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi")),
+                  "open-shingles")
+    tiles = paired_tiles(open_members.join(distinct, "doc_id").join(sets, "doc_id"), "bucket", "doc_id", rows_per_tile)
+    links = links.union(landed(spark, tiles.mapInArrow(_joining_links(threshold_percent, needed), "a bigint, b bigint"),
+                               "tile-links"))
+    known = connected_components(spark, links)
     classes = (same.join(known.withColumnRenamed("node", "first"), "first", "left")
                .groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("_component")))
     component = F.coalesce("_component", "doc_id")
