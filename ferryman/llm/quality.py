@@ -58,31 +58,13 @@ def _smallest_window(words: Column) -> Column:
         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))))
 
 
-def _with_contents(profile: DataFrame) -> DataFrame:
-    """Adds to ``_lines`` what tells the rest of the document apart, and ``_content`` for all of it.
-
-    ``rest`` is the smallest window hash outside the line, null if there is nothing else. ``_content``
-    holds the smallest one of the text and the smallest one outside of its line.
-    """
-    lowest = F.array_min(F.transform("_lines", lambda x: F.struct(x["low"], x["line"])))
-    second = F.array_min(F.transform(
-        F.filter("_lines", lambda x: x["line"] != F.col("_lowest.line")), lambda x: x["low"]))
-    return (profile.withColumn("_lowest", lowest).withColumn("_second", second)
-            .withColumn("_content", F.xxhash64("_lowest.low", "_second"))
-            .withColumn("_lines", F.transform("_lines", lambda x: F.struct(
-                x["line"].alias("line"), x["words"].alias("words"),
-                F.when(x["line"] == F.col("_lowest.line"), F.col("_second"))
-                .otherwise(F.col("_lowest.low")).alias("rest"))))
-            .drop("_lowest", "_second"))
-
-
 def text_profile(docs: DataFrame) -> DataFrame:
-    """Statistics of every text, and its normalised lines as (hash, words, rest)."""
+    """Statistics of every text, and its normalised lines as (hash, words, smallest window hash)."""
     text = F.coalesce("text", F.lit(""))
     profile = (docs.select("doc_id", "source", text.alias("text"))
                .withColumn("_words", word_array(F.col("text"))))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    return _with_contents(_repeated_word_columns(profile)
+    return (_repeated_word_columns(profile)
             .withColumn("_raw_lines", lines)
             .select(
                 "doc_id", "source",
@@ -100,22 +82,42 @@ def text_profile(docs: DataFrame) -> DataFrame:
                                                    _smallest_window(words).alias("low"))).alias("_lines")))
 
 
-def frequent_lines(profile: DataFrame, min_documents: int, max_share: float) -> DataFrame:
-    """(source, line) of the lines in more than ``min_documents`` and ``max_share`` of a host's documents.
+def _above_limits(counted: DataFrame, hosts: DataFrame, min_documents: int, max_share: float) -> DataFrame:
+    """The rows (_host, _line) of ``counted`` whose number of documents ``_n`` is too large for their host."""
+    return (counted.where(F.col("_n") > min_documents).join(hosts, "_host")
+            .where(F.col("_n") > F.col("_documents") * max_share).select("_host", "_line"))
+
+
+def removed_words(spark: SparkSession, profile: DataFrame, min_documents: int, max_share: float) -> DataFrame:
+    """(_row, removed_share): the share of a document's words in lines too frequent at its host, for
+    documents that have such lines.
 
-    Documents count once per distinct content: copies and most near copies of one text count as one
-    document, so a text is not taken for boilerplate because it was copied. For a line, they are told
-    apart by what stands outside of it, so that a long notice does not make one document of all
-    that hold it. The host's documents are counted by content as well.
+    A line is too frequent if more than ``min_documents`` and ``max_share`` of the host's distinct
+    documents hold it. Documents are told apart by what they hold besides common lines, those that
+    reach the limits when every row counts. So a notice of any number of lines is counted with every
+    document around it, while copies of a text, whose lines are all common, count as one document
+    and are left for the removal of duplicates. The host's documents are counted by their lines.
     """
-    hosts = profile.groupBy(F.xxhash64("source").alias("_host")).agg(
-        F.count_distinct("_content").alias("_documents"))
-    return (profile.select(F.xxhash64("source").alias("_host"), F.explode("_lines").alias("_item"))
-            .select("_host", F.col("_item.line").alias("_line"), F.col("_item.rest").alias("_rest"))
-            .distinct().groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > min_documents)
-            .join(hosts, "_host").where(F.col("_n") > F.col("_documents") * max_share)
-            .select("_host", "_line"))
+    hosts = landed(spark, profile.groupBy(F.xxhash64("source").alias("_host")).agg(
+        F.count_distinct(F.xxhash64(F.transform("_lines", lambda x: x["line"]))).alias("_documents")), "hosts")
+    host = F.xxhash64("source").alias("_host")
+    rows = (profile.select(host, F.explode(F.array_distinct(F.transform("_lines", lambda x: x["line"]))).alias("_line"))
+            .groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("_n")))
+    common = landed(spark, _above_limits(rows, hosts, min_documents, max_share), "common-lines")
+    items = profile.select("_row", host, F.explode("_lines").alias("_item")).select(
+        "_row", "_host", F.col("_item.line").alias("_line"), F.col("_item.words").alias("_words"), F.col("_item.low").alias("_low"))
+    is_common = F.col("_common").isNotNull()
+    holders = landed(spark, items.join(common.withColumn("_common", F.lit(1)), ["_host", "_line"], "left")
+                     .groupBy("_row", "_host").agg(
+                         F.coalesce(F.min(F.when(~is_common, F.col("_low"))), F.lit(0)).alias("_rest"),
+                         F.sum("_words").alias("_all"),
+                         F.collect_list(F.when(is_common, F.struct("_line", "_words"))).alias("_held"))
+                     .where(F.size("_held") > 0), "common-line-holders")
+    held = holders.select("_row", "_host", "_rest", "_all", F.inline("_held"))
+    distinct = held.groupBy("_host", "_line").agg(F.count_distinct("_rest").alias("_n"))
+    frequent = landed(spark, _above_limits(distinct, hosts, min_documents, max_share), "frequent-lines")
+    return (held.join(frequent, ["_host", "_line"]).groupBy("_row")
+            .agg((F.sum("_words") / F.first("_all")).alias("removed_share")))
 
 
 def quality_verdicts(spark: SparkSession, docs: DataFrame, *, min_words: int = MIN_WORDS,
@@ -133,16 +135,11 @@ def quality_verdicts(spark: SparkSession, docs: DataFrame, *, min_words: int = M
     repeated rows get equal verdicts; other columns are ignored.
     """
     profile = landed(spark, text_profile(docs), "quality-profile")
-    frequent = landed(spark, frequent_lines(profile, min_line_documents, max_line_share), "frequent-lines")
-    removed = (profile.select("_row", F.xxhash64("source").alias("_host"), F.explode("_lines").alias("_item"))
-               .select("_row", "_host", F.col("_item.line").alias("_line"), F.col("_item.words").alias("_w"))
-               .join(frequent.withColumn("_frequent", F.lit(1)), ["_host", "_line"], "left")
-               .groupBy("_row")
-               .agg((F.sum(F.coalesce("_frequent", F.lit(0)) * F.col("_w")) / F.sum("_w")).alias("removed_share")))
+    removed = removed_words(spark, profile, min_line_documents, max_line_share)
     base_failed = ((F.col("n_words") < min_words)
                    | (F.col("n_repeat_words") * 100 > F.col("n_words") * max_repeated_percent))
     share = F.coalesce("removed_share", F.lit(0.0))
-    return (profile.drop("_lines", "_content").join(removed, "_row", "left")
+    return (profile.drop("_lines").join(removed, "_row", "left")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     base_failed.alias("base_failed"), (~base_failed & (share <= max_removed_share)).alias("kept"),
                     share.alias("removed_share"), "_row"))

@@ -90,6 +90,22 @@ def test_long_notices_and_copies_do_not_hide_frequent_lines(spark):
     assert rejected == {*range(40), *range(1000, 1015)}
 
 
+def test_notices_of_several_lines_are_found_and_copies_are_not(spark):
+    rng = random.Random(6)
+    own = lambda n: " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(n))
+    rows, rejected = [], set()
+    for lines in (1, 2, 4, 8):
+        # Made-up hosts: pages around one notice, copies of one page of several lines, and other pages.
+        host, first = f"notice of {lines}", lines * 10_000
+        notice, copied = "\n".join(own(200 // lines) for _ in range(lines)), "\n".join(own(20) for _ in range(4))
+        rows += [(first + i, f"{notice}\n{own(10)}", host) for i in range(100)]
+        rows += [(first + 1000 + i, copied, host) for i in range(60)]
+        rows += [(first + 2000 + i, "\n".join(own(30) for _ in range(3)), host) for i in range(300)]
+        rejected |= set(range(first, first + 100))
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(5)
+    assert {r.doc_id for r in quality.quality_verdicts(spark, df).collect() if not r.kept} == rejected
+
+
 def test_mix_meets_its_targets(spark, docs, texts):
     rows = mixing.mix_sources(spark, docs).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, mixing.mix_sources(spark, docs.coalesce(1)).collect())) \
