@@ -5,6 +5,9 @@ A word is a maximal run of characters other than the space and U+0009 to U+000D.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +42,17 @@ def folded_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").lower().split() if text else []
 
 
+def lasting(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returned first under ``name``, for the life of this Python process.
+
+    Code that reaches a worker with its task has new module variables every time; ``sys`` stays.
+    """
+    held = vars(sys).setdefault("_ferryman_lasting", {})
+    if name not in held:
+        held[name] = make()
+    return held[name]
+
+
 def landed(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 

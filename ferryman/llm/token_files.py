@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ferryman.llm.text import landed, read_documents
+from ferryman.llm.text import landed, lasting, read_documents
 from ferryman.llm.wavelet import WaveletMatrix
 from ferryman.llm.words import row_slices, words_of
 from ferryman.sources.tables import run_dir
@@ -33,15 +34,15 @@ class WordTokenizer:
     """Encodes whole columns with a ``tokenizers`` file that drops white space.
 
     Such a tokenizer treats words, and letters and marks inside them, one by one, so each
-    distinct part is encoded once and kept while there is room. Names of special tokens in a
-    text are ordinary text.
+    distinct part is encoded once and kept while there is room. A text that holds the name of a
+    special token, which may stand inside a word, is encoded whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._names = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._reset()
 
     def _reset(self) -> None:
@@ -50,6 +51,17 @@ class WordTokenizer:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows in a row, and where each row's ids begin and end."""
+        named = np.zeros(len(column), bool)
+        for name in self._names:
+            named |= pc.match_substring(column, name).fill_null(False).to_numpy(zero_copy_only=False)
+        ids, first = self._encode_parts(column)
+        if named.any():
+            rows = [self._tokenizer.encode(column[i].as_py(), add_special_tokens=False).ids if named[i] else ids[a:b]
+                    for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True))]
+            ids, first = np.concatenate(rows).astype(np.uint32), np.cumsum([0, *map(len, rows)])
+        return ids, first
+
+    def _encode_parts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(column, split_marks=True)
         distinct, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self._place) > KNOWN_WORDS:
@@ -91,7 +103,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_path: str,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = lasting(f"words of {tokenizer_path}", lambda: WordTokenizer(tokenizer_path))
         doc_ids, parts, starts, held, place = [], [], [np.zeros(1, np.int64)], 0, 0
 
         def flush():

@@ -5,7 +5,9 @@ given the one before. Both classes count in how many different contexts (precedi
 beginning occurs, which keeps repeated lines and copied texts from counting more than once. Absolute
 discounting hands a part of each class's mass to a backoff that both classes share, so a
 beginning that is rare in either class says little, while a new word with a known stem still
-counts. The score compares the two log-likelihoods per word of the text.
+counts. Most words of a toxic text are ordinary, so its likelihood takes each word from the toxic
+model with a small chance and from the ordinary one else. The score compares that log-likelihood with
+the one of an ordinary text, per word, over all words.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ TRAINING_ROWS = 1000  # labelled rows of either class to learn from
 FOLDS = 5
 HELD_OUT_FOLD = 0
 DISCOUNT = 0.75
-MARGIN = 3.0  # words whose log-likelihood ratio is smaller say nothing about a text
+TOXIC_SHARE = 0.005  # share of a toxic text's words that are drawn from the toxic model
 _BEGINNINGS = (3, 4, 5, 6, 1 << 30)
 
 
@@ -88,7 +90,7 @@ class ToxicityModel:
         return model
 
     def evidence(self, words: Words) -> np.ndarray:
-        """The mean log-likelihood ratio per word of every row."""
+        """The log-likelihood of every row as a toxic text less that as an ordinary one, per word."""
         row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
         if not self.levels or not len(row):
             return np.zeros(len(words.first) - 1)
@@ -100,7 +102,7 @@ class ToxicityModel:
             up, known = _find(known_parents, parents)
             ratio += np.where(found, ratios[at], np.where(known, backoffs[up], 0.0))
             parents = hashed
-        ratio[ratio < MARGIN] = 0.0
+        ratio = np.log1p(TOXIC_SHARE * np.expm1(ratio))
         return np.bincount(row, ratio[inverse], len(words.first) - 1) / np.maximum(np.diff(words.first), 1)
 
     def score(self, column: pa.Array) -> np.ndarray:

@@ -227,6 +227,20 @@ def test_token_files_hold_the_ids_of_the_tokenizer(spark, docs, texts):
         start += len(ids)
 
 
+def test_names_of_special_tokens_are_one_token(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["one text <|endoftext|> another", "plain", "a<|startoftext|>b<|endoftext|>", "<|EndOfText|>"]
+    files = token_files.write_token_files(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), path)
+    got = sorted(map(tuple, token_files.read_token_files(spark, files, files.first().path).collect()))
+    start = 0
+    for row, text in zip(got, texts, strict=True):
+        ids = [*Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, 2]
+        assert row[1:] == (start, len(ids), zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids)))
+        start += len(ids)
+
+
 def test_licenses_in_other_spellings(spark):
     rows = [(1, "Copyright (c) 2020 Someone\n\n" + FULL_TEXTS["MIT"].upper().replace(",", "")), (2, None), (3, ""),
             (4, "This work is licenced under a Creative Commons Attribution 4.0 International Licence\nmore text"),
