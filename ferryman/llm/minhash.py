@@ -154,27 +154,48 @@ def similar(one: np.ndarray, two: np.ndarray, threshold_percent: int) -> bool:
     return 100 * both >= threshold_percent * (len(one) + len(two) - both)
 
 
+def _promising_partners(table: pa.Table, component: np.ndarray, threshold_percent: int,
+                        needed: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Per row of a pair of tiles, the rows of other components whose signatures may belong to similar sets.
+
+    A pair that shares several buckets is named in the first of them. ``component`` may change on the way.
+    """
+    ids, second, size = (table[c].to_numpy() for c in ("doc_id", "second", "n_shingles"))
+    own_band = table["bucket"][0].as_py() & (BANDS - 1)
+    signs = _signatures(table["signature"])
+    one, two = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
+    for i in one:
+        others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | second.any())
+                     & (100 * np.minimum(size[two], size[i]) >= threshold_percent * np.maximum(size[two], size[i]))]
+        others = others[promising(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], needed)]
+        yield i, others[first_shared_band(signs[i:i + 1], signs[others]) == own_band]
+
+
+def _members_with_partners(threshold_percent: int, needed: np.ndarray):
+    """The documents of each pair of tiles that have a promising partner there: each at most once."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in tile_groups(batches, "bucket"):
+            found = np.zeros(table.num_rows, bool)
+            for i, others in _promising_partners(table, table["component"].to_numpy(), threshold_percent, needed):
+                found[others] = True
+                found[i] |= len(others) > 0
+            yield from table.select(["bucket", "doc_id"]).filter(pa.array(found)).to_batches()
+    return find
+
+
 def _joining_links(threshold_percent: int, needed: np.ndarray):
-    """Compares the documents of each pair of tiles and returns the links that join components.
+    """The links between documents of each pair of tiles that join components.
 
     Promising pairs are checked on their full shingle sets at once. Pairs whose components a
     link has joined before are skipped, so a tile returns fewer links than it has documents.
     """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tile_groups(batches, "bucket"):
-            ids, component, second, size = (table[c].to_numpy() for c in ("doc_id", "component", "second", "n_shingles"))
-            own_band = table["bucket"][0].as_py() & (BANDS - 1)
-            component = np.array(component)
-            signs = _signatures(table["signature"])
+            ids, component = table["doc_id"].to_numpy(), np.array(table["component"].to_numpy())
             sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
             links = []
-            one, two = (np.flatnonzero(~second), np.flatnonzero(second)) if second.any() else (np.arange(len(ids)),) * 2
-            for i in one:
-                others = two[(component[two] != component[i]) & ((ids[two] > ids[i]) | second.any())
-                             & (100 * np.minimum(size[two], size[i]) >= threshold_percent * np.maximum(size[two], size[i]))]
-                others = others[promising(np.broadcast_to(signs[i], (len(others), signs.shape[1])), signs[others], needed)]
-                # A pair that shares several buckets is checked in the first of them.
-                for j in others[first_shared_band(signs[i:i + 1], signs[others]) == own_band]:
+            for i, others in _promising_partners(table, component, threshold_percent, needed):
+                for j in others:
                     if component[i] != component[j] and similar(sets[i], sets[j], threshold_percent):
                         links.append(sorted((int(ids[i]), int(ids[j]))))
                         component[component == component[j]] = component[i]
@@ -271,11 +292,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
                    .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "bucket-components")
     mixed_buckets = (split.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                      .where("x < y").select("bucket"))
-    open_members = landed(spark, split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket"), "open-members")
-    sets = landed(spark, shingle_table(candidates.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi")),
+    # Signatures leave few documents, and only those are compared with their shingles.
+    tiles = lambda rows: paired_tiles(rows, "bucket", "doc_id", rows_per_tile)
+    in_mixed = split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket").join(distinct, "doc_id")
+    with_partners = landed(spark, tiles(in_mixed).mapInArrow(
+        _members_with_partners(threshold_percent, needed), "bucket bigint, doc_id bigint").distinct(), "open-members")
+    sets = landed(spark, shingle_table(candidates.join(with_partners.select("doc_id").distinct(), "doc_id", "left_semi")),
                   "open-shingles")
-    tiles = paired_tiles(open_members.join(distinct, "doc_id").join(sets, "doc_id"), "bucket", "doc_id", rows_per_tile)
-    links = links.union(landed(spark, tiles.mapInArrow(_joining_links(threshold_percent, needed), "a bigint, b bigint"),
+    open_rows = with_partners.join(split, ["bucket", "doc_id"]).join(distinct, "doc_id").join(sets, "doc_id")
+    links = links.union(landed(spark, tiles(open_rows).mapInArrow(_joining_links(threshold_percent, needed), "a bigint, b bigint"),
                                "tile-links"))
     known = connected_components(spark, links)
     classes = (same.join(known.withColumnRenamed("node", "first"), "first", "left")
