@@ -297,8 +297,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
     in_mixed = split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket").join(distinct, "doc_id")
     with_partners = landed(spark, tiles(in_mixed).mapInArrow(
         _members_with_partners(threshold_percent, needed), "bucket bigint, doc_id bigint").distinct(), "open-members")
-    sets = landed(spark, shingle_table(candidates.join(with_partners.select("doc_id").distinct(), "doc_id", "left_semi")),
-                  "open-shingles")
+    few_texts = docs.where("text is not null").join(with_partners.select("doc_id"), "doc_id", "left_semi")
+    sets = landed(spark, shingle_table(few_texts.dropDuplicates(["doc_id"])), "open-shingles")
     open_rows = with_partners.join(split, ["bucket", "doc_id"]).join(distinct, "doc_id").join(sets, "doc_id")
     links = links.union(landed(spark, tiles(open_rows).mapInArrow(_joining_links(threshold_percent, needed), "a bigint, b bigint"),
                                "tile-links"))
