@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
@@ -20,92 +22,189 @@ from pyspark.sql.types import StringType
 
 from ferryman.sources.tables import read_table
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|iframe|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>"
-    r"|<[!?/][^>]*>", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_TAG = re.compile(r"<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+_TAG_STOP = re.compile("[>\"']")
+_NAME_PARTS = re.compile("[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr br".split())
+# Elements whose content is no page text at all; it is passed over unread.
+UNREAD = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I)
+          for tag in ("script", "style", "textarea", "title", "noscript", "iframe", "template")}
 # Elements and names (of classes, ids and roles) that hold no article text.
-BOILERPLATE_TAGS = frozenset("head nav footer aside form button select dialog svg canvas object menu".split())
+CONTROLS = frozenset("head button select dialog svg canvas object".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu".split())
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert adverts advertisement adsense banner sponsor sponsored promo promotion cookie cookies consent gdpr "
-    "notice alert sidebar menu nav navigation navbar breadcrumb breadcrumbs footer masthead comment comments disqus "
-    "respond share sharing social related recommended newsletter subscribe signup login popup modal overlay pager "
+    "notice alert sidebar menu nav navigation navbar breadcrumb breadcrumbs footer masthead "
+    "share sharing social related recommended newsletter subscribe signup login popup modal overlay pager "
     "pagination complementary contentinfo".split())
+COMMENT_NAMES = frozenset("comment comments disqus respond".split())
 HEADER_NAMES = frozenset(["header", "topbar"])
+# Names such as "with-sidebar" tell what stands beside the element.
+BESIDE = frozenset("with has no without".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Emphasis and the like inside of these does not make them the container of the main text.
 RUNNING_TEXT = HEADINGS | INLINE | {"p", "li", "dt", "dd", "td", "th", "pre", "figcaption"}
+ARTICLES = frozenset(["article", "main", "body"])
+# A new list item or table cell ends the last one; every new block ends an open paragraph.
+ENDS = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "p"),
+        "td": ("td", "th", "p"), "th": ("td", "th", "p")}
+
+# What an element holds, and what one that looks like boilerplate must hold to be taken for a wrapper of the text.
+ANYTHING, PROSE, TITLE, MAIN = range(4)
+HOLDS = dict.fromkeys(HEADINGS | {"p", "article"}, PROSE) | {"h1": TITLE, "main": MAIN}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "parts", "unseen", "named", "skipped", "chars", "link_chars", "tags", "links", "density")
+    __slots__ = ("tag", "parent", "parts", "unseen", "doubt", "holds", "skipped", "chars", "link_chars", "tags", "links",
+                 "density")
 
-    def __init__(self, tag, parent, unseen, named):
-        self.tag, self.parent, self.unseen, self.named, self.skipped = tag, parent, unseen, named, False
+    def __init__(self, tag, parent, unseen=False, doubt=None):
+        self.tag, self.parent, self.unseen, self.doubt, self.skipped = tag, parent, unseen, doubt, False
+        self.holds = HOLDS.get(tag, ANYTHING)
         self.parts = []  # text and elements in page order
         self.chars = self.link_chars = self.tags = self.links = 0
         self.density = 0.0
 
 
-def _is_unseen(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether the element is hidden or its tag holds no article text."""
-    return (tag in BOILERPLATE_TAGS or tag == "header" and not in_article
-            or tag not in ("html", "body", "article", "main") and bool(_HIDDEN.search(attributes)))
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): (double or single or bare).lower() for name, double, single, bare in _ATTRIBUTE.findall(text)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("aria-hidden") == "true"
+            or "display:none" in "".join(attributes.get("style", "").split()))
 
 
-def _is_named_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether a whole class, id or role of the element names something else than article text."""
-    if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes:
-        return False
-    names = {name for found in _NAMED.findall(attributes) for name in "".join(found).lower().split()}
-    return bool(names & BOILERPLATE_NAMES or names & HEADER_NAMES and not in_article)
+def _doubt(tag: str, attributes: dict[str, str], in_article: bool) -> int | None:
+    """What the element must hold to be part of the text although its tag or a name speaks against it.
+
+    None if nothing does. Ids of headings and sections are made from their titles and say nothing.
+    """
+    if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
+        return MAIN
+    names = set()
+    for source in ("class", "id", "role"):
+        for name in attributes.get(source, "").split():
+            parts = set(_NAME_PARTS.findall(name))
+            if source != "id" or tag not in HEADINGS | {"section"} or name in parts:
+                names |= parts if not parts & BESIDE else set()
+    if names & COMMENT_NAMES and tag not in ("html", "body"):
+        return TITLE
+    if tag == "form":
+        return PROSE
+    if tag not in ARTICLES | {"html"} and (names & BOILERPLATE_NAMES or names & HEADER_NAMES and not in_article):
+        return ANYTHING
+    return None
+
+
+class _OpenElements:
+    """The elements that are open at a place of the page. Every step takes the same time at any depth."""
+
+    def __init__(self, root: _Element):
+        self.stack, self.blocks = [root], [0]  # blocks: where the nearest element that is not inline lies
+        self.open = Counter()
+        self.inside = [Counter()]  # open elements since the last article began
+
+    def push(self, element: _Element) -> None:
+        self.blocks.append(self.blocks[-1] if element.tag in INLINE else len(self.stack))
+        self.stack.append(element)
+        self.open[element.tag] += 1
+        self.inside[-1][element.tag] += 1
+        if element.tag in ARTICLES:
+            self.inside.append(Counter())
+
+    def pop(self) -> _Element:
+        element = self.stack.pop()
+        self.blocks.pop()
+        if element.tag in ARTICLES:
+            self.inside.pop()
+        self.open[element.tag] -= 1
+        self.inside[-1][element.tag] -= 1
+        return element
+
+    def close(self, tag: str) -> None:
+        """Closes the last element with this tag; stray ends of text elements do not close an article."""
+        if (self.inside[-1] if tag in INLINE or tag in ("p", "li") else self.open)[tag]:
+            while self.pop().tag != tag:
+                pass
+
+    def make_room(self, tag: str) -> None:
+        """Closes what a new block ends."""
+        block = self.blocks[-1]
+        if self.stack[block].tag in ENDS.get(tag, ("p",)):
+            while len(self.stack) > block:
+                self.pop()
+
+
+def _tag_end(html: str, position: int) -> int:
+    """Where the tag ends, past all quoted values; -1 if a quote stays open."""
+    while stop := _TAG_STOP.search(html, position):
+        if stop[0] == ">":
+            return stop.start()
+        position = html.find(stop[0], stop.end()) + 1
+        if not position:
+            break
+    return -1
+
+
+def _tags(html: str) -> Iterator[tuple[str, str, bool, str]]:
+    """(text before, tag, whether it ends an element, attributes) of every tag, and what follows the last one.
+
+    Comments, declarations and unread elements have an empty tag. After a quote that never closes, tags
+    end at their first ">".
+    """
+    text = position = 0
+    last, quotes = html.rfind(">"), True
+    while (start := html.find("<", position)) >= 0 and (start < last or html.startswith("<!--", start)):
+        tag, name, end, attributes = _TAG.match(html, start), "", False, ""
+        if html.startswith("<!--", start):
+            close = html.find("-->", start + 4)
+            position = close + 3 if close >= 0 else len(html)
+        elif tag:
+            close = _tag_end(html, tag.end()) if quotes else -1
+            if close < 0:
+                quotes, close = False, html.find(">", tag.end())
+            name, end, attributes, position = tag["tag"].lower(), bool(tag["end"]), html[tag.end():close], close + 1
+            if name in UNREAD and not end:
+                finish = UNREAD[name].search(html, position)
+                name, position = "", finish.end() if finish else len(html)
+        elif html[start + 1] in "!?/":
+            position = html.find(">", start) + 1
+        else:
+            position = start + 1
+            continue
+        yield html[text:start], name, end, attributes
+        text = position
+    yield html[text:], "", False, ""
 
 
 def _parse(html: str) -> list[_Element]:
     """The elements of a page in page order; the first stands for the page itself."""
-    root = _Element("", None, False, False)
-    elements, stack, position = [root], [root], 0
-    for match in _MARKUP.finditer(html):
-        if match.start() > position:
-            stack[-1].parts.append(unescape(html[position:match.start()]))
-        position = match.end()
-        tag = (match["tag"] or "").lower()
-        if not tag:
-            continue
-        if match["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                if stack[depth].tag in ("article", "main", "body") and tag in INLINE | {"p", "li"}:
-                    break
-            continue
-        if tag not in INLINE and tag not in VOID:  # a new block ends an open paragraph, a new item the last one
-            ends = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "p"),
-                    "td": ("td", "th", "p"), "th": ("td", "th", "p")}.get(tag, ("p",))
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag in ends:
-                    del stack[depth:]
-                    break
-                if stack[depth].tag not in INLINE:
-                    break
-        parent = stack[-1]
-        in_article = any(e.tag in ("article", "main") for e in stack)
-        about = tag, match["attributes"], in_article
-        element = _Element(tag, parent, _is_unseen(*about), _is_named_boilerplate(*about))
-        parent.parts.append(element)
-        elements.append(element)
-        if tag not in VOID and not match["attributes"].endswith("/"):
-            stack.append(element)
-    if position < len(html):
-        stack[-1].parts.append(unescape(html[position:]))
+    root = _Element("", None)
+    elements, opened = [root], _OpenElements(root)
+    for text, tag, end, attributes in _tags(html):
+        if text:
+            opened.stack[-1].parts.append(unescape(text))
+        if end:
+            opened.close(tag)
+        elif tag:
+            if tag not in INLINE and tag not in VOID:
+                opened.make_room(tag)
+            parent = opened.stack[-1]
+            about = _attributes(attributes) if attributes else {}
+            in_article = bool(opened.open["article"] or opened.open["main"])
+            element = _Element(tag, parent, tag in CONTROLS or tag not in ARTICLES | {"html"} and _is_hidden(about),
+                               _doubt(tag, about, in_article))
+            parent.parts.append(element)
+            elements.append(element)
+            if tag not in VOID and not attributes.endswith("/"):
+                opened.push(element)
+    for e in reversed(elements[1:]):
+        e.parent.holds = max(e.parent.holds, e.holds)
     return elements
 
 
@@ -146,10 +245,14 @@ def _path(element: _Element | None) -> set[int]:
 
 
 def _densest(elements: list[_Element], trusted: set[int] | None) -> _Element:
-    """The element with the largest density sum. Names count against all elements but the ``trusted``."""
+    """The element with the largest density sum.
+
+    Without ``trusted``, doubtful elements count if they hold what a wrapper of the text would; with it,
+    only those that are in it.
+    """
     for e in elements:
-        e.skipped = (e.unseen or e.named and trusted is not None and id(e) not in trusted
-                     or e.parent is not None and e.parent.skipped)
+        doubtful = e.doubt is not None and (e.holds < e.doubt if trusted is None else id(e) not in trusted)
+        e.skipped = e.unseen or doubtful or e.parent is not None and e.parent.skipped
     _measure(elements)
     sums = {}
     for e in elements[1:]:
@@ -164,8 +267,8 @@ def main_text(html: str | None) -> str:
         return ""
     elements = _parse(html)
     best = _densest(elements, None)
-    if any(e.named for e in elements):
-        # A name alone does not rule out an element that holds the densest part of the page.
+    if any(e.doubt is not None for e in elements):
+        # Neither a tag nor a name rules out an element that holds the densest part of the page.
         best = _densest(elements, _path(best))
     if best.skipped:
         return ""

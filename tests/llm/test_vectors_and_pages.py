@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -84,3 +85,36 @@ def test_main_text_goes_by_density_before_names():
         == f"Title\n{text}"
     long = "A long paragraph in bold type says most of what there is to say. " * 9
     assert main_text(f"<body><article><p><b>{long}</b></p><p>It ends.</p></article></body>") == f"{long.strip()}\nIt ends."
+
+
+def test_wrappers_and_names_around_and_inside_articles(spark):
+    """Pages made up for this test."""
+    story = "".join(f"<p>Paragraph {i} tells a good deal about the matter, in plain words and at some length.</p>"
+                    for i in range(6))
+    text = "\n".join(re.findall("<p>(.*?)</p>", story))
+    remark = "<p>" + "This is something that does not belong to the story at all. " * 20 + "</p>"
+    assert main_text(f"<body><form id=page><nav>Home</nav><article>{story}</article><button>Go</button></form></body>") == text
+    assert main_text("<body><form>Your name <input name=n></form></body>") == ""
+    last = "This one belongs to the story as much as all the others do."
+    assert main_text(f'<body><article>{story}<p title="The hidden valley">{last}</p></article></body>') == f"{text}\n{last}"
+    for hidden in ("hidden", "hidden=''", 'style="display: none"', "aria-hidden=true"):
+        assert main_text(f"<body><article>{story}<p {hidden}>{last}</p></article></body>") == text
+    for name in ("comment-list", "user-comments", "cookie-banner", "site-notice", "ad-slot"):
+        assert main_text(f'<body><article>{story}<div class="{name}">{remark}</div></article></body>') == text
+    assert main_text(f'<body><article>{story}<section id="on-cookie-laws"><p>{last}</p></section></article></body>') \
+        == f"{text}\n{last}"
+    pages = spark.createDataFrame([(1, "u", f"<p>{last}</p>", "a", 7)] * 2,
+                                  "page_id bigint, url string, html string, text string, n_chars int")
+    assert [tuple(r) for r in page_texts(pages).collect()] == [(1, "u", last, len(last))] * 2
+    assert page_texts(pages.where("false")).isEmpty()
+
+
+@pytest.mark.parametrize("page", [
+    "<div>" * 100_000 + "x" + "</div>" * 100_000, "<p>" + "<b>x" * 100_000, "<b>" * 50_000 + "<div>x</div>" * 50_000,
+    "<b><article>" + "<i>" * 50_000 + "</b>x" * 50_000, "<a \"'" * 100_000, "<a \"'>x" * 100_000, "<script" * 100_000,
+    "<a" + " " * 100_000 + "x", "<!--" * 100_000], ids=range(9))
+def test_time_grows_with_the_page(page):
+    """With steps that look through all open tags or to the end of the page, these take many minutes."""
+    began = time.process_time()
+    main_text(page)
+    assert time.process_time() - began < 30
