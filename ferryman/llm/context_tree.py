@@ -8,8 +8,8 @@ machine.
 
 A text is read as its lower-case words with one space between them and an end mark. Scoring needs the
 probability of each context and byte, and the count of each word. Documents are kept in blocks; a
-block asks once for every distinct key that it holds, and gets the answers back. Keys travel packed:
-all that a block asks of one part of the tree is one row of sorted, compressed keys.
+block asks once for every distinct key that it holds, and gets the answers back in the order of the
+keys. Keys travel packed: what a block asks of one part of the tree is a row of sorted, compressed keys.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ HELD_OUT_FOLD = 2
 _WORD = np.uint64(1 << 63)  # marks the keys of words; contexts have smaller keys
 _LN10 = math.log(10)
 _PACKED = "part int, size bigint, keys binary, numbers binary"
+_ANSWERS = "block int, part int, size bigint, numbers binary"
 
 
 def context_keys(words: Words, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +87,11 @@ def _expanded(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(places.T).view(kind).ravel()
 
 
+def _rounded(values: np.ndarray) -> np.ndarray:
+    """Values to one part in a million: the lower half of each is zeros, which take no space when packed."""
+    return ((values.view(np.uint64) + np.uint64(1 << 31)) >> np.uint64(32) << np.uint64(32)).view(float)
+
+
 def _packed(part: int, keys: np.ndarray, numbers: np.ndarray) -> dict:
     """A row of sorted keys with a number for each."""
     return {"part": part, "size": len(keys), "keys": _compressed(np.diff(keys, prepend=np.uint64(0))),
@@ -182,16 +188,32 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gives the keys of every block the numbers of the row without a block that leads their part."""
-    keys = numbers = part = None
+    """Answers the keys of every block with the numbers of the row without a block that leads their part.
+
+    A block gets one row a part, with a number for each distinct key in order. The keys stay behind, as
+    the block can tell them from its texts.
+    """
+    keys = numbers = part = block = None
+    asked = []
+
+    def answers():
+        wanted = asked[0] if len(asked) == 1 else np.unique(np.concatenate(asked))
+        return _batch([{"block": block, "part": part, "size": len(wanted),
+                        "numbers": _compressed(numbers[np.searchsorted(keys, wanted)])}], _ANSWERS)
+
     for row in _rows(batches):
+        if asked and (row["part"], row["block"]) != (part, block):
+            yield answers()
+            asked = []
         if row["block"] is None:
             part, keys, numbers = row["part"], _keys(row), _numbers(row)
             continue
         if row["part"] != part:
             raise ValueError(f"no answers for part {row['part']} before its questions")
-        found = numbers[np.searchsorted(keys, _keys(row))]
-        yield _batch([row | {"numbers": _compressed(found)}], f"block int, {_PACKED}")
+        block = row["block"]
+        asked.append(_keys(row))
+    if asked:
+        yield answers()
 
 
 def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -313,7 +335,7 @@ def _predict(depth: int):
                 state[:, order] = np.repeat(passed, np.diff(np.r_[start, len(order)]), axis=1)
             chance = np.where(branch.byte >> (7 - bit) & 1, state[2], 1 - state[2])
             total = total + np.log(np.maximum(chance, 1e-15))
-        return pa.Table.from_batches([_batch([row | {"numbers": _compressed(total)}], _PACKED)])
+        return pa.Table.from_batches([_batch([row | {"numbers": _compressed(_rounded(total))}], _PACKED)])
     return predict
 
 
@@ -358,11 +380,15 @@ def byte_probabilities(spark: SparkSession, counts: DataFrame, depth: int = DEPT
 class _Answers:
     """Numbers by key. Keys lie in the order of their hashes, so that each is found near its place."""
 
-    def __init__(self, rows: list[dict]):
-        keys = np.concatenate([np.zeros(0, np.uint64), *map(_keys, rows)])
+    def __init__(self, keys: np.ndarray, rows: list[dict]):
+        """``keys`` are the distinct keys of a block, sorted, and ``rows`` the answers to them."""
+        keys = keys[np.argsort(_part(keys), kind="stable")]
+        numbers = np.concatenate([np.zeros(0), *map(_numbers, sorted(rows, key=lambda row: row["part"]))])
+        if len(keys) != len(numbers):
+            raise ValueError(f"{len(numbers)} answers for {len(keys)} keys")
         hashed = mixed(keys)
         order = np.argsort(hashed)
-        self.keys, self.numbers = keys[order], np.concatenate([np.zeros(0), *map(_numbers, rows)])[order]
+        self.keys, self.numbers = keys[order], numbers[order]
         bits = max(len(keys).bit_length(), 1)
         self.shift = np.uint64(64 - bits)
         self.first = np.searchsorted(hashed[order] >> self.shift, np.arange(1 << bits, dtype=np.uint64))
@@ -380,10 +406,23 @@ class _Answers:
         return self.numbers[at]
 
 
+def _distinct_keys(text: pa.Array, depth: int) -> np.ndarray:
+    """All keys of some texts, sorted."""
+    found, held, merged = [np.zeros(0, np.uint64)], 0, 0
+    for begin, end in row_slices(text):
+        words = words_of(text.slice(begin, end - begin))
+        found += [np.unique(context_keys(words, depth)[0]), np.unique(word_keys(words))]
+        held += len(found[-2]) + len(found[-1])
+        if held > 2 * merged + KEYS_AT_ONCE:
+            found = [np.unique(np.concatenate(found))]
+            held = merged = len(found[0])
+    return np.unique(np.concatenate(found))
+
+
 def _score(depth: int, train_tokens: int, train_types: int, train_documents: int):
     def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        known = _Answers(list(_rows(answers.to_batches())))
         text, parts = docs["text"].combine_chunks(), []
+        known = _Answers(_distinct_keys(text, depth), list(_rows(answers.to_batches())))
         whole = train_tokens + train_types + 1
         for begin, end in row_slices(text):
             words = words_of(text.slice(begin, end - begin))
@@ -426,7 +465,7 @@ def text_scores(spark: SparkSession, docs: DataFrame, held_out: Column, *, depth
     asked = needs.withColumn("numbers", F.lit(None).cast("binary"))
     placed = (answers.withColumn("block", F.lit(None).cast("int")).select(columns).union(asked.select(columns))
               .repartition("part").sortWithinPartitions("part", F.col("block").asc_nulls_first())
-              .mapInArrow(_answered, f"block int, {_PACKED}"))
+              .mapInArrow(_answered, _ANSWERS))
     return docs.groupBy("block").cogroup(placed.groupBy("block")).applyInArrow(
         _score(depth, seen["n"] + documents, seen["types"] + (documents > 0), documents),
         "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "

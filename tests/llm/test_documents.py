@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+import itertools
 import math
 import os
 import random
@@ -9,6 +11,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
@@ -168,6 +171,55 @@ def test_language_model_scores_of_small_blocks(spark, docs):
     assert one.keys() == many.keys() and all(math.isclose(one[i], many[i], rel_tol=1e-9) for i in one)
 
 
+def test_language_model_scores_match_a_plain_context_tree(spark):
+    rng, depth = random.Random(8), 3
+    texts = [" ".join(rng.choice(["Ab", "abba", "bab", "é", "a"]) for _ in range(rng.randrange(12))) for _ in range(30)]
+    padded = [b"\0" * depth + (" ".join(map(lower, words(t))) + "\n").encode() for t in texts]
+    held_out = lambda i: i % 5 == 2
+    counts, longer = Counter(), {}
+    for i, text in enumerate(padded):
+        for at in range(depth, len(text)) if not held_out(i) else ():
+            for bit, d in itertools.product(range(8), range(depth + 1)):
+                context, node = text[at - d:at], 1 << bit | text[at] >> (8 - bit)
+                counts[context, node, text[at] >> (7 - bit) & 1] += 1
+                if d:
+                    longer.setdefault((context[1:], node), set()).add(context)
+
+    @functools.cache
+    def coded(context, node):
+        """Log probability of the bits at a node by its own estimate and by its longer contexts."""
+        zeros, ones = counts[context, node, 0], counts[context, node, 1]
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if len(context) == depth:
+            return own, own
+        return own, sum(np.logaddexp(*coded(c, node)) - math.log(2) for c in longer[context, node])
+
+    def chance(before, node, d=0):
+        """Probability of a one after ``before``."""
+        context = before[len(before) - d:]
+        zeros, ones = counts[context, node, 0], counts[context, node, 1]
+        if not zeros + ones:
+            return None
+        p, (own, below) = (ones + 0.5) / (zeros + ones + 1), coded(context, node)
+        rest = chance(before, node, d + 1) if d < depth else None
+        share = 1 if rest is None else 1 / (1 + math.exp(below - own))
+        return share * p + (1 - share) * (rest or 0)
+
+    def score(text):
+        total = 0
+        for at, bit in itertools.product(range(depth, len(text)), range(8)):
+            one = chance(text[at - depth:at], 1 << bit | text[at] >> (8 - bit))
+            one = 0.5 if one is None else one
+            total += math.log10(one if text[at] >> (7 - bit) & 1 else 1 - one)
+        return total
+
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = context_tree.text_scores(spark, df, df["doc_id"] % 5 == 2, depth=depth).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        assert r.score == pytest.approx(score(padded[r.doc_id]), rel=2e-6)
+
+
 def test_context_tree_is_a_distribution(spark):
     """The probabilities of all bytes after one context add up to one."""
     context = int.from_bytes(b"abcab", "big") << 8
