@@ -94,21 +94,49 @@ NOTICE_FORMS = ("{}", "Licensed under {}", "Licensed under the {}", "Released un
                 "This project is licensed under the {}", "This software is licensed under the {}")
 RIGHTS_RESERVED = "All rights reserved"
 
+# A line that states who holds the copyright. Clauses "(c)" and lines of prose that happen to begin with the
+# word "copyright" are none, so that a text has one digest however its lines are wrapped.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:(?i:copyright)[ \t:]*(?:\((?i:c)\)|[©\d\[<{]|(?i:by\b))"
+                  r"|Copyright (?!(?i:holder|owner|licen|notice|law|act))\p{Lu}"
+                  r"|\((?i:c)\)[ \t]*(?:(?i:copyright)|[\d\[<{])|©).*$")
+
+# SHA-256 of the canonical form of long licenses, without their texts.
+FULL_TEXT_DIGESTS = {
+    "Apache-2.0": "4a6318c7afd8feed8c4463ea5ae0f2f609d433928a8b17f31104c8e7743de2c5",
+    "GPL-1.0": "8f586b09c093668e2db772bdcfc1d5dc0b03e0e862fccbff035e1bf134e9b224",
+    "GPL-2.0": "efe73660e5476cf0368fc0fc143f624ff9d1b73c4484b14a9969dd20c5786821",
+    "GPL-3.0": "a8cd54d6683aa630f0b8d05d56184ad91dc486756da2df61c94d3e4e8d5ecb68",
+    "LGPL-2.0": "61af4dcea4e412e8ccfb8877fd2762bd6d962f8d42a9fa2c06cf7b4613f2c908",
+    "LGPL-2.1": "4d55922bdeafabde164d75448bbfb0b474bf952bbb541325364010900acd9891",
+    "LGPL-3.0": "aae2b222477171fb64e298e7965e768a9a6f85320646b266c94399ac029d42be",
+    "MPL-1.1": "26ba73e836ecb04fe87d5eca80ca27cff1afa2d7683455be1517bd23b8d27986",
+    "MPL-2.0": "4544af666fc42fe3ea03e86d5db9fef4f4c41c50c15f04550119fdb67822747b",
+    "CC0-1.0": "cccf7894e1b9f4ba9f97728bf0c5baf9e07bc2ac93da7a51556451b1fb2b868e",
+    "GFDL-1.2": "5379e6f33e826ba185b23fd11a414555c2161fda481478babd1e73a3ae098a71",
+    "GFDL-1.3": "93d6108daecdddc5f284cf8f2512fb0d72f6e9ee12381feb9704ba194b00c3e6",
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """(license, text) of the built-in license texts and notices."""
+    """(license, text, digest) of the built-in licenses and notices; long licenses have a digest only."""
     rows = list(FULL_TEXTS.items()) + [("LicenseRef-all-rights-reserved", RIGHTS_RESERVED)]
     rows += [(license_id, form.format(name)) for license_id, names in NOTICE_NAMES.items()
              for name in names for form in NOTICE_FORMS]
-    return spark.createDataFrame(rows, "license string, text string")
+    rows = [(*row, None) for row in rows] + [(name, None, digest) for name, digest in FULL_TEXT_DIGESTS.items()]
+    return spark.createDataFrame(rows, "license string, text string, digest string")
+
+
+def _over_lines(words: str) -> str:
+    """A pattern for words that may stand on two lines."""
+    return words.replace(" ", r"(?: ?\n ?| )")
 
 
 def canonical_lines(text: Column) -> Column:
     """``text`` in canonical form, with its line breaks kept."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright\b(?! holder| owner)|\(c\)|©).*$", "")
+    plain = F.lower(F.regexp_replace(text, COPYRIGHT_LINE, ""))
     plain = F.regexp_replace(F.regexp_replace(plain, "&", " and "), r"[^\p{L}\p{N}\n]+", " ")
-    pattern = r"\b(" + "|".join(sorted(EQUIVALENT_SPELLINGS, key=len, reverse=True)) + r")\b"
-    respelled = reduce(lambda c, pair: F.regexp_replace(c, rf"\b{pair[0]}\b", pair[1]),
+    pattern = r"\b(" + "|".join(map(_over_lines, sorted(EQUIVALENT_SPELLINGS, key=len, reverse=True))) + r")\b"
+    respelled = reduce(lambda c, pair: F.regexp_replace(c, rf"\b{_over_lines(pair[0])}\b", pair[1]),
                        EQUIVALENT_SPELLINGS.items(), plain)
     return F.when(F.regexp_like(plain, F.lit(pattern)), respelled).otherwise(plain)
 
@@ -120,16 +148,22 @@ def _digest(text: Column) -> Column:
     return F.sha2(F.when(rest == "", joined).otherwise(rest), 256)
 
 
+def text_digest(text: Column) -> Column:
+    """The digest by which a license text is known."""
+    return _digest(canonical_lines(text))
+
+
 def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The known licenses that documents hold.
 
-    ``docs`` has doc_id and text, ``known`` has license and text; other columns are ignored. Returns
+    ``docs`` has doc_id and text, ``known`` has license, text and the digest of those without a text; other
+    columns are ignored. Returns
     doc_id, license, scope ("text", "paragraph" or "line": the largest unit that equals the license)
     and n (how many such units). Documents without a known license have no row, as have null and
     empty texts. Rows that share a doc_id are counted together.
     """
-    digests = known.where(F.trim("text") != "").select(
-        "license", _digest(canonical_lines(F.col("text"))).alias("digest")).distinct()
+    digests = known.select("license", F.when(F.trim("text") != "", text_digest(F.col("text")))
+                           .otherwise(F.col("digest")).alias("digest")).distinct()
     text = F.col("_plain")
     units = lambda name, parts: F.transform(
         F.filter(parts, lambda part: F.trim(part) != ""),

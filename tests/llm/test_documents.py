@@ -8,8 +8,10 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -301,6 +303,31 @@ def test_licenses_in_other_spellings(spark):
     assert sorted(map(tuple, found)) == [(1, "MIT", "text", 1), (4, "CC-BY-4.0", "line", 1)]
 
 
+def test_long_licenses_in_any_line_wrap(spark):
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    if not all((folder / name).exists() for name in files.values()):
+        pytest.skip("needs the license texts that Linux distributions install")
+
+    def wrapped(text, width):
+        """The text with new line ends; statements of copyright keep theirs."""
+        lines = re.split(r"(?m)(^\W*Copyright (?:\(C\)|\[).*(?:\n {2,}51 .*)?$)|\n\s*\n", text)
+        return "\n\n".join(
+            part if re.match(r"\W*Copyright [(\[]", part)
+            else textwrap.fill(part, width, break_long_words=False, break_on_hyphens=False)
+            for part in lines if part)
+
+    rows, expected = [], []
+    for i, (name, file) in enumerate(files.items()):
+        text = (folder / file).read_text(encoding="utf-8")
+        rows += [(10 * i, text, None), (10 * i + 1, wrapped(text, 60), None), (10 * i + 2, wrapped(text, 111).upper(), None)]
+        expected += [(10 * i + k, name, "text", 1) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, license string")
+    found = find_licenses(docs, known_licenses(spark)).where("scope = 'text'").collect()
+    assert sorted(map(tuple, found)) == expected
+    assert find_licenses(docs.where("false"), known_licenses(spark)).isEmpty()
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     model = os.environ["TOKENIZER_DIR"]
