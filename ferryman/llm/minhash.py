@@ -136,14 +136,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
 
 def shingle_table(docs: DataFrame) -> DataFrame:
-    """doc_id and the sorted shingle hashes of every document."""
+    """doc_id, n_shingles, signature and sorted shingle hashes of every document, all of which must have words."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in row_slices(batch["text"]):
                 rows = batch.slice(begin, end - begin)
-                sets = [s.tobytes() for s in shingle_sets(rows["text"])[0]]
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, shingles binary")
+                sets = shingle_sets(rows["text"])[0]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": rows["doc_id"], "n_shingles": pa.array(map(len, sets), pa.int64()),
+                    "signature": pa.array(map(signature, sets), pa.binary()),
+                    "shingles": pa.array([s.tobytes() for s in sets], pa.binary())})
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, "doc_id bigint, n_shingles bigint, signature binary, shingles binary")
 
 
 def similar(one: np.ndarray, two: np.ndarray, threshold_percent: int) -> bool:
@@ -266,6 +270,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     members = landed(spark, bands.join(landed(spark, buckets.select("bucket", "a"), "shared-buckets"), "bucket"),
                      "bucket-members")
+    # Most documents share no bucket, so the comparisons move the signatures of the others only.
+    grouped = landed(spark, distinct.join(members.select("doc_id"), "doc_id", "left_semi"), "grouped-signatures")
 
     needed = least_matches(threshold_percent / 100, miss_probability)
 
@@ -276,15 +282,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
             keep[promising(_signatures(a), _signatures(b), needed)] = True
         return pa.array(keep)
 
-    signatures = lambda key: distinct.select(F.col("doc_id").alias(key), F.col("signature").alias(f"of_{key}"),
-                                             F.col("n_shingles").alias(f"size_{key}"))
+    signatures = lambda key: grouped.select(F.col("doc_id").alias(key), F.col("signature").alias(f"of_{key}"),
+                                            F.col("n_shingles").alias(f"size_{key}"))
     # Sets of too different sizes cannot be similar enough.
     sizes_allow = (100 * F.least("size_a", "size_b") >= threshold_percent * F.greatest("size_a", "size_b"))
     near_leader = landed(spark, members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
                          .join(signatures("a"), "a").join(signatures("b"), "b")
                          .where(sizes_allow).where(may_be_similar("of_a", "of_b")).select("a", "b"), "leader-candidates")
-    candidates = docs.where("text is not null").join(texts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = landed(spark, verified_pairs(candidates, near_leader, threshold_percent), "leader-links")
+    with_text = docs.where("text is not null")
+    in_pairs = near_leader.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    compared = with_text.join(in_pairs, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    links = landed(spark, verified_pairs(compared, near_leader, threshold_percent), "leader-links")
     known = connected_components(spark, links)
 
     # Buckets that still hold documents of different components.
@@ -294,12 +302,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
                      .where("x < y").select("bucket"))
     # Signatures leave few documents, and only those are compared with their shingles.
     tiles = lambda rows: paired_tiles(rows, "bucket", "doc_id", rows_per_tile)
-    in_mixed = split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket").join(distinct, "doc_id")
+    in_mixed = split.join(landed(spark, mixed_buckets, "mixed-buckets"), "bucket").join(grouped, "doc_id")
     with_partners = landed(spark, tiles(in_mixed).mapInArrow(
         _members_with_partners(threshold_percent, needed), "bucket bigint, doc_id bigint").distinct(), "open-members")
-    few_texts = docs.where("text is not null").join(with_partners.select("doc_id"), "doc_id", "left_semi")
+    few_texts = with_text.join(with_partners.select("doc_id"), "doc_id", "left_semi")
     sets = landed(spark, shingle_table(few_texts.dropDuplicates(["doc_id"])), "open-shingles")
-    open_rows = with_partners.join(split, ["bucket", "doc_id"]).join(distinct, "doc_id").join(sets, "doc_id")
+    open_rows = with_partners.join(split, ["bucket", "doc_id"]).join(sets, "doc_id")
     links = links.union(landed(spark, tiles(open_rows).mapInArrow(_joining_links(threshold_percent, needed), "a bigint, b bigint"),
                                "tile-links"))
     known = connected_components(spark, links)
