@@ -261,17 +261,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, *, threshold_percent:
     same = landed(spark, usable.select("doc_id", "content").join(copies, "content")
                   .select("doc_id", "first").distinct(), "equal-texts")
     texts = same.where("doc_id = first").select("doc_id")
-    distinct = landed(spark, usable.join(texts, "doc_id").select("doc_id", "n_shingles", "signature"), "distinct-signatures")
 
     # The lowest bits of a bucket name its band.
     band = lambda i: F.shiftleft(F.xxhash64(i, F.substring("signature", i * (4 * BAND_ROWS) + 1, F.lit(4 * BAND_ROWS))),
                                  BAND_BITS).bitwiseOR(i.cast("bigint"))
-    bands = distinct.select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)).alias("bucket"))
+    of_document = usable.select("doc_id", F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band).alias("buckets"))
+    bands = (landed(spark, of_document.join(texts, "doc_id"), "document-buckets")
+             .select("doc_id", F.explode("buckets").alias("bucket")))
     buckets = bands.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     members = landed(spark, bands.join(landed(spark, buckets.select("bucket", "a"), "shared-buckets"), "bucket"),
                      "bucket-members")
     # Most documents share no bucket, so the comparisons move the signatures of the others only.
-    grouped = landed(spark, distinct.join(members.select("doc_id"), "doc_id", "left_semi"), "grouped-signatures")
+    grouped = landed(spark, usable.select("doc_id", "n_shingles", "signature")
+                     .join(members.select("doc_id"), "doc_id", "left_semi"), "grouped-signatures")
 
     needed = least_matches(threshold_percent / 100, miss_probability)
 
