@@ -105,3 +105,12 @@ def test_offline_verdicts_move_no_records(spark, data_root):
     assert not any(c in moved for moved in moved_columns(found) for c in ("source_record", "target_record", "product_name"))
     pairs = judge.pairs_for_orders(customers, orders, target, some)
     assert sorted(found.collect()) == sorted(judge.overlap_verdicts(pairs).collect())
+
+
+def test_prompts_are_sent_from_where_they_are_built(spark, data_root, tmp_path):
+    customers, orders, target = (read_table(spark, f"{data_root}/odd", n) for n in (
+        "crm_customers", "shop_orders", "target_customer_orders"))
+    pairs = judge.record_pairs(customers, orders, judging.placed(target))
+    replies = send_prompts(judge.judge_prompts(pairs), judge.OverlapJudgeClient, "made-up", str(tmp_path), placed=True)
+    moved = moved_columns(replies)
+    assert moved and not any("prompt" in columns for columns in moved)
