@@ -58,8 +58,8 @@ class AnswerFile:
 
 
 def request_parts(spark: SparkSession) -> int:
-    """How many tasks the requests of a run are dealt to."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the requests of a run are dealt to: as many as a shuffle has, so that a task stays small."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def send_prompts(prompts: DataFrame, client_factory: Callable[[], Client], model: str, folder: str,

@@ -10,7 +10,7 @@ import re
 import pytest
 
 from ferryman.operators import judge
-from ferryman.operators.answers import send_prompts
+from ferryman.operators.answers import request_parts, send_prompts
 from ferryman.plans import judging, validation
 from ferryman.sources.tables import read_table
 
@@ -114,3 +114,10 @@ def test_prompts_are_sent_from_where_they_are_built(spark, data_root, tmp_path):
     replies = send_prompts(judge.judge_prompts(pairs), judge.OverlapJudgeClient, "made-up", str(tmp_path), placed=True)
     moved = moved_columns(replies)
     assert moved and not any("prompt" in columns for columns in moved)
+
+
+def test_requests_are_dealt_to_as_many_tasks_as_a_shuffle_has(spark, tmp_path):
+    prompts = spark.range(400).selectExpr("id AS order_id", "'made-up' AS prompt")
+    replies = send_prompts(prompts, lambda: lambda prompt: (200, "{}", None), "made-up", str(tmp_path))
+    assert replies.count() == 400
+    assert len(os.listdir(tmp_path)) == request_parts(spark) == 8 > spark.sparkContext.defaultParallelism
