@@ -24,7 +24,8 @@ Client = Callable[[str], tuple[int | None, str | None, str | None]]
 
 ANSWER_SCHEMA = ("order_id bigint, model string, requested_at timestamp, http_status int, reply string, error string")
 _FIELDS = [f.split()[0] for f in ANSWER_SCHEMA.split(", ")]
-SAVE_EVERY, SAVE_SECONDS = 50, 10.0
+# Answers are saved once there are this many, or after the longer time; fast clients fill a file for the shorter one.
+SAVE_EVERY, SAVE_SECONDS, FILL_SECONDS = 50, 10.0, 1.0
 
 
 class AnswerFile:
@@ -38,22 +39,23 @@ class AnswerFile:
         self._saved = time.monotonic()
         self.known: dict[str, dict] = {}
         for info in self._system.get_file_info(fs.FileSelector(self._folder)):
-            if info.path.endswith(".jsonl"):
-                with self._system.open_input_stream(info.path) as data:
+            if info.path.endswith(".jsonl.gz"):
+                with self._system.open_input_stream(info.path, compression="gzip") as data:
                     self.known |= {row["request"]: row for row in map(json.loads, data.read().splitlines())}
 
     def add(self, row: dict) -> None:
         self._fresh.append(row)
-        if len(self._fresh) >= SAVE_EVERY or time.monotonic() - self._saved > SAVE_SECONDS:
+        waited = time.monotonic() - self._saved
+        if waited > SAVE_SECONDS or (waited > FILL_SECONDS and len(self._fresh) >= SAVE_EVERY):
             self.save()
 
     def save(self) -> None:
         if self._fresh:
             path = f"{self._folder}/{uuid.uuid4().hex}"
-            with self._system.open_output_stream(path) as out:
+            with self._system.open_output_stream(path, compression="gzip") as out:
                 out.write("\n".join(map(json.dumps, self._fresh)).encode())
             # Readers see a file only when it is complete.
-            self._system.move(path, f"{path}.jsonl")
+            self._system.move(path, f"{path}.jsonl.gz")
         self._fresh, self._saved = [], time.monotonic()
 
 

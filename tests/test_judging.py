@@ -121,3 +121,10 @@ def test_requests_are_dealt_to_as_many_tasks_as_a_shuffle_has(spark, tmp_path):
     replies = send_prompts(prompts, lambda: lambda prompt: (200, "{}", None), "made-up", str(tmp_path))
     assert replies.count() == 400
     assert len(os.listdir(tmp_path)) == request_parts(spark) == 8 > spark.sparkContext.defaultParallelism
+
+
+def test_a_fast_client_fills_few_files(spark, tmp_path):
+    prompts = spark.range(3000).selectExpr("id AS order_id", "'made-up' AS prompt")
+    replies = send_prompts(prompts, lambda: lambda prompt: (200, "{}", None), "made-up", str(tmp_path), parts=1)
+    assert replies.count() == 3000
+    assert len(os.listdir(tmp_path / "part-0-of-1")) < 10
