@@ -38,10 +38,20 @@ def null_safe_differs(a: Column, b: Column) -> Column:
 
 # ----- orders by key ---------------------------------------------------------------------
 
+def _dealt_ids(df: DataFrame) -> DataFrame:
+    """The order ids of a table, dealt to all shuffle partitions.
+
+    Compressed ids take a few bytes each. Partitions merged by size at run time would
+    hold so many of them that counting takes gigabytes in one task; a given number of partitions stays.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select("order_id").repartition(parts, "order_id")
+
+
 def key_reconciliation(orders: DataFrame, target: DataFrame) -> DataFrame:
     """Every order id of either side with its presence class and row counts."""
-    s = orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("source_rows"))
-    t = (target.groupBy(F.col("order_id").alias("_tid"))
+    s = _dealt_ids(orders).groupBy("order_id").agg(F.count(F.lit(1)).alias("source_rows"))
+    t = (_dealt_ids(target).groupBy(F.col("order_id").alias("_tid"))
          .agg(F.count(F.lit(1)).alias("target_rows")))
     joined = s.join(t, s["order_id"] == t["_tid"], "full_outer")
     return joined.select(

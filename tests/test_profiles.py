@@ -47,3 +47,15 @@ def test_typed_scan_matches_python(spark, data_root):
     got = sorted((tuple(r) for r in migration.customers_typed_scan(spark, tables).collect()),
                  key=str)
     assert got == want
+
+
+def test_order_ids_are_counted_in_all_partitions(spark):
+    from ferryman.operators.reconcile import key_reconciliation
+
+    orders = spark.range(100).withColumnRenamed("id", "order_id")
+    target = spark.range(50, 120).withColumnRenamed("id", "order_id").union(orders.where("order_id = 60"))
+    found = key_reconciliation(orders, target)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = {r.order_id: (r.presence, r.source_rows, r.target_rows) for r in found.collect()}
+    assert len(rows) == 120 and rows[0] == ("source_only", 1, 0) and rows[60] == ("both", 1, 2)
+    assert rows[119] == ("target_only", 0, 1)
